@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import flag
-from wardlight.functions.lookups import first_match
+from wardlight.functions.lookups import first_match, literal, name_at
+from wardlight.functions.text import or_else
 
 NO_DIAGNOSIS = "no_diag"
 
@@ -26,29 +27,40 @@ ICD9_CATEGORIES = (
     (800, 999, "Injury_Poisoning"),
 )
 
+_HIGHEST_CODE = 999
+
+# The range of every number, for a lookup in place of a chain of comparisons. Slot 2k stands for the
+# whole number k, and slot 2k + 1 for all numbers between k and k + 1.
+_RANGE_OF_SLOT = [
+    next((i for i, (low, high, _) in enumerate(ICD9_CATEGORIES) if low <= slot / 2 <= high), None)
+    for slot in range(2 * _HIGHEST_CODE + 1)
+]
+
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
-def code_number(code: Column) -> Column:
-    """The value of a code that is a decimal number, else null.
+def disease_categories(codes: Column) -> Column:
+    """The disease category of each code in an array; never null.
 
-    A bare cast would not do: Spark also reads mangled codes such as ``1d`` and ``3f`` as numbers.
+    Numbers between two ranges, such as 250.83, belong to neither and fall in ``Other``.
     """
-    return F.when(code.rlike(_DECIMAL), code.try_cast("double"))
+    return F.zip_with(codes, F.transform(codes, _code_number), _category)
 
 
-def diagnosis_group(code: Column, number: Column) -> Column:
-    """The disease category of a code whose ``code_number`` is in the column ``number``.
+def _code_number(code: Column) -> Column:
+    """The value of a decimal code. A bare cast would also read mangled ones like ``1d``."""
+    return F.when(code.rlike(_DECIMAL), code.try_cast("double"))
 
-    Numbers between two ranges, such as 250.83, belong to neither and fall in ``Other``.
-    """
+
+def _category(code: Column, number: Column) -> Column:
+    slot = F.when(number.between(0, _HIGHEST_CODE), F.floor(number) + F.ceil(number))
+    range_no = literal(_RANGE_OF_SLOT, "array<int>")[slot]
     return first_match(
         [
             (code.isNull() | (F.trim(code) == NO_DIAGNOSIS), "None"),
             (code.substr(1, 1).isin("E", "V", "e", "v"), "External_Supplemental"),
-            *((number.between(low, high), name) for low, high, name in ICD9_CATEGORIES),
         ],
-        default="Other",
+        default=or_else(name_at((name for _, _, name in ICD9_CATEGORIES), range_no), "Other"),
     )
 
 

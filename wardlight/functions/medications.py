@@ -1,11 +1,14 @@
-"""Summaries of an encounter's drug columns."""
+"""Summaries of an encounter's drug columns.
 
-from collections.abc import Sequence
+The columns are handled as one array. Unrolled into a test per drug and feature, they would make
+generated methods too large for the JVM to compile.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlight.functions.arithmetic import add_up, any_of, flag
 from wardlight.schema import DRUG_COLUMNS
 
 DOSE_CHANGES = ("Up", "Down")
@@ -13,25 +16,29 @@ PRESCRIBED = ("Up", "Down", "Steady")
 NOT_PRESCRIBED = "No"
 
 
-def any_drug_is(states: Sequence[str], trim: bool = False) -> Column:
-    """Whether some drug column equals one of the states; never null."""
-    drugs = [F.trim(name) if trim else F.col(name) for name in DRUG_COLUMNS]
-    return F.coalesce(any_of(F.lit(state).isin(drugs) for state in states), F.lit(False))
+def drug_states() -> Column:
+    """The values of the drug columns other than ``No``; for most encounters one or two."""
+    return F.array_remove(F.array(*DRUG_COLUMNS), NOT_PRESCRIBED)
 
 
-def dose_was_changed(trim: bool = False) -> Column:
-    """Whether the dose of some drug went up or down; never null."""
-    return any_drug_is(DOSE_CHANGES, trim)
+def _count(states: Column, condition: Callable[[Column], Column]) -> Column:
+    return F.size(F.filter(states, condition))
+
 
+def count_equal_to(states: Column, wanted: Sequence[str]) -> Column:
+    """How many of the ``drug_states`` are exactly one of those wanted."""
+    return _count(states, lambda state: state.isin(*wanted))
 
-def drugs_equal_to(state: str) -> Column:
-    """How many drug columns are exactly ``state``."""
-    return add_up(F.col(name).eqNullSafe(state).cast("int") for name in DRUG_COLUMNS)
 
+def count_mentioning(states: Column, word: str) -> Column:
+    """How many of the ``drug_states`` contain ``word``; ``Up/Down`` counts for both directions."""
+    return _count(states, lambda state: state.contains(word))
 
-def drugs_mentioning(word: str) -> Column:
-    """How many drug columns contain ``word``, so that ``Up/Down`` counts for both directions."""
-    return add_up(flag(F.col(name).contains(word)) for name in DRUG_COLUMNS)
+
+def dose_was_changed(trim: bool = False) -> Column:
+    """Whether the dose of some drug went up or down; never null."""
+    states = F.transform(drug_states(), lambda state: F.trim(state)) if trim else drug_states()
+    return F.arrays_overlap(states, F.lit(list(DOSE_CHANGES))).eqNullSafe(True)
 
 
 def may_be_taken(drug: Column) -> Column:

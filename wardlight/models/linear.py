@@ -5,8 +5,8 @@ or a shuffle, in a batch or a stream alike.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -81,33 +81,45 @@ class LinearModel:
         """Add ``p0``, ``p1``, ``p2`` and ``predicted``; fails if a term's column is absent."""
         require_columns(frame, [term.column for term in self.features], "The table to score")
         # Scores start with all indicators off; one lookup per text column then switches its own on.
-        lifts = {}
+        lifts = []
         for column, terms_of in self.by_category.items():
             by_value = {
                 category: [sum(term.effect(k, 1, 0) for term in terms) for k in CLASSES]
                 for category, terms in terms_of.items()
             }
-            table = literal(by_value, "map<string,array<double>>")
-            lifts[f"_{column}_lift"] = F.try_element_at(table, F.col(column))
-        scaled = [(t, F.zeroifnull((t.value() - t.center) / t.spread)) for t in self.numbers]
-
-        def class_score(k: int) -> Column:
-            start = sum(term.effect(k, 1, term.center) for term in self.intercepts)
-            start += sum(term.effect(k, 0, term.center) for term in self.indicators)
-            return add_up(
-                [
-                    F.lit(float(start)),
-                    *(x * term.weights[k] for term, x in scaled),
-                    *(F.zeroifnull(F.col(lift)[k]) for lift in lifts),
-                ]
-            )
-
+            lifts.append(literal(by_value, "map<string,array<double>>")[F.col(column)])
+        start = [
+            sum(term.effect(k, 1, term.center) for term in self.intercepts)
+            + sum(term.effect(k, 0, term.center) for term in self.indicators)
+            for k in CLASSES
+        ]
+        slopes = self._for_each_number(
+            lambda x, term: F.transform(term.weights, lambda w: w * (x - term.center) / term.spread)
+        )
+        parts = F.concat(F.array(*lifts).cast("array<array<double>>"), slopes)
+        scores = F.aggregate(
+            F.array_compact(parts),
+            literal(start, "array<double>"),
+            lambda total, part: F.zip_with(total, part, lambda a, b: a + b),
+        )
         return (
-            frame.withColumns(lifts)
-            .withColumns({name: class_score(k) for k, name in enumerate(_SCORES)})
+            frame.withColumn("_scores", scores)
+            .withColumns({name: F.col("_scores")[k] for k, name in enumerate(_SCORES)})
             .withColumns(dict(zip(PROBABILITY_COLUMNS, softmax(_SCORES))))
             .withColumn("predicted", arg_max(_SCORES))
-            .drop(*lifts, *_SCORES)
+            .drop("_scores", *_SCORES)
+        )
+
+    def _for_each_number(
+        self, compute: Callable[[Column, Column], Column], means: Mapping[str, float] | None = None
+    ) -> Column:
+        """An array of ``compute(x, term)`` over the numeric terms, each a struct with its mean."""
+        terms = [asdict(term) | {"mean": (means or {}).get(term.name)} for term in self.numbers]
+        fields = "name string, center double, spread double, mean double, weights array<double>"
+        return F.zip_with(
+            F.array(*(term.value() for term in self.numbers)),
+            literal(terms, f"array<struct<{fields}>>"),
+            lambda value, term: compute(F.coalesce(value, term.center), term),
         )
 
     def background(self, frame: DataFrame) -> dict[str, float]:
@@ -131,15 +143,20 @@ class LinearModel:
         A ``term``'s ``contribution`` is its effect at the row's x against its ``background`` mean.
         ``driver_rank`` counts from 1 by absolute contribution, ties by term name.
         """
-        effects = [literal([], _EFFECTS), *self._indicator_effects(background, top)]
-        for term in self.numbers:
-            x = F.coalesce(term.value(), F.lit(term.center))
-            weight = literal(term.weights, "array<double>")[F.col("predicted")]
-            change = weight * (x - background[term.name]) / term.spread
-            effect = F.struct(-F.abs(change), F.lit(term.name), change)
-            effects.append(F.array(effect).cast(_EFFECTS))
-        strongest = F.slice(F.sort_array(F.concat(*effects)), 1, top)
-        return scored.select("*", F.posexplode(strongest).alias("_place", "_effect")).select(
+
+        def effect(x: Column, term: Column) -> Column:
+            change = term.weights[F.col("predicted")] * (x - term["mean"]) / term.spread
+            return F.struct(
+                (-F.abs(change)).alias("sort_key"),
+                term["name"].alias("term"),
+                change.alias("contribution"),
+            )
+
+        effects = F.concat(
+            self._for_each_number(effect, background), *self._indicator_effects(background, top)
+        )
+        strongest = F.posexplode(F.slice(F.sort_array(effects), 1, top)).alias("_place", "_effect")
+        return scored.select("*", strongest).select(
             *scored.columns,
             (F.col("_place") + 1).alias("driver_rank"),
             "_effect.term",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions import care_context, medications, utilisation
 from wardlight.functions.arithmetic import clipped_ratio, flag
-from wardlight.functions.diagnoses import code_number, diagnosis_group
+from wardlight.functions.diagnoses import disease_categories
 from wardlight.functions.lookups import group_of
 from wardlight.functions.text import crossed, or_else, sorted_join
 from wardlight.operators.joins import lookup_join
@@ -25,11 +25,9 @@ MEDICATION_FEATURES = (
 
 def group_diagnoses(frame: DataFrame, columns: Sequence[str] = DIAGNOSIS_COLUMNS) -> DataFrame:
     """Replace diagnosis codes by their disease categories."""
-    numbers = {f"_{name}_number": code_number(F.col(name)) for name in columns}
-    groups = {
-        name: diagnosis_group(F.col(name), F.col(number)) for name, number in zip(columns, numbers)
-    }
-    return frame.withColumns(numbers).withColumns(groups).drop(*numbers)
+    groups = {name: F.col("_groups")[i] for i, name in enumerate(columns)}
+    codes = F.array(*columns)
+    return frame.withColumn("_groups", disease_categories(codes)).withColumns(groups).drop("_groups")
 
 
 def with_specialty_group(encounters: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -41,20 +39,19 @@ def with_specialty_group(encounters: DataFrame, dictionary: DataFrame) -> DataFr
 
 def with_medication_features(encounters: DataFrame) -> DataFrame:
     """Add the ``MEDICATION_FEATURES``. Drug states are compared exactly."""
-    changes = F.col("count_titrated_up") + F.col("count_titrated_down")
-    return encounters.withColumns(
-        {
-            "count_titrated_up": medications.drugs_equal_to("Up"),
-            "count_titrated_down": medications.drugs_equal_to("Down"),
-        }
-    ).withColumns(
-        {
-            "med_was_adjusted": flag(changes > 0),
-            "adjustment_intensity": clipped_ratio(changes, F.col("num_medications")),
-            "any_diabetes_medication": flag((changes > 0) | medications.any_drug_is(["Steady"])),
-            "insulin_active": flag(F.col("insulin").isin(*medications.PRESCRIBED)),
-        }
-    )
+    states = F.col("_drug_states")
+    changes = medications.count_equal_to(states, medications.DOSE_CHANGES)
+    prescribed = medications.count_equal_to(states, medications.PRESCRIBED)
+    features = {
+        "count_titrated_up": medications.count_equal_to(states, ["Up"]),
+        "count_titrated_down": medications.count_equal_to(states, ["Down"]),
+        "med_was_adjusted": flag(changes > 0),
+        "adjustment_intensity": clipped_ratio(changes, F.col("num_medications")),
+        "any_diabetes_medication": flag(prescribed > 0),
+        "insulin_active": flag(F.col("insulin").isin(*medications.PRESCRIBED)),
+    }
+    with_states = encounters.withColumn("_drug_states", medications.drug_states())
+    return with_states.withColumns(features).drop("_drug_states")
 
 
 def with_burden_features(encounters: DataFrame) -> DataFrame:

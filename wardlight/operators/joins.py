@@ -35,10 +35,11 @@ def salted_join(
     copied only to the salts that its key occurs with, so rare keys cost nothing extra. ``keys``
     may offer those columns of ``frame`` from a cheaper plan.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).alias("_salt")
+    # With the key hashed into it, the salt alone decides nearly every comparison of the sort.
+    salt = F.xxhash64(*on, F.pmod(F.xxhash64(spread_by), F.lit(SALTS))).alias("_salt")
     wanted = (frame if keys is None else keys).select(*on, salt).distinct()
     copies = wanted.join(lookup, list(on))
-    return frame.select("*", salt).join(copies, [*on, "_salt"], "left").drop("_salt")
+    return frame.select("*", salt).join(copies, ["_salt", *on], "left").drop("_salt")
 
 
 def lookup_join(frame: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:

@@ -24,7 +24,8 @@ CELL_POINTS = 1024
 CELLS_PER_TASK = 256
 SAMPLE_PER_CELL = 16
 MAX_SAMPLE = 4_000_000
-BLOCK_DISTANCES = 1 << 20
+BLOCK_DISTANCES = 1 << 18
+RELATIVE_ROUNDING = 1e-12
 
 Rows = pa.Table | pa.RecordBatch
 Trees = dict[int, dict[str, np.ndarray]]
@@ -155,7 +156,8 @@ def _plan_visits(members: pa.Table, trees: Trees, k: int) -> pa.Table:
     distinct, first_row = np.unique(held, axis=0, return_index=True)
     reach = np.full(len(distinct), np.inf)
     if len(held) >= k:
-        reach = _closest(distinct, held, k)[1].max(axis=1)
+        for block, squares, rounding in _squared_distances(distinct, held):
+            reach[block] = np.partition(squares, k - 1)[:, k - 1] + rounding
     row, cell = _tree(trees, members["label"][0].as_py()).cells_within(distinct, reach)
     visitors = members.select(["label", "point"]).take(first_row[row])
     return visitors.append_column("reach", [reach[row]]).append_column("cell", [cell])
@@ -164,27 +166,36 @@ def _plan_visits(members: pa.Table, trees: Trees, k: int) -> pa.Table:
 def _search(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """Up to ``k`` members of a cell for each visitor: the nearest that lie within its reach."""
     members = members.sort_by("id")
-    near, squares = _closest(_coordinates(visitors), _coordinates(members), k)
-    row, place = np.nonzero(squares <= visitors["reach"].to_numpy()[:, None])
-    origins, neighbours = visitors.take(row), members.take(near[row, place])
+    points, held = _coordinates(visitors), _coordinates(members)
+    reach, found = visitors["reach"].to_numpy(), []
+    for block, squares, rounding in _squared_distances(points, held):
+        within = np.flatnonzero(squares <= (reach[block] + rounding)[:, None])
+        visitor, member = block.start + within // len(held), within % len(held)
+        distance = np.linalg.norm(points[visitor] - held[member], axis=1)
+        place = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
+        nearest = np.lexsort((distance, visitor))[place < k]
+        found.append((visitor[nearest], member[nearest], distance[nearest]))
+    visitor, member, distance = map(np.concatenate, zip(*found))
     return pa.table(
         {
-            "label": origins["label"],
-            "origin": origins["point"],
-            "distance": np.sqrt(squares[row, place]),
-            "id": neighbours["id"],
-            "point": neighbours["point"],
+            "label": visitors["label"].take(visitor),
+            "origin": visitors["point"].take(visitor),
+            "distance": distance,
+            "id": members["id"].take(member),
+            "point": members["point"].take(member),
         }
     )
 
 
-def _closest(queries: np.ndarray, held: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and squared distances of the up to ``k`` held points nearest to each query."""
-    k, centre = min(k, len(held)), np.median(held, axis=0)
-    queries, held = queries - centre, held - centre
-    half_norms, step = (held**2).sum(axis=1) / 2, max(BLOCK_DISTANCES // len(held), 1)
-    near = np.empty((len(queries), k), dtype=np.int64)
-    for start in range(0, len(queries), step):
+def _squared_distances(
+    points: np.ndarray, held: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Blocks of points, their squared distances to those held, and a bound on the rounding."""
+    centre, step = np.median(held, axis=0), max(BLOCK_DISTANCES // len(held), 1)
+    points, held = points - centre, held - centre
+    norms = (points**2).sum(axis=1)
+    left = np.column_stack([-2 * points, norms, np.ones(len(points))])
+    right = np.vstack([held.T, np.ones(len(held)), (held**2).sum(axis=1)])
+    for start in range(0, len(points), step):
         block = slice(start, start + step)
-        near[block] = np.argpartition(half_norms - queries[block] @ held.T, k - 1)[:, :k]
-    return near, ((held[near] - queries[:, None]) ** 2).sum(axis=2)
+        yield block, left[block] @ right, RELATIVE_ROUNDING * (norms[block] + np.median(right[-1]))

@@ -49,6 +49,7 @@ def running_totals(
     summed = [*steps, *(f"{name}_total" for name in steps)]
     return (
         sliced.unionByName(carries, allowMissingColumns=True)
+        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
         .withColumns({name: F.sum(name).over(so_far) for name in summed})
         .where(F.isnull("_is_carry"))
         .drop("_is_carry")

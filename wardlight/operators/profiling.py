@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StructField
 
-from wardlight.functions.arithmetic import percent
-from wardlight.operators.counting import per_column, value_counts, with_column_totals
+from wardlight.functions.arithmetic import flag, percent
+from wardlight.operators.counting import value_counts, with_column_totals
 from wardlight.operators.quantiles import QUARTILES, box_statistics
 from wardlight.schema import MISSING_MARKER, text_columns
 from wardlight.session import union_all
@@ -86,30 +86,33 @@ def sketch_columns(frame: DataFrame) -> DataFrame:
 
     Each task sends only fixed-size sketches to the shuffle, however many distinct values it saw.
     """
-    # Hashing first makes empty text count as a value; the sketch alone would skip it.
-    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_LOG_BUCKETS))
-    filled = F.count("value")
-    ranks = F.kll_sketch_agg_bigint("value", KLL_SIZE)
-
-    def quartile(family: str, probability: float) -> Column:
-        if family != "long":
-            return F.lit(None).cast("long")
-        return F.when(filled > 0, F.kll_sketch_get_quantile_bigint(ranks, F.lit(probability)))
-
-    parts = [
-        per_column(
-            frame,
-            columns,
-            [
-                filled.alias("non_null_count"),
-                distinct.alias("distinct_estimate"),
-                *(quartile(family, share).alias(name) for name, share in QUARTILES.items()),
-            ],
+    shares = F.lit(list(QUARTILES.values()))
+
+    def sketch(field: StructField) -> Column:
+        column, quartiles = F.col(field.name), F.lit(None).cast("array<long>")
+        filled, unsketched = F.count(column), F.lit(0)
+        if isinstance(field.dataType, IntegralType):
+            column = column.cast("long")
+            ranks = F.kll_sketch_agg_bigint(column, KLL_SIZE)
+            quartiles = F.when(filled > 0, F.kll_sketch_get_quantile_bigint(ranks, shares))
+        else:
+            # The sketch skips empty text, which is a value here.
+            column = column.cast("string")
+            unsketched = flag(F.count_if(column == "") > 0)
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LOG_BUCKETS)) + unsketched
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            filled.alias("non_null_count"),
+            distinct.alias("distinct_estimate"),
+            quartiles.alias("quartiles"),
         )
-        for family, columns in columns_by_type(frame, frame.columns).items()
-    ]
-    return _for_every_column(parts, frame.columns).fillna(0, ["non_null_count", "distinct_estimate"])
+
+    return (
+        frame.agg(F.array(*map(sketch, frame.schema)).alias("sketches"))
+        .select(F.inline("sketches"))
+        .withColumns({name: F.get("quartiles", i) for i, name in enumerate(QUARTILES)})
+        .drop("quartiles")
+    )
 
 
 def cardinality(frame: DataFrame) -> DataFrame:

@@ -45,8 +45,10 @@ def care_intensity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titration_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the mean number of dose increases and decreases per outcome, with 95% intervals."""
-    changes = {word: medications.drugs_mentioning(word) for word in medications.DOSE_CHANGES}
-    cohort = labelled(read_train(spark, data_dir))
+    cohort = labelled(read_train(spark, data_dir)).withColumn("states", medications.drug_states())
+    changes = {
+        word: medications.count_mentioning(cohort.states, word) for word in medications.DOSE_CHANGES
+    }
     return distributions.mean_intervals(cohort, changes, [OUTCOME]).select(
         OUTCOME,
         F.col("column_name").alias("direction"),

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # HotSpot never compiles a longer method, so Spark had better not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
