@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlight.functions.arithmetic import add_up
 from wardlight.schema import DRUG_COLUMNS
 
 DOSE_CHANGES = ("Up", "Down")
@@ -35,6 +36,12 @@ def count_mentioning(states: Column, word: str) -> Column:
     return _count(states, lambda state: state.contains(word))
 
 
+def changes_per_medication(states: Column) -> Column:
+    """Mentions of a dose change over ``num_medications``; null where that is 0 or null."""
+    changes = add_up(count_mentioning(states, word) for word in DOSE_CHANGES)
+    return F.try_divide(changes, F.col("num_medications"))
+
+
 def dose_was_changed(trim: bool = False) -> Column:
     """Whether the dose of some drug went up or down; never null."""
     states = F.transform(drug_states(), lambda state: F.trim(state)) if trim else drug_states()

@@ -11,6 +11,16 @@ def sample_skewness(values: Column) -> Column:
     return F.when(n >= 3, F.coalesce(corrected, F.lit(0.0)))
 
 
+def pearson(a: str, b: str) -> list[Column]:
+    """Aggregates ``n`` and ``correlation`` over the rows where neither column is null.
+
+    A constant column gives null, where Spark's ``corr`` fails in ANSI mode.
+    """
+    spread = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
+    correlation = F.try_divide(F.regr_sxy(a, b), spread)
+    return [F.regr_count(a, b).alias("n"), correlation.alias("correlation")]
+
+
 def chi_square_tail(chi2: Column, dof: Column) -> Column:
     """The upper tail of the chi-square distribution; 1 without degrees of freedom.
 

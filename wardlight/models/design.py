@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import Self
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame
@@ -13,24 +14,24 @@ from wardlight.functions.utilisation import PRIOR_VISIT_COLUMNS
 from wardlight.operators.cleaning import fill_missing
 from wardlight.operators.enrichment import group_diagnoses, with_medication_features
 from wardlight.operators.quality import DataQualityError
-from wardlight.operators.scaling import fit_scales
+from wardlight.operators.scaling import fit_scales, reduce_skew
 from wardlight.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS, ENCOUNTER_ID
 from wardlight.session import checkpoint
 
 # A model holds a coefficient or split candidates for every indicator on every executor.
 MAX_INDICATORS = 1_000_000
 
-MIN_ROWS_PER_TASK = 15_000
+MIN_ROWS_PER_TASK = 1_000
 MAX_ROWS_PER_TASK = 250_000
 
 
 def clinical_features(encounters: DataFrame) -> DataFrame:
     """The id, the ``label`` and the compact feature set that the standard models learn from.
 
-    Prior visits have long tails, so they also enter on a log scale.
+    Prior visits have long tails, so they enter on a log scale.
     """
-    enriched = fill_missing(encounters).transform(group_diagnoses).transform(with_medication_features)
-    return enriched.select(
+    enriched = with_medication_features(group_diagnoses(fill_missing(encounters)))
+    return reduce_skew(enriched, PRIOR_VISIT_COLUMNS).select(
         ENCOUNTER_ID,
         "label",
         F.trim("age").alias("age_band"),
@@ -45,7 +46,6 @@ def clinical_features(encounters: DataFrame) -> DataFrame:
         "diabetesmed",
         "med_was_adjusted",
         *COUNT_COLUMNS,
-        *(F.log1p(name).alias(f"log_{name}") for name in PRIOR_VISIT_COLUMNS),
     )
 
 
@@ -60,7 +60,7 @@ class Vectorizer:
     means: dict[str, float]
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], indicator_count: int = 0) -> "Vectorizer":
+    def fit(cls, train: DataFrame, numeric: Sequence[str], indicator_count: int = 0) -> Self:
         """Measure the means of the numeric columns; one without any value is filled with 0."""
         if indicator_count > MAX_INDICATORS:
             raise DataQualityError(
@@ -77,23 +77,23 @@ class Vectorizer:
         if self.indicator_count:
             tokens = [str(index) for index in range(self.indicator_count)]
             filled = filled.withColumn("_tokens", F.col("indicators").cast("array<string>"))
-            filled = CountVectorizerModel.from_vocabulary(tokens, "_tokens", "_hot").transform(filled)
+            counter = CountVectorizerModel.from_vocabulary(tokens, "_tokens", "_hot")
             # Per-indicator attribute metadata would travel with every task; the size is enough.
             sized = VectorSizeHint(inputCol="_hot", size=len(tokens), handleInvalid="optimistic")
-            filled = sized.transform(filled.withMetadata("_hot", {}))
+            filled = sized.transform(counter.transform(filled).withMetadata("_hot", {}))
             parts.insert(0, "_hot")
         assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="error")
         return assembler.transform(filled).withMetadata("features", {}).drop("_tokens", "_hot")
 
 
-def training_rows(vectors: DataFrame, rows: int, min_rows_per_task: int = MIN_ROWS_PER_TASK) -> DataFrame:
+def training_rows(vectors: DataFrame, rows: int) -> DataFrame:
     """Store ``rows`` vectors in evenly filled partitions for an iterative fit.
 
     The checkpoint keeps the feature plan out of the thousands of jobs that follow. It also fixes
     the row order, on which the row sampling of tree models depends, against lost executors.
     """
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, ceil(rows / min_rows_per_task)), ceil(rows / MAX_ROWS_PER_TASK), 1)
+    tasks = max(min(cores, ceil(rows / MIN_ROWS_PER_TASK)), ceil(rows / MAX_ROWS_PER_TASK), 1)
     kept = [name for name in (ENCOUNTER_ID, "label", "fold", "features") if name in vectors.columns]
     spread = vectors.select(*kept).repartition(tasks, ENCOUNTER_ID, "features")
     return checkpoint(spread.sortWithinPartitions(ENCOUNTER_ID))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.arithmetic import add_up, flag, ratio_or_zero
 from wardlight.functions.lookups import literal
 from wardlight.functions.outcome import CLASS_COUNTS, class_counts
-from wardlight.functions.statistics import chi_square_tail, continuity_corrected
+from wardlight.functions.statistics import chi_square_tail, continuity_corrected, pearson
 from wardlight.operators.counting import Columns, named, per_column, value_counts, with_column_totals
 from wardlight.schema import CLASSES, OUTCOME, OUTCOME_TAGS, numeric_columns, text_columns
 from wardlight.sources.tables import small_table
@@ -145,15 +145,7 @@ def pearson_matrix(frame: DataFrame, columns: Columns) -> DataFrame:
     Each pair uses the ``n`` rows where neither is null, and is null if either is constant there.
     """
     values = {name: column.cast("double") for name, column in named(columns).items()}
-    spread = F.sqrt(F.regr_sxx("a", "b") * F.regr_syy("a", "b"))
-    by_pair = (
-        _column_pairs(frame, values)
-        .groupBy("pair")
-        .agg(
-            F.regr_count("a", "b").alias("n"),
-            F.try_divide(F.regr_sxy("a", "b"), spread).alias("correlation"),
-        )
-    )
+    by_pair = _column_pairs(frame, values).groupBy("pair").agg(*pearson("a", "b"))
     return _symmetric_matrix(by_pair, list(values))
 
 

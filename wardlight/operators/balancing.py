@@ -1,6 +1,6 @@
 """Evening out the classes of a training set, by weights or by synthetic rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from wardlight.operators.neighbours import nearest_rows
 from wardlight.operators.ordering import with_position
 from wardlight.schema import CLASSES, ENCOUNTER_ID
 from wardlight.session import collect_bounded, union_all
+from wardlight.sources.tables import small_table
 
 SYNTHETIC_SCHEMA = (
     "label int, sample_no long, base_id long, neighbour_id long, gap double, point array<double>"
@@ -31,24 +32,24 @@ def balancing_weight(sizes: Mapping[int, int]) -> Column:
 
 
 def synthetic_rows(
-    cohort: DataFrame, columns: Sequence[str], neighbours: int = 5, seed: int = 42
+    cohort: DataFrame, coordinates: Column, neighbours: int = 5, seed: int = 42
 ) -> DataFrame:
     """The rows that fill each class up to the largest, by SMOTE (Chawla et al., 2002).
 
     Each ``point`` lies a random ``gap`` of the way from a random base row of the class to one of
-    that row's nearest classmates. ``columns`` are the coordinates and must not be null. A class too
+    that row's nearest classmates. The array of ``coordinates`` must not hold nulls. A class too
     small to have that many ``neighbours`` gets no rows.
     """
     spark, sizes = cohort.sparkSession, class_sizes(cohort)
     largest = max(sizes.values(), default=0)
     short = {k: size for k, size in sizes.items() if neighbours < size < largest}
     if not short:
-        return spark.createDataFrame([], SYNTHETIC_SCHEMA)
+        return small_table(spark, [], SYNTHETIC_SCHEMA)
 
     points = cohort.where(F.col("label").isin(*short)).select(
         "label",
         F.col(ENCOUNTER_ID).alias("id"),
-        F.array(*columns).cast("array<double>").alias("point"),
+        coordinates.cast("array<double>").alias("point"),
     )
     key = ("label", "sample_no")
     draws = [
@@ -74,11 +75,3 @@ def synthetic_rows(
             between.alias("point"),
         )
     )
-
-
-def oversampled(cohort: DataFrame, columns: Sequence[str], seed: int = 42) -> DataFrame:
-    """Id, label and ``columns`` of the cohort and of its ``synthetic_rows``, which have no id."""
-    made = synthetic_rows(cohort, columns, seed=seed).select(
-        "label", *(F.col("point")[i].alias(name) for i, name in enumerate(columns))
-    )
-    return cohort.select(ENCOUNTER_ID, "label", *columns).unionByName(made, allowMissingColumns=True)

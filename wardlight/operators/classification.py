@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import add_up, flag, ratio_or_zero
-from wardlight.operators.ordering import summary_rank
+from wardlight.operators.ordering import TIE_DECIMALS, summary_rank
 from wardlight.operators.quality import require_columns
 from wardlight.schema import CLASSES, EARLY_CLASS, OUTCOME_TAGS
 from wardlight.session import collect_bounded
@@ -25,9 +25,6 @@ CV_METRICS = (*PRIORITIES, "precision_weighted", "recall_macro")
 
 MAX_REPORT_ROWS = 100_000
 
-# Means of equal fractions can differ in their last bits; rounding lets them tie.
-_TIE_DECIMALS = 12
-
 
 def cell_counts() -> list[Column]:
     """Aggregates that count the ``CELLS`` of a confusion matrix."""
@@ -121,7 +118,7 @@ def fold_means(per_fold: DataFrame) -> DataFrame:
 
 def best_first(columns: Sequence[str]) -> list[Column]:
     """A sort order by these metrics in turn, highest first and missing ones last."""
-    return [F.round(name, _TIE_DECIMALS).desc_nulls_last() for name in columns]
+    return [F.round(name, TIE_DECIMALS).desc_nulls_last() for name in columns]
 
 
 def rank_models(

@@ -11,6 +11,9 @@ Order = Sequence[Column | str]
 
 SLICE = "_slice"
 
+# Equal statistics can differ in their last bits. Rounded to this many decimals they tie.
+TIE_DECIMALS = 12
+
 
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Order, steps: Mapping[str, Column]

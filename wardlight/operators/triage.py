@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.arithmetic import add_up, flag
 from wardlight.functions.dates import utc_date
 from wardlight.functions.lookups import literal, name_at
-from wardlight.operators.classification import (
-    CELLS,
-    PRIORITIES,
-    best_first,
-    with_metrics,
-)
+from wardlight.operators.classification import CELLS, PRIORITIES, best_first, with_metrics
 from wardlight.operators.joins import lookup_join
 from wardlight.operators.ordering import top_per_group, with_position
 from wardlight.operators.prediction_log import is_correct, judged, once_each
@@ -26,6 +21,9 @@ MARGIN_PCTS = (0, -2, -5, -10)
 CAPACITY_PCTS = (1, 5, 10, 20)
 RANK_ACCURACY = 10_000
 
+CASES = 3
+CASE_COLUMNS = ("pick_no", "reason", ENCOUNTER_ID, "label", "predicted", "confidence")
+
 
 def rule_grid(
     log: DataFrame,
@@ -110,11 +108,12 @@ def capacity_cutoffs(log: DataFrame, capacity_pcts: Sequence[int] = CAPACITY_PCT
     )
 
 
-def telling_cases(predictions: DataFrame) -> DataFrame:
-    """Three different predictions per model: a confident hit, the least sure, a confident miss.
+def telling_cases(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Three different rows per group, with ``pick_no`` and ``reason``.
 
-    Where one of these doesn't exist or is already taken, the most confident remaining prediction
-    fills in. Ties go to the lowest id.
+    They are the most confident hit, the least confident row and the most confident miss. Where one
+    doesn't exist or is already taken, the most confident remaining row fills in. Ties go to the
+    lowest id.
     """
     sure = F.col("confidence")
     sort_keys = {
@@ -123,29 +122,20 @@ def telling_cases(predictions: DataFrame) -> DataFrame:
         "confident_error": F.when(~is_correct(), -sure),
         "filler": -sure,
     }
-    wanted = filler_no = len(sort_keys) - 1
     entries = predictions.select(
         "*", F.posexplode(F.array(*sort_keys.values())).alias("reason_no", "sort_key")
     ).where(F.isnotnull("sort_key"))
-    shortlist = top_per_group(entries, ["model", "reason_no"], ["sort_key", ENCOUNTER_ID], wanted)
-
-    in_turn = ["reason_no", "sort_key", ENCOUNTER_ID]
-    place = F.row_number().over(Window.partitionBy("model", "reason_no").orderBy(*in_turn))
+    best = ["sort_key", ENCOUNTER_ID]
+    in_turn = ["reason_no", *best]
     candidates = (
-        shortlist.repartition("model")
-        .withColumn("place", place)
-        .where((F.col("place") == 1) | (F.col("reason_no") == filler_no))
+        top_per_group(entries, [*by, "reason_no"], best, CASES)
+        .withColumn("reason", name_at(sort_keys, F.col("reason_no")))
+        .withColumn("nth", F.row_number().over(Window.partitionBy(*by, "reason_no").orderBy(*best)))
+        .where((F.col("nth") == 1) | (F.col("reason") == "filler"))
     )
+    pick_no = F.row_number().over(Window.partitionBy(*by).orderBy(*in_turn))
     return (
-        top_per_group(candidates, ["model", ENCOUNTER_ID], in_turn, 1)
-        .select(
-            "model",
-            F.row_number().over(Window.partitionBy("model").orderBy(*in_turn)).alias("pick_no"),
-            name_at(sort_keys, F.col("reason_no")).alias("reason"),
-            ENCOUNTER_ID,
-            "label",
-            "predicted",
-            "confidence",
-        )
-        .where(F.col("pick_no") <= wanted)
+        top_per_group(candidates, [*by, ENCOUNTER_ID], in_turn, 1)
+        .select(pick_no.alias("pick_no"), "reason", *predictions.columns)
+        .where(F.col("pick_no") <= CASES)
     )

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions.outcome import outcome_class
+from wardlight.functions.statistics import pearson
 from wardlight.operators import association, selection
 from wardlight.operators.cohort import TEST, TRAIN, labelled
-from wardlight.operators.counting import named
+from wardlight.operators.counting import named, per_column
+from wardlight.operators.ordering import TIE_DECIMALS, summary_rank
 from wardlight.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS, OUTCOME
 from wardlight.session import use_all_cores
 from wardlight.sources.folder import Folder
@@ -97,6 +99,15 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_correlations(read_train(spark, data_dir))
 
 
+def outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the count columns by the strength of their correlation with the outcome's class."""
+    cohort = labelled(read_train(spark, data_dir))
+    strength = F.round(F.abs("correlation"), TIE_DECIMALS)
+    return per_column(cohort, COUNT_COLUMNS, pearson("value", "label")).withColumn(
+        "strength_rank", summary_rank(strength.desc_nulls_last(), "column_name")
+    )
+
+
 def feature_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every numeric column and every category by its correlation with the three classes."""
     return association.class_correlations(labelled(read_train(spark, data_dir)))

@@ -103,6 +103,12 @@ SELECT column_a, column_b, count(a + b) AS n, {_correlation("a", "b")} AS correl
 FROM ({_column_pairs("variables", [*COUNT_COLUMNS, "readmitted_target"], "@::DOUBLE")})
 GROUP BY 1, 2"""
 
+OUTCOME_CORRELATIONS = f"""
+SELECT column_a AS column_name, n, correlation,
+    (row_number() OVER (ORDER BY round(abs(correlation), 12) DESC NULLS LAST, column_a))::INT
+        AS strength_rank
+FROM ({CORRELATION_MATRIX}) WHERE column_b = 'readmitted_target' AND column_a != column_b"""
+
 
 def influence(table: str, numbers: Sequence[str], texts: Sequence[str]) -> str:
     """Class correlations of a labelled table, with every indicator written out row by row."""

@@ -1,6 +1,6 @@
 """The numbers behind distribution charts of the training encounters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions import medications, utilisation
@@ -34,15 +34,37 @@ def count_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def care_intensity_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give box-plot statistics of procedures per day by admission type and outcome."""
-    groups = ["admission_type_id", OUTCOME]
-    counts = (
-        labelled(read_train(spark, data_dir))
-        .groupBy(*groups, utilisation.intensity_of_care().alias("value"))
-        .agg(F.count("*").alias("n"))
-    )
+    cohort = labelled(read_train(spark, data_dir))
+    return _boxes(cohort, utilisation.intensity_of_care(), ["admission_type_id", OUTCOME])
+
+
+def dose_change_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give box-plot statistics of dose changes per medication for each outcome."""
+    ratio = medications.changes_per_medication(medications.drug_states())
+    return _boxes(labelled(read_train(spark, data_dir)), ratio, [OUTCOME])
+
+
+def _boxes(cohort: DataFrame, value: Column, groups: list[str]) -> DataFrame:
+    counts = cohort.groupBy(*groups, value.alias("value")).agg(F.count("*").alias("n"))
     return box_statistics(counts, groups).select(*groups, *BOX_COLUMNS)
 
 
+def lab_medication_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set diagnostic against treatment effort: the stays at each number of lab tests and drugs.
+
+    It is the scatter chart of all encounters with one point per distinct pair, which stays
+    drawable at any size.
+    """
+    efforts = ["num_medications", "num_lab_procedures"]
+    return (
+        read_train(spark, data_dir)
+        .dropna(subset=efforts)
+        .groupBy(*efforts)
+        .agg(F.count("*").alias("n"), F.avg("time_in_hospital").alias("mean_days"))
+        .withColumn("lab_med_ratio", utilisation.lab_med_ratio())
+    )
+
+
 def titration_mean_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the mean number of dose increases and decreases per outcome, with 95% intervals."""
     cohort = labelled(read_train(spark, data_dir)).withColumn("states", medications.drug_states())

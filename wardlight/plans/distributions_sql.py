@@ -59,6 +59,19 @@ WITH {COHORT}, intensities AS (
     FROM cohort WHERE value IS NOT NULL
 ) {_boxes("intensities", "admission_type_id, readmitted")}"""
 
+_MENTIONS = " + ".join(count_drugs(f"contains(drug, '{word}')") for word in ("Up", "Down"))
+DOSE_CHANGE_BOXES = f"""
+WITH {COHORT}, ratios AS (
+    SELECT readmitted, ({_MENTIONS}) / nullif(num_medications, 0) AS value
+    FROM cohort WHERE value IS NOT NULL
+) {_boxes("ratios", "readmitted")}"""
+
+LAB_MEDICATION_GRID = """
+SELECT num_medications, num_lab_procedures, count(*) AS n, avg(time_in_hospital) AS mean_days,
+    num_lab_procedures / greatest(num_medications, 1) AS lab_med_ratio
+FROM encounters WHERE num_medications IS NOT NULL AND num_lab_procedures IS NOT NULL
+GROUP BY 1, 2"""
+
 TITRATION_INTERVALS = f"""
 WITH {COHORT}, measured AS (
     SELECT readmitted, direction, {count_drugs("contains(drug, direction)")} AS changes

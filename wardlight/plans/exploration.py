@@ -37,7 +37,6 @@ def enrich_for_exploration(cohort: DataFrame) -> DataFrame:
     The cohort must have its ``specialty_group``, which becomes ``specialty_logic``.
     """
     states = F.col("_drug_states")
-    ups, downs = (medications.count_mentioning(states, word) for word in ("Up", "Down"))
     exact_changes = medications.count_equal_to(states, medications.DOSE_CHANGES)
     return (
         enrichment.group_diagnoses(cohort.withColumn("_drug_states", medications.drug_states()))
@@ -48,9 +47,9 @@ def enrich_for_exploration(cohort: DataFrame) -> DataFrame:
                 "payer_code": care_context.payer_group(),
                 "admission_source_id": care_context.admission_source_group(keep_minor=True),
                 "med_adjusted_binary": flag(exact_changes > 0),
-                "count_adjusted_up": ups,
-                "count_adjusted_down": downs,
-                "adj_med_ratio": F.try_divide(ups + downs, F.col("num_medications")),
+                "count_adjusted_up": medications.count_mentioning(states, "Up"),
+                "count_adjusted_down": medications.count_mentioning(states, "Down"),
+                "adj_med_ratio": medications.changes_per_medication(states),
                 **{
                     name: F.when(medications.may_be_taken(F.col(name)), "Yes").otherwise("No")
                     for name in DRUG_COLUMNS

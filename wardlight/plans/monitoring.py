@@ -57,7 +57,8 @@ def approx_capacity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick three telling predictions per model: a sure hit, the least sure case and a sure miss."""
-    return triage.telling_cases(judged(_log(spark, data_dir), "predicted", "confidence"))
+    predictions = judged(_log(spark, data_dir), "predicted", "confidence")
+    return triage.telling_cases(predictions, ["model"]).select("model", *triage.CASE_COLUMNS)
 
 
 def subgroup_performance(

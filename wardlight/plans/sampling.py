@@ -1,6 +1,7 @@
 """Repeatable splits, folds, samples and class balancing of the training encounters."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlight.operators import balancing, splitting
 from wardlight.operators.cohort import LABEL_COLUMNS, labelled, with_binary_label
@@ -52,5 +53,5 @@ def oversample_minority_classes(
 ) -> DataFrame:
     """Fill the smaller classes with synthetic rows between near neighbours in the count columns."""
     cohort = labelled(read_train(spark, data_dir)).dropna(subset=COUNT_COLUMNS)
-    made = balancing.synthetic_rows(cohort, COUNT_COLUMNS, neighbours, seed)
+    made = balancing.synthetic_rows(cohort, F.array(*COUNT_COLUMNS), neighbours, seed)
     return made.withColumnRenamed("point", "synthetic_counts")

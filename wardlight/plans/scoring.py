@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.models.learners import Forest
+from wardlight.functions.probabilities import confidence
+from wardlight.models.coefficients import explain_logistic
+from wardlight.models.learners import Forest, Logistic
 from wardlight.models.linear import LinearModel
 from wardlight.models.risk_model import RiskModel
 from wardlight.models.shapley import explain_forest, forest_nodes
+from wardlight.operators.cohort import labelled
+from wardlight.operators.splitting import uniform_sample
+from wardlight.operators.triage import CASE_COLUMNS, telling_cases
 from wardlight.schema import ENCOUNTER_ID, PROBABILITY_COLUMNS
 from wardlight.session import use_all_cores
 from wardlight.sources.folder import Folder
@@ -57,3 +62,37 @@ def tree_attribution(
     scored = forest.predict(model.vectors(use_all_cores(read_test(spark, data_dir))))
     names = [feature.raw_name for feature in model.space.features()]
     return folder.write("attributions", explain_forest(scored, nodes, names, top))
+
+
+def score_trained_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score every test encounter with a model that a training, selection or tuning job stored."""
+    return RiskModel.load(Folder(spark, model_dir)).score(read_test(spark, data_dir))
+
+
+def explain_representative_cases(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    top: int = 10,
+    background_rows: int = 200,
+    seed: int = 42,
+) -> DataFrame:
+    """Explain a logistic model's surest hit, least sure case and surest miss on test.
+
+    The model is read from ``model_dir``, or else trained. Contributions are measured against a
+    uniform sample of the training encounters.
+    """
+    train = read_train(spark, data_dir)
+    if model_dir:
+        model = RiskModel.load(Folder(spark, model_dir))
+    else:
+        model = RiskModel.fit(train, Logistic())
+    if model.classifier.kind != Logistic.kind:
+        raise ValueError(f"Expected a logistic model, but found a {model.classifier.kind} one.")
+
+    scored = model.classifier.predict(model.vectors(labelled(read_test(spark, data_dir))))
+    cases = telling_cases(scored.withColumn("confidence", confidence()), by=[])
+    background = model.vectors(uniform_sample(labelled(train), background_rows, seed))
+    names = [feature.raw_name for feature in model.space.features()]
+    explained = explain_logistic(cases, model.classifier, background, names, top)
+    return explained.select(*CASE_COLUMNS, "driver_rank", "feature", "contribution")
