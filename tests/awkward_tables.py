@@ -28,17 +28,19 @@ ODD_CODES = [
     *["NaN", "Infinity", "4_1", "４２８", " V12", " 414", "486 ", "\t414", "4 14", "427,31"],
     *["no_diag", " no_diag ", "?", "?", "?", "", "nan", "diag_1_Other", None],
 ]
-ODD_STATES = ["No", "No", "No", "Steady", "Up", "Down", " Up", "No ", "no", "Up/Down", "?", "", None]
+ODD_STATES = ["No"] * 3 + ["Steady", "Up", "Down", " Up", "No ", "no", "Up/Down", "?", "", None]
+ODD_AGES = ["[60-70)", " [70-80)", "(70 80]", "70_80_1", "band_[70-80)", "?", None]
+ODD_SPECIALTIES = ["heart", 'Burns, "acute"', "外科", "?", "note " * 400, None]
 CHOICES = {
     "race": ["GroupA"] * 6 + ["groupa", "?", None, "nan", "", "～", "\U0001f600"],
     "gender": ["Male", "Female", None],
-    "age": ["[70-80)"] * 4 + ["[60-70)", " [70-80)", "(70 80]", "70_80_1", "band_[70-80)", "?", None],
+    "age": ["[70-80)"] * 4 + ODD_AGES,
     "weight": ["?", "?", ">200", None],
     "admission_type_id": [1, 1, 2, 3, 9, None],
     "discharge_disposition_id": [1, 2, 3, 77, None],
     "admission_source_id": [1, 4, 7, 8, 11, 25, 26, None],
     "payer_code": ["MC", "md/mc", "medicaid", "unknown", "UNKNOWN ", "self", "un", "?", "", None],
-    "medical_specialty": ["Heart"] * 8 + ["heart", 'Burns, "acute"', "外科", "?", "note " * 400, None],
+    "medical_specialty": ["Heart"] * 8 + ODD_SPECIALTIES,
     "max_glu_serum": [None, None, ">300"],
     "a1cresult": [None, None, "Norm", ">7", ">8", "norm", "?", "Missing", "None"],
     "metformin": ODD_STATES,
@@ -127,7 +129,8 @@ def _fold_predictions(generator: random.Random) -> list[dict]:
     for encounter_id in range(60):
         fold, guess = generator.choice([0, 0, 1, 2]), generator.randrange(3)
         label = generator.randrange(2 if fold == 2 else 3)
-        for model, predicted in {"coarse": guess, "Twin": guess, "never_early": 0, "fine": 1}.items():
+        guesses = {"coarse": guess, "Twin": guess, "never_early": 0, "fine": 1, "fine_tuned": guess}
+        for model, predicted in guesses.items():
             keys = {"encounter_id": encounter_id, "model": model, "fold": fold}
             rows.append(keys | {"label": label, "predicted": predicted})
     return rows

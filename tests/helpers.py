@@ -73,11 +73,12 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and, in any order, the same rows; doubles may differ in their last digits."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    sides = (actual, expected)
+    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in sides]
     assert tables[0].column_names == tables[1].column_names
     assert len(tables[0]) == len(tables[1])
     exact_first = sorted(tables[0].schema, key=lambda field: pa.types.is_floating(field.type))
-    order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
+    order = [(f.name, "ascending") for f in exact_first if not pa.types.is_nested(f.type)]
     for got, wanted in zip(*(table.sort_by(order).to_pylist() for table in tables)):
         differing = {name: wanted[name] for name in got if not _close(got[name], wanted[name])}
         assert not differing, f"{got} should have {differing}"

@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import flag
-from wardlight.functions.lookups import first_match, literal, name_at
-from wardlight.functions.text import or_else
+from wardlight.functions.lookups import first_match
 
 NO_DIAGNOSIS = "no_diag"
 
@@ -27,15 +26,6 @@ ICD9_CATEGORIES = (
     (800, 999, "Injury_Poisoning"),
 )
 
-_HIGHEST_CODE = 999
-
-# The range of every number, for a lookup in place of a chain of comparisons. Slot 2k stands for the
-# whole number k, and slot 2k + 1 for all numbers between k and k + 1.
-_RANGE_OF_SLOT = [
-    next((i for i, (low, high, _) in enumerate(ICD9_CATEGORIES) if low <= slot / 2 <= high), None)
-    for slot in range(2 * _HIGHEST_CODE + 1)
-]
-
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
@@ -47,21 +37,21 @@ def disease_categories(codes: Column) -> Column:
     return F.zip_with(codes, F.transform(codes, _code_number), _category)
 
 
+def disease_category(code: Column) -> Column:
+    """The ``disease_categories`` of a single code."""
+    return disease_categories(F.array(code))[0]
+
+
 def _code_number(code: Column) -> Column:
     """The value of a decimal code. A bare cast would also read mangled ones like ``1d``."""
     return F.when(code.rlike(_DECIMAL), code.try_cast("double"))
 
 
 def _category(code: Column, number: Column) -> Column:
-    slot = F.when(number.between(0, _HIGHEST_CODE), F.floor(number) + F.ceil(number))
-    range_no = literal(_RANGE_OF_SLOT, "array<int>")[slot]
-    return first_match(
-        [
-            (code.isNull() | (F.trim(code) == NO_DIAGNOSIS), "None"),
-            (code.substr(1, 1).isin("E", "V", "e", "v"), "External_Supplemental"),
-        ],
-        default=or_else(name_at((name for _, _, name in ICD9_CATEGORIES), range_no), "Other"),
-    )
+    by_range = [(number.between(low, high), name) for low, high, name in ICD9_CATEGORIES]
+    absent = code.isNull() | (F.trim(code) == NO_DIAGNOSIS)
+    lettered = code.substr(1, 1).isin("E", "V", "e", "v")
+    return first_match([*by_range, (absent, "None"), (lettered, "External_Supplemental")], "Other")
 
 
 def comorbidities(group_columns: Sequence[str]) -> dict[str, Column]:

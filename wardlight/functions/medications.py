@@ -4,12 +4,12 @@ The columns are handled as one array. Unrolled into a test per drug and feature,
 generated methods too large for the JVM to compile.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlight.functions.arithmetic import add_up
+from wardlight.functions.arithmetic import add_up, any_of
 from wardlight.schema import DRUG_COLUMNS
 
 DOSE_CHANGES = ("Up", "Down")
@@ -17,23 +17,25 @@ PRESCRIBED = ("Up", "Down", "Steady")
 NOT_PRESCRIBED = "No"
 
 
-def drug_states() -> Column:
+def drug_states(trim: bool = False) -> Column:
     """The values of the drug columns other than ``No``; for most encounters one or two."""
-    return F.array_remove(F.array(*DRUG_COLUMNS), NOT_PRESCRIBED)
+    drugs = map(F.trim, DRUG_COLUMNS) if trim else DRUG_COLUMNS
+    return F.array_remove(F.array(*drugs), NOT_PRESCRIBED)
 
 
-def _count(states: Column, condition: Callable[[Column], Column]) -> Column:
-    return F.size(F.filter(states, condition))
+def count_equal_to(states: Column, wanted: str) -> Column:
+    """How many of the ``drug_states`` are exactly the one wanted."""
+    return F.size(states) - F.size(F.array_remove(states, wanted))
 
 
-def count_equal_to(states: Column, wanted: Sequence[str]) -> Column:
-    """How many of the ``drug_states`` are exactly one of those wanted."""
-    return _count(states, lambda state: state.isin(*wanted))
+def any_equal_to(states: Column, wanted: Sequence[str]) -> Column:
+    """Whether one of the ``drug_states`` is exactly one of those wanted; never null."""
+    return any_of(F.array_contains(states, state) for state in wanted).eqNullSafe(True)
 
 
 def count_mentioning(states: Column, word: str) -> Column:
     """How many of the ``drug_states`` contain ``word``; ``Up/Down`` counts for both directions."""
-    return _count(states, lambda state: state.contains(word))
+    return F.size(F.filter(states, lambda state: state.contains(word)))
 
 
 def changes_per_medication(states: Column) -> Column:
@@ -44,8 +46,7 @@ def changes_per_medication(states: Column) -> Column:
 
 def dose_was_changed(trim: bool = False) -> Column:
     """Whether the dose of some drug went up or down; never null."""
-    states = F.transform(drug_states(), lambda state: F.trim(state)) if trim else drug_states()
-    return F.arrays_overlap(states, F.lit(list(DOSE_CHANGES))).eqNullSafe(True)
+    return F.arrays_overlap(drug_states(trim), F.lit(list(DOSE_CHANGES))).eqNullSafe(True)
 
 
 def may_be_taken(drug: Column) -> Column:

@@ -1 +1,6 @@
-"""Training, validating, applying and explaining readmission models."""
+"""Training, validating, storing and explaining readmission models.
+
+A model learns from a feature table: ``encounter_id``, ``label``, and any text and numeric columns.
+``feature_sets`` makes such tables, ``design`` turns them into vectors, ``learners`` fits MLlib
+models on those, and ``risk_model`` keeps a design and its fitted models together.
+"""

@@ -1,84 +1,67 @@
 """Reading a trained logistic model: its effects, whether they are optimal, and whom they move."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import flag
-from wardlight.functions.lookups import literal, name_at
-from wardlight.models.learners import Classifier, feature_scales
-from wardlight.operators.balancing import balancing_weight, class_sizes
+from wardlight.functions.lookups import literal
+from wardlight.models.risk_model import RiskModel
+from wardlight.models.training_set import TrainingSet
+from wardlight.operators.attribution import effect, strongest_effects
 from wardlight.schema import CLASSES, PROBABILITY_COLUMNS
 
 
-def _parameters(classifier: Classifier, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per class present its intercept and its slopes, and the factors that scale the features."""
-    if not classifier.pipeline.stages:
-        return np.zeros(1), np.zeros((1, width)), np.ones(width)
-    scale, regression = classifier.pipeline.stages
-    intercepts, slopes = regression.interceptVector, regression.coefficientMatrix
-    return intercepts.toArray(), slopes.toArray(), scale.getScalingVec().toArray()
-
-
-def standardised_effects(classifier: Classifier, rows: DataFrame) -> np.ndarray:
-    """Per class present: its intercept at the mean of ``rows``, then its standardised slopes.
+def parameters(model: RiskModel) -> np.ndarray:
+    """A row per class trained on: its intercept, then its standardised coefficients.
 
     Only differences between the intercepts matter, so they are shifted to sum to 0.
     """
-    mean, _ = feature_scales(rows)
-    intercepts, slopes, factors = _parameters(classifier, len(mean))
-    at_mean = intercepts + slopes @ (mean * factors)
-    return np.column_stack([at_mean - at_mean.mean(), slopes])
+    if not model.members:
+        return np.zeros((1, 1 + len(model.design.features())))
+    intercepts = model.members[0].interceptVector.toArray()
+    slopes = model.members[0].coefficientMatrix.toArray()
+    return np.column_stack([intercepts - intercepts.mean(), slopes])
 
 
-def largest_gradient(classifier: Classifier, rows: DataFrame, c: float) -> float:
-    """The steepest slope of the class-weighted, penalised loss per row; 0 at the optimum.
+def largest_gradient(model: RiskModel, training: TrainingSet) -> float:
+    """The steepest slope of the weighted, penalised loss per row; 0 at the optimum.
 
     MLlib also stops when a line search fails, so its iteration count alone proves nothing.
     """
-    sizes = class_sizes(rows)
-    weight = balancing_weight(sizes)
     with_intercept = F.array_prepend(vector_to_array(F.col("features")), 1.0)
-    errors = [F.col(PROBABILITY_COLUMNS[k]) - flag(F.col("label") == k) for k in sizes]
+    errors = [
+        F.col(PROBABILITY_COLUMNS[k]) - flag(F.col("label") == class_no)
+        for class_no, k in enumerate(model.classes)
+    ]
     by_feature = (
-        classifier.predict(rows)
+        model.predict_vectors(training.vectors)
         .select("*", F.posexplode(with_intercept).alias("feature", "x"))
         .groupBy("feature")
-        .agg(*(F.sum(weight * error * F.col("x")) for error in errors))
+        .agg(*(F.sum(F.col("weight") * error * F.col("x")) for error in errors))
     )
     gradient = np.array(sorted(by_feature.collect()))[:, 1:].T
-    _, slopes, factors = _parameters(classifier, gradient.shape[1] - 1)
-    gradient[:, 1:] = gradient[:, 1:] * factors + slopes / c
-    return float(np.abs(gradient).max() / sum(sizes.values()))
+    gradient[:, 1:] += parameters(model)[:, 1:] / model.learner.c
+    return float(np.abs(gradient).max() / training.rows)
 
 
 def explain_logistic(
-    scored: DataFrame,
-    classifier: Classifier,
-    background: DataFrame,
-    feature_names: Sequence[str],
-    top: int = 10,
+    scored: DataFrame, model: RiskModel, background: DataFrame, top: int = 10
 ) -> DataFrame:
-    """Repeat each row for the ``top`` features that move its ``predicted`` class's score most.
+    """Repeat each scored vector for the ``top`` features that move its predicted class most.
 
-    A ``contribution`` is the slope times the feature's distance from its mean in ``background``.
+    A ``contribution`` to the class's score is the coefficient times the feature's distance from
+    its mean in the feature table ``background``.
     """
-    mean, _ = feature_scales(background)
-    _, slopes, factors = _parameters(classifier, len(mean))
+    mean = model.design.transform(background).agg(Summarizer.mean(F.col("features"))).first()[0]
     by_class = np.zeros((len(CLASSES), len(mean)))
-    by_class[classifier.classes] = slopes * factors
+    by_class[model.classes] = parameters(model)[:, 1:]
     slope = literal(by_class.tolist(), "array<array<double>>")[F.col("predicted")]
-    usual = literal(mean.tolist(), "array<double>")
-
-    changes = F.transform(vector_to_array(F.col("features")), lambda x, i: slope[i] * (x - usual[i]))
-    effects = F.transform(changes, lambda x, i: F.struct(-F.abs(x), i.alias("i"), x.alias("change")))
-    strongest = F.posexplode(F.slice(F.sort_array(effects), 1, top)).alias("_place", "_effect")
-    return scored.select("*", strongest).select(
-        *scored.columns,
-        (F.col("_place") + 1).alias("driver_rank"),
-        name_at(feature_names, F.col("_effect.i")).alias("feature"),
-        F.col("_effect.change").alias("contribution"),
+    usual = literal(mean.toArray().tolist(), "array<double>")
+    effects = F.transform(
+        vector_to_array(F.col("features")), lambda x, i: effect(i, slope[i] * (x - usual[i]))
     )
+    names = [str(feature) for feature in model.design.features()]
+    return strongest_effects(scored, effects, names, top).drop("features")

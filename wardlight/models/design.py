@@ -1,99 +1,154 @@
-"""From encounters to the feature vectors that MLlib learns from."""
+"""Two ways to turn a feature table into the vector ``features`` that MLlib learns from.
+
+In both, a number is standardised by train's mean and deviation, and a null number becomes the mean.
+A category that is null, unseen or rarer in train than ``min_share`` has no effect of its own.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
-from typing import Self
+from math import sqrt
+from typing import ClassVar, NamedTuple, Self
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions import care_context
-from wardlight.functions.utilisation import PRIOR_VISIT_COLUMNS
-from wardlight.operators.cleaning import fill_missing
-from wardlight.operators.enrichment import group_diagnoses, with_medication_features
-from wardlight.operators.quality import DataQualityError
-from wardlight.operators.scaling import fit_scales, reduce_skew
-from wardlight.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS, ENCOUNTER_ID
-from wardlight.session import checkpoint
+from wardlight.functions.lookups import literal
+from wardlight.functions.text import or_else
+from wardlight.operators.cohort import features_only
+from wardlight.operators.counting import value_counts
+from wardlight.operators.quality import require_columns
+from wardlight.operators.scaling import Scales, fit_scales, standardize
+from wardlight.schema import ACTIVE_CATEGORIES, numeric_columns, text_columns
+from wardlight.session import collect_bounded
 
-# A model holds a coefficient or split candidates for every indicator on every executor.
-MAX_INDICATORS = 1_000_000
+# Every task holds the whole model, and so a coefficient or a risk for each category.
+MAX_CATEGORIES = 1_000_000
+_TOO_MANY = "categories to model; raise the minimum share to pool the rare ones"
 
-MIN_ROWS_PER_TASK = 1_000
-MAX_ROWS_PER_TASK = 250_000
+# A category's risk is drawn towards the cohort's as if this many average rows were added to it.
+PRIOR_ROWS = 50
 
+ClassSizes = dict[int, int]
 
-def clinical_features(encounters: DataFrame) -> DataFrame:
-    """The id, the ``label`` and the compact feature set that the standard models learn from.
 
-    Prior visits have long tails, so they enter on a log scale.
-    """
-    enriched = with_medication_features(group_diagnoses(fill_missing(encounters)))
-    return reduce_skew(enriched, PRIOR_VISIT_COLUMNS).select(
-        ENCOUNTER_ID,
-        "label",
-        F.trim("age").alias("age_band"),
-        care_context.admission_type_group().alias("admission_type"),
-        care_context.admission_source_group().alias("admission_source"),
-        F.col("discharge_disposition_id").cast("string").alias("discharge_disposition"),
-        care_context.payer_group().alias("payer"),
-        care_context.a1c_group().alias("a1c"),
-        "medical_specialty",
-        *DIAGNOSIS_COLUMNS,
-        "insulin",
-        "diabetesmed",
-        "med_was_adjusted",
-        *COUNT_COLUMNS,
-    )
+class Feature(NamedTuple):
+    """One element of the vector: a whole column, or the indicator of one of its categories."""
+
+    column_name: str
+    category: str | None = None
+
+    def __str__(self) -> str:
+        return self.column_name if self.category is None else f"{self.column_name}={self.category}"
 
 
 @dataclass(frozen=True)
-class Vectorizer:
-    """Packs one-hot ``indicators`` and then the numeric columns into a sparse vector.
+class IndicatorDesign:
+    """For linear models: an indicator per category, scaled to unit variance, then the numbers.
 
-    ``means`` names the numeric columns, and gives the train mean that stands in for a null.
+    Indicators aren't centred, which keeps the vectors sparse and only shifts the intercepts. Those
+    in the ``active_categories`` of an encoded table are taken as they are.
     """
 
-    indicator_count: int
-    means: dict[str, float]
+    kind: ClassVar[str] = "indicators"
+
+    text_columns: list[str]
+    shares: dict[str, float]
+    scales: Scales
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str], indicator_count: int = 0) -> Self:
-        """Measure the means of the numeric columns; one without any value is filled with 0."""
-        if indicator_count > MAX_INDICATORS:
-            raise DataQualityError(
-                f"{indicator_count} indicators are too many to model; pool rare categories."
-            )
-        scales = fit_scales(train, numeric)
-        return cls(indicator_count, {name: mean or 0.0 for name, (mean, _) in scales.items()})
-
-    def transform(self, encoded: DataFrame) -> DataFrame:
-        """Add the vector ``features``. The job fails if a null or NaN is left after filling."""
-        parts = list(self.means)
-        filled = encoded.withColumns({name: F.col(name).cast("double") for name in parts})
-        filled = filled.fillna(self.means)
-        if self.indicator_count:
-            tokens = [str(index) for index in range(self.indicator_count)]
-            filled = filled.withColumn("_tokens", F.col("indicators").cast("array<string>"))
-            counter = CountVectorizerModel.from_vocabulary(tokens, "_tokens", "_hot")
-            # Per-indicator attribute metadata would travel with every task; the size is enough.
-            sized = VectorSizeHint(inputCol="_hot", size=len(tokens), handleInvalid="optimistic")
-            filled = sized.transform(counter.transform(filled).withMetadata("_hot", {}))
-            parts.insert(0, "_hot")
-        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="error")
-        return assembler.transform(filled).withMetadata("features", {}).drop("_tokens", "_hot")
-
-
-def training_rows(vectors: DataFrame, rows: int) -> DataFrame:
-    """Store ``rows`` vectors in evenly filled partitions for an iterative fit.
-
-    The checkpoint keeps the feature plan out of the thousands of jobs that follow. It also fixes
-    the row order, on which the row sampling of tree models depends, against lost executors.
+    def fit(cls, train: DataFrame, sizes: ClassSizes, min_share: float) -> Self:
+        """Fit on a feature table whose classes have the given sizes."""
+        features, rows = features_only(train), sum(sizes.values())
+        texts = text_columns(features)
+        common = (
+            features.select(F.explode(_indicator_names(features, texts)).alias("name"))
+            .groupBy("name")
+            .count()
+            .where((F.col("name") != "") & (F.col("count") >= min_share * rows))
+        )
+        counts = sorted(collect_bounded(common, MAX_CATEGORIES, _TOO_MANY))
+        shares = {name: count / rows for name, count in counts}
+        return cls(texts, shares, fit_scales(features, numeric_columns(features)))
+
+    def features(self) -> list[Feature]:
+        """What each element of the vector stands for."""
+        indicators = [Feature(*name.split("=", 1)) for name in self.shares]
+        return [*indicators, *map(Feature, self.scales)]
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Replace the feature columns by the vector."""
+        require_columns(frame, [*self.text_columns, *self.scales], "The feature table")
+        if not self.shares:
+            return _assembled(frame, [], self.scales).drop(*self.text_columns, ACTIVE_CATEGORIES)
+        factors = [1 / (sqrt(share * (1 - share)) or 1) for share in self.shares.values()]
+        steps = [
+            CountVectorizerModel.from_vocabulary(list(self.shares), "_names", "_hot", binary=True),
+            ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol="_hot", outputCol="_z"),
+        ]
+        frame = frame.withColumn("_names", _indicator_names(frame, self.text_columns))
+        for step in steps:
+            frame = step.transform(frame).drop(step.getInputCol())
+        return _assembled(frame, ["_z"], self.scales).drop(*self.text_columns, ACTIVE_CATEGORIES)
+
+
+@dataclass(frozen=True)
+class RiskOrderDesign:
+    """For trees: each text column as the risk of its category, then the numbers.
+
+    The risk is how far the category's mean label lies above train's. One split can then part the
+    riskier categories from the rest, and a tree has a feature per column to search, not per value.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, ceil(rows / MIN_ROWS_PER_TASK)), ceil(rows / MAX_ROWS_PER_TASK), 1)
-    kept = [name for name in (ENCOUNTER_ID, "label", "fold", "features") if name in vectors.columns]
-    spread = vectors.select(*kept).repartition(tasks, ENCOUNTER_ID, "features")
-    return checkpoint(spread.sortWithinPartitions(ENCOUNTER_ID))
+
+    kind: ClassVar[str] = "risk_order"
+
+    risks: dict[str, dict[str, float]]
+    scales: Scales
+
+    @classmethod
+    def fit(cls, train: DataFrame, sizes: ClassSizes, min_share: float) -> Self:
+        """Fit on a feature table whose classes have the given sizes."""
+        features, rows = features_only(train), sum(sizes.values())
+        risks = {name: {} for name in text_columns(features)}
+        mean_label, n = sum(k * size for k, size in sizes.items()) / rows, F.count("*")
+        risk = (F.sum("label") - n * mean_label) / (n + PRIOR_ROWS)
+        common = value_counts(train, list(risks), [risk.alias("risk")]).where(
+            F.isnotnull("value") & (F.col("n") >= min_share * rows)
+        )
+        for row in sorted(collect_bounded(common, MAX_CATEGORIES, _TOO_MANY)):
+            risks[row.column_name][row.value] = row.risk
+        return cls(risks, fit_scales(features, numeric_columns(features)))
+
+    def features(self) -> list[Feature]:
+        """What each element of the vector stands for."""
+        return [*map(Feature, self.risks), *map(Feature, self.scales)]
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Replace the feature columns by the vector."""
+        require_columns(frame, [*self.risks, *self.scales], "The feature table")
+        risks = {
+            name: F.zeroifnull(literal(by_category, "map<string,double>")[F.col(name)])
+            for name, by_category in self.risks.items()
+        }
+        return _assembled(frame.withColumns(risks), list(risks), self.scales)
+
+
+Design = IndicatorDesign | RiskOrderDesign
+DESIGNS = {design.kind: design for design in (IndicatorDesign, RiskOrderDesign)}
+
+
+def _indicator_names(frame: DataFrame, texts: Sequence[str]) -> Column:
+    """A row's indicators as ``column=category``, with empty text in place of a null category."""
+    named = [or_else(F.concat(F.lit(f"{name}="), name), "") for name in texts]
+    names = F.array(*named).cast("array<string>")
+    return F.concat(names, ACTIVE_CATEGORIES) if ACTIVE_CATEGORIES in frame.columns else names
+
+
+def _assembled(frame: DataFrame, leading: Sequence[str], scales: Scales) -> DataFrame:
+    """The vector of the leading columns and the numbers. A null or NaN left over fails the job."""
+    parts = [*leading, *scales]
+    filled = standardize(frame, scales).fillna(0.0, list(scales))
+    assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="error")
+    # The assembler describes every element in the metadata, which would travel with each task.
+    return assembler.transform(filled).withMetadata("features", {}).drop(*parts)

@@ -5,8 +5,8 @@ or a shuffle, in a batch or a stream alike.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from wardlight.functions.arithmetic import add_up, flag
 from wardlight.functions.lookups import literal
 from wardlight.functions.probabilities import arg_max, softmax
+from wardlight.operators.attribution import EFFECT_TYPE, effect, fixed_effect, strongest_effects
 from wardlight.operators.counting import value_counts
 from wardlight.operators.quality import DataQualityError, require_columns
 from wardlight.schema import CLASSES, PROBABILITY_COLUMNS
-from wardlight.session import collect_bounded
+from wardlight.session import collect_bounded, run_together
+from wardlight.sources.tables import small_table
 
 MAX_TERMS = 100_000
 
-_SCORES = tuple(f"_score_{k}" for k in CLASSES)
-_EFFECTS = "array<struct<sort_key:double,term:string,contribution:double>>"
-
 
 @dataclass(frozen=True)
 class Term:
@@ -32,6 +31,7 @@ class Term:
 
     x is 1 for the intercept, which has no column. With a category it is 1 where the column equals
     that and 0 elsewhere. Otherwise it is the column's number, or ``center`` where that is null.
+    Text is never read as a number, so a diagnosis code can't be mistaken for a quantity.
     """
 
     name: str
@@ -43,11 +43,16 @@ class Term:
 
     def value(self) -> Column:
         """x of a term that has a column, except that a null number stays null."""
+        column = F.col(self.column)
         if self.category is None:
-            return F.col(self.column).try_cast("double")
-        return flag(F.col(self.column) == self.category)
+            return F.when(F.typeof(column) != "string", column.cast("double"))
+        return flag(column == self.category)
+
+    def x(self) -> Column:
+        """x of a term that has a column."""
+        return F.coalesce(self.value(), F.lit(self.center))
 
-    def effect(self, k: int, x: float, origin: float) -> float:
+    def change(self, k: int, x: float, origin: float) -> float:
         """How much higher the score of class k is at ``x`` than at ``origin``."""
         return self.weights[k] * (x - origin) / self.spread
 
@@ -59,6 +64,7 @@ class LinearModel:
         terms = sorted(terms, key=lambda term: term.name)
         self.intercepts = [term for term in terms if term.column is None]
         self.features = [term for term in terms if term.column is not None]
+        self.feature_no = {term: number for number, term in enumerate(self.features)}
         self.numbers = [term for term in self.features if term.category is None]
         self.indicators = [term for term in self.features if term.category is not None]
         self.by_category: dict[str, dict[str, list[Term]]] = {}
@@ -81,59 +87,43 @@ class LinearModel:
         """Add ``p0``, ``p1``, ``p2`` and ``predicted``; fails if a term's column is absent."""
         require_columns(frame, [term.column for term in self.features], "The table to score")
         # Scores start with all indicators off; one lookup per text column then switches its own on.
-        lifts = []
-        for column, terms_of in self.by_category.items():
-            by_value = {
-                category: [sum(term.effect(k, 1, 0) for term in terms) for k in CLASSES]
-                for category, terms in terms_of.items()
-            }
-            lifts.append(literal(by_value, "map<string,array<double>>")[F.col(column)])
-        start = [
-            sum(term.effect(k, 1, term.center) for term in self.intercepts)
-            + sum(term.effect(k, 0, term.center) for term in self.indicators)
-            for k in CLASSES
-        ]
-        slopes = self._for_each_number(
-            lambda x, term: F.transform(term.weights, lambda w: w * (x - term.center) / term.spread)
-        )
-        parts = F.concat(F.array(*lifts).cast("array<array<double>>"), slopes)
-        scores = F.aggregate(
-            F.array_compact(parts),
-            literal(start, "array<double>"),
-            lambda total, part: F.zip_with(total, part, lambda a, b: a + b),
-        )
+        lifts = {f"_{column}_lift": self._lift(column) for column in self.by_category}
+        scaled = [(term, (term.x() - term.center) / term.spread) for term in self.numbers]
+        scores = {}
+        for k in CLASSES:
+            start = sum(term.change(k, 1, term.center) for term in self.intercepts)
+            start += sum(term.change(k, 0, term.center) for term in self.indicators)
+            parts = [F.col(name)[k] for name in lifts] + [z * t.weights[k] for t, z in scaled]
+            scores[f"_score_{k}"] = add_up([F.lit(float(start)), *parts])
+        probabilities = dict(zip(PROBABILITY_COLUMNS, softmax(list(scores))))
         return (
-            frame.withColumn("_scores", scores)
-            .withColumns({name: F.col("_scores")[k] for k, name in enumerate(_SCORES)})
-            .withColumns(dict(zip(PROBABILITY_COLUMNS, softmax(_SCORES))))
-            .withColumn("predicted", arg_max(_SCORES))
-            .drop("_scores", *_SCORES)
+            frame.withColumns(lifts)
+            .withColumns(scores)
+            .withColumns(probabilities | {"predicted": arg_max(list(scores))})
+            .drop(*lifts, *scores)
         )
 
-    def _for_each_number(
-        self, compute: Callable[[Column, Column], Column], means: Mapping[str, float] | None = None
-    ) -> Column:
-        """An array of ``compute(x, term)`` over the numeric terms, each a struct with its mean."""
-        terms = [asdict(term) | {"mean": (means or {}).get(term.name)} for term in self.numbers]
-        fields = "name string, center double, spread double, mean double, weights array<double>"
-        return F.zip_with(
-            F.array(*(term.value() for term in self.numbers)),
-            literal(terms, f"array<struct<{fields}>>"),
-            lambda value, term: compute(F.coalesce(value, term.center), term),
-        )
+    def _lift(self, column: str) -> Column:
+        """What the indicators that a text column's value switches on add to each class's score."""
+        by_value = {
+            category: [sum(term.change(k, 1, 0) for term in terms) for k in CLASSES]
+            for category, terms in self.by_category[column].items()
+        }
+        listed = literal(by_value, "map<string,array<double>>")[F.col(column)]
+        return F.coalesce(listed, literal([0] * len(CLASSES), "array<double>"))
 
     def background(self, frame: DataFrame) -> dict[str, float]:
         """The mean of each term's x over the rows, by term name."""
-        filled = [F.avg(F.coalesce(term.value(), F.lit(term.center))) for term in self.numbers]
-        rows, *means = frame.agg(F.count("*"), *filled).first()
+        spark = frame.sparkSession
+        tested = [{"column_name": term.column, "value": term.category} for term in self.indicators]
+        modelled = small_table(spark, tested, "column_name string, value string")
+        categories = value_counts(frame, list(self.by_category))
+        categories = categories.join(F.broadcast(modelled), modelled.columns, "semi")
+        numbers = frame.agg(F.count("*"), *(F.avg(term.x()) for term in self.numbers))
+        counted, (rows, *means) = run_together(spark, [categories.collect, numbers.first])
         if not rows:
             raise DataQualityError("An explanation needs at least one background row.")
-        modelled = {
-            column: F.when(F.col(column).isin(*terms_of), F.col(column))
-            for column, terms_of in self.by_category.items()
-        }
-        counted = value_counts(frame, modelled).collect() if modelled else []
-        counts = {(row.column_name, row.value): row.n for row in counted}
+        counts = {(column, value): n for column, value, n in counted}
         shares = {t.name: counts.get((t.column, t.category), 0) / rows for t in self.indicators}
         return shares | {term.name: mean for term, mean in zip(self.numbers, means)}
 
@@ -144,24 +134,17 @@ class LinearModel:
         ``driver_rank`` counts from 1 by absolute contribution, ties by term name.
         """
 
-        def effect(x: Column, term: Column) -> Column:
-            change = term.weights[F.col("predicted")] * (x - term["mean"]) / term.spread
-            return F.struct(
-                (-F.abs(change)).alias("sort_key"),
-                term["name"].alias("term"),
-                change.alias("contribution"),
-            )
+        def number_effect(term: Term) -> Column:
+            weight = literal(term.weights, "array<double>")[F.col("predicted")]
+            contribution = weight * (term.x() - background[term.name]) / term.spread
+            return effect(F.lit(self.feature_no[term]), contribution)
 
         effects = F.concat(
-            self._for_each_number(effect, background), *self._indicator_effects(background, top)
-        )
-        strongest = F.posexplode(F.slice(F.sort_array(effects), 1, top)).alias("_place", "_effect")
-        return scored.select("*", strongest).select(
-            *scored.columns,
-            (F.col("_place") + 1).alias("driver_rank"),
-            "_effect.term",
-            "_effect.contribution",
+            F.array(*map(number_effect, self.numbers)).cast(f"array<{EFFECT_TYPE}>"),
+            *self._indicator_effects(background, top),
         )
+        names = [term.name for term in self.features]
+        return strongest_effects(scored, effects, names, top).withColumnRenamed("feature", "term")
 
     def _indicator_effects(self, background: Mapping[str, float], top: int) -> list[Column]:
         """Per text column, those effects of its terms that could be among a row's ``top``.
@@ -171,31 +154,28 @@ class LinearModel:
         """
         most_on = sum(max(map(len, terms_of.values())) for terms_of in self.by_category.values())
 
-        def effects(k: int, terms: Sequence[Term], x: int) -> dict[Term, float]:
-            return {term: term.effect(k, x, background[term.name]) for term in terms}
+        def changes(k: int, terms: Sequence[Term], x: int) -> dict[Term, float]:
+            return {term: term.change(k, x, background[term.name]) for term in terms}
 
-        def listed(changes: dict[Term, float], floor: float) -> list[dict]:
-            return [
-                {"sort_key": -abs(change), "term": term.name, "contribution": change}
-                for term, change in changes.items()
-                if abs(change) >= floor
-            ]
+        def listed(found: dict[Term, float], floor: float) -> list[dict]:
+            strong = [term for term, change in found.items() if abs(change) >= floor]
+            return [fixed_effect(self.feature_no[term], found[term]) for term in strong]
 
         by_value, otherwise = defaultdict(list), defaultdict(list)
         for k in CLASSES:
-            off = effects(k, self.indicators, 0)
+            off = changes(k, self.indicators, 0)
             floor = min([*sorted(map(abs, off.values()), reverse=True), 0.0][: top + most_on])
             for column, terms_of in self.by_category.items():
-                strong = {t: c for t, c in off.items() if t.column == column and abs(c) >= floor}
-                otherwise[column].append(listed(strong, floor))
+                own = {t: c for t, c in off.items() if t.column == column and abs(c) >= floor}
+                otherwise[column].append(listed(own, floor))
                 by_value[column].append(
-                    {v: listed(strong | effects(k, on, 1), floor) for v, on in terms_of.items()}
+                    {v: listed(own | changes(k, on, 1), floor) for v, on in terms_of.items()}
                 )
-        predicted, table_type = F.col("predicted"), f"array<map<string,{_EFFECTS}>>"
+        predicted, effects = F.col("predicted"), f"array<{EFFECT_TYPE}>"
         return [
             F.coalesce(
-                literal(by_value[column], table_type)[predicted][F.col(column)],
-                literal(otherwise[column], f"array<{_EFFECTS}>")[predicted],
+                literal(by_value[name], f"array<map<string,{effects}>>")[predicted][F.col(name)],
+                literal(otherwise[name], f"array<{effects}>")[predicted],
             )
-            for column in self.by_category
+            for name in self.by_category
         ]

@@ -6,41 +6,44 @@ is the integral from 0 to 1 of a polynomial with one factor per feature on its p
 Gauss-Legendre quadrature gives that exactly, so one walk of a tree explains a whole batch of rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlight.functions.lookups import name_at
-from wardlight.schema import CLASSES, ENCOUNTER_ID
-from wardlight.session import ship_with_tasks
+from wardlight.models.risk_model import RiskModel, member_folder
+from wardlight.schema import CLASSES
+from wardlight.session import ship_with_tasks, union_all
 from wardlight.sources.folder import Folder
 
 ship_with_tasks(__name__)
 
 MAX_NODES = 2_000_000
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 5_000
 
 # Arrays over the nodes of all trees; ``roots`` lists where each tree starts.
 Nodes = dict[str, np.ndarray]
 
 
-def forest_nodes(
-    forest: RandomForestClassificationModel, classes: Sequence[int], folder: Folder
-) -> Nodes:
+def forest_nodes(forest: RiskModel, stored_in: Folder) -> Nodes:
     """The splits of a forest, which Python can reach only by way of its stored form."""
-    if forest.totalNumNodes > MAX_NODES:
-        raise ValueError(f"A forest of over {MAX_NODES} nodes is too large to send to every task.")
-    forest.write().overwrite().save(folder.root)
-    stored = folder.read("data").select("treeID", "nodeData.*", "nodeData.split.*")
+    if not 0 < sum(grove.totalNumNodes for grove in forest.members) <= MAX_NODES:
+        raise ValueError(f"Only a forest of 1 to {MAX_NODES} nodes can be sent to every task.")
+    groves = [
+        member_folder(stored_in, number).read("data").withColumn("grove", F.lit(number))
+        for number in range(len(forest.members))
+    ]
     table = (
-        stored.withColumn("threshold", F.get("leftCategoriesOrThreshold", 0))
+        union_all(groves)
+        .select("grove", "treeID", "nodeData.*", "nodeData.split.*")
+        .withColumn("threshold", F.get("leftCategoriesOrThreshold", 0))
         .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
+        .sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
     )
 
     def column(name: str) -> np.ndarray:
@@ -48,7 +51,7 @@ def forest_nodes(
 
     tree_start = np.arange(len(table)) - column("id")
     class_weights = np.zeros((len(table), len(CLASSES)))
-    class_weights[:, classes] = np.stack(column("impurityStats"))
+    class_weights[:, forest.classes] = np.stack(column("impurityStats"))
     cover = class_weights.sum(axis=1)
     return {
         "roots": np.unique(tree_start),
@@ -59,7 +62,7 @@ def forest_nodes(
         "threshold": column("threshold"),
         "cover": cover,
         "shares": class_weights / cover[:, None],
-        "depth": np.array(forest.getMaxDepth()),
+        "depth": np.array(forest.learner.depth),
     }
 
 
@@ -107,35 +110,37 @@ def shapley_values(nodes: Nodes, features: np.ndarray, classes: np.ndarray) -> n
 
 
 def explain_forest(
-    scored: DataFrame, nodes: Nodes, feature_names: Sequence[str], top: int = 10
+    scored: DataFrame, forest: RiskModel, stored_in: Folder, top: int = 10
 ) -> DataFrame:
-    """The ``top`` features that move each row's ``predicted`` class probability most."""
-    forest = scored.sparkSession.sparkContext.broadcast(nodes)
+    """Repeat each scored vector for the ``top`` features that move its predicted class most.
+
+    Over all features, a row's ``contribution`` values add up to that class's probability less the
+    forest's weighted training mean of it.
+    """
+    nodes = scored.sparkSession.sparkContext.broadcast(forest_nodes(forest, stored_in))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), BLOCK_ROWS):
-                yield _strongest(batch.slice(start, BLOCK_ROWS), forest.value, top)
+                yield _strongest(batch.slice(start, BLOCK_ROWS), nodes.value, top)
 
-    columns = "encounter_id long, driver_rank int, predicted int, feature int, contribution double"
+    added = StructType.fromDDL("driver_rank int, feature int, contribution double")
     return (
-        scored.select(ENCOUNTER_ID, "predicted", vector_to_array(F.col("features")).alias("x"))
-        .mapInArrow(explain, columns)
-        .withColumn("feature", name_at(feature_names, F.col("feature")))
+        scored.withColumn("features", vector_to_array(F.col("features")))
+        .mapInArrow(explain, StructType([*scored.drop("features").schema, *added]))
+        .withColumn("feature", name_at(map(str, forest.design.features()), F.col("feature")))
     )
 
 
 def _strongest(rows: pa.RecordBatch, nodes: Nodes, top: int) -> pa.RecordBatch:
-    predicted = rows["predicted"].to_numpy()
-    values = shapley_values(nodes, rows["x"].flatten().to_numpy().reshape(len(rows), -1), predicted)
+    features = rows["features"].flatten().to_numpy().reshape(len(rows), -1)
+    values = shapley_values(nodes, features, rows["predicted"].to_numpy())
     order = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :top]
     row, place = np.indices(order.shape, dtype=np.int32).reshape(2, -1)
-    return pa.record_batch(
-        {
-            ENCOUNTER_ID: rows[ENCOUNTER_ID].take(row),
-            "driver_rank": place + 1,
-            "predicted": predicted[row],
-            "feature": order.ravel().astype(np.int32),
-            "contribution": values[row, order.ravel()],
-        }
+    return (
+        rows.drop_columns("features")
+        .take(row)
+        .append_column("driver_rank", pa.array(place + 1))
+        .append_column("feature", pa.array(order.ravel(), pa.int32()))
+        .append_column("contribution", pa.array(values[row, order.ravel()]))
     )

@@ -4,20 +4,32 @@ Categories are never expanded into indicator columns. Every statistic is worked
 and no contingency table is gathered in one task, however many distinct values it has.
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.arithmetic import add_up, flag, ratio_or_zero
+from wardlight.functions.arithmetic import add_up, all_present, flag, ratio_or_zero
 from wardlight.functions.lookups import literal
 from wardlight.functions.outcome import CLASS_COUNTS, class_counts
 from wardlight.functions.statistics import chi_square_tail, continuity_corrected, pearson
-from wardlight.operators.counting import Columns, named, per_column, value_counts, with_column_totals
+from wardlight.operators.counting import (
+    Columns,
+    named,
+    per_column,
+    value_counts,
+    with_column_totals,
+)
 from wardlight.schema import CLASSES, OUTCOME, OUTCOME_TAGS, numeric_columns, text_columns
+from wardlight.session import checkpoint
 from wardlight.sources.tables import small_table
 
+# How many Arrow batches a task counts at a time; Spark puts 10,000 rows in each by default.
+BATCHES_PER_COUNT = 24
+
 _CLASS_TOTALS = tuple(f"total_{tag}" for tag in OUTCOME_TAGS)
 _CORRELATIONS = tuple(f"corr_{tag}" for tag in OUTCOME_TAGS)
 
@@ -54,7 +66,8 @@ def independence_tests(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
         gap = F.when(F.col("dof") == 1, continuity_corrected(gap)).otherwise(gap)
         return ratio_or_zero(gap * gap, expected)
 
-    terms = F.when(present & (F.col("dof") > 0), add_up(map(cell_term, CLASS_COUNTS, _CLASS_TOTALS)))
+    cell_terms = add_up(map(cell_term, CLASS_COUNTS, _CLASS_TOTALS))
+    terms = F.when(present & (F.col("dof") > 0), cell_terms)
     chi2 = F.col("chi2")
     return (
         table.groupBy("column_name", "rows", "n_categories", "shorter_side", "dof")
@@ -71,14 +84,36 @@ def independence_tests(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _column_pairs(frame: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """The values ``a`` and ``b`` of each row under each numbered unordered ``pair`` of columns."""
-    pairs = literal(list(combinations_with_replacement(range(len(values)), 2)), "array<array<int>>")
-    cells, places = F.col("cells"), F.col("places")
+def _pair_counts(texts: DataFrame) -> DataFrame:
+    """The ``count`` of the non-null values ``a`` and ``b`` in each numbered ``pair`` of columns.
+
+    Fourteen columns make 105 pairs. Exploding a row that often hashes its text 210 times, so each
+    task instead numbers the values of a chunk of rows once, and counts pairs of numbers.
+    """
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_COUNT)):
+            columns = []
+            for column in pa.Table.from_batches(chunk).columns:
+                coded = column.dictionary_encode(null_encoding="encode").combine_chunks()
+                columns.append((coded.indices.to_numpy().astype(np.int64), coded.dictionary))
+            pairs = combinations_with_replacement(columns, 2)
+            for pair, ((a, a_values), (b, b_values)) in enumerate(pairs):
+                cells, counts = np.unique(a * len(b_values) + b, return_counts=True)
+                yield pa.record_batch(
+                    {
+                        "pair": np.full(len(cells), pair, np.int32),
+                        "a": a_values.take(cells // len(b_values)),
+                        "b": b_values.take(cells % len(b_values)),
+                        "count": counts,
+                    }
+                )
+
     return (
-        frame.select(F.array(*values.values()).alias("cells"))
-        .select(cells, F.posexplode(pairs).alias("pair", "places"))
-        .select("pair", cells[places[0]].alias("a"), cells[places[1]].alias("b"))
+        texts.mapInArrow(count_chunks, "pair int, a string, b string, count long")
+        .where(all_present(["pair", "a", "b"]))
+        .groupBy("pair", "a", "b")
+        .agg(F.sum("count").alias("count"))
     )
 
 
@@ -93,14 +128,13 @@ def _symmetric_matrix(by_pair: DataFrame, names: Sequence[str]) -> DataFrame:
     return grid.join(F.broadcast(by_pair), "pair", "left").drop("pair").fillna({"n": 0})
 
 
-def cramers_v_matrix(frame: DataFrame, columns: Columns) -> DataFrame:
+def cramers_v_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bias-corrected Cramér's V (Bergsma, 2013) of every ordered pair of columns.
 
     Each pair uses the ``n`` rows where neither is null. Only occupied cells are counted, by way of
     χ²/n = Σ observed² / (row total × column total) − 1.
     """
-    values = {name: column.cast("string") for name, column in named(columns).items()}
-    cells = _column_pairs(frame, values).groupBy("pair", "a", "b").count().dropna()
+    cells = _pair_counts(frame.select(*(F.col(name).cast("string") for name in columns)))
     a_totals = cells.groupBy("pair", "a").agg(F.sum("count").alias("a_total"))
     share_of_a = F.col("count") / F.col("a_total")
     tables = (
@@ -123,7 +157,7 @@ def cramers_v_matrix(frame: DataFrame, columns: Columns) -> DataFrame:
         )
     )
     by_pair = tables.select("pair", "n", _corrected_v().alias("cramers_v"))
-    return _symmetric_matrix(by_pair, list(values)).fillna({"cramers_v": 0.0})
+    return _symmetric_matrix(by_pair, columns).fillna({"cramers_v": 0.0})
 
 
 def _corrected_v() -> Column:
@@ -145,7 +179,15 @@ def pearson_matrix(frame: DataFrame, columns: Columns) -> DataFrame:
     Each pair uses the ``n`` rows where neither is null, and is null if either is constant there.
     """
     values = {name: column.cast("double") for name, column in named(columns).items()}
-    by_pair = _column_pairs(frame, values).groupBy("pair").agg(*pearson("a", "b"))
+    pairs = literal(list(combinations_with_replacement(range(len(values)), 2)), "array<array<int>>")
+    cells, places = F.col("cells"), F.col("places")
+    by_pair = (
+        frame.select(F.array(*values.values()).alias("cells"))
+        .select(cells, F.posexplode(pairs).alias("pair", "places"))
+        .select("pair", cells[places[0]].alias("a"), cells[places[1]].alias("b"))
+        .groupBy("pair")
+        .agg(*pearson("a", "b"))
+    )
     return _symmetric_matrix(by_pair, list(values))
 
 
@@ -179,7 +221,7 @@ def _category_correlations(cohort: DataFrame, columns: Sequence[str]) -> DataFra
     """Phi coefficients of each value's indicator. A null row is a 0 in all of its indicators."""
     totals = [F.sum(n).cast("double").alias(name) for n, name in zip(CLASS_COUNTS, _CLASS_TOTALS)]
     table = with_column_totals(
-        value_counts(cohort, columns, class_counts()),
+        checkpoint(value_counts(cohort, columns, class_counts())),
         [F.sum("n").cast("double").alias("rows"), *totals],
     )
     n, rows = F.col("n"), F.col("rows")

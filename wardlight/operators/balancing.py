@@ -1,17 +1,19 @@
 """Evening out the classes of a training set, by weights or by synthetic rows."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.lookups import first_match
 from wardlight.functions.randomness import random_fraction, random_index
-from wardlight.operators.joins import salted_join
+from wardlight.operators.cohort import features_only
 from wardlight.operators.neighbours import nearest_rows
 from wardlight.operators.ordering import with_position
-from wardlight.schema import CLASSES, ENCOUNTER_ID
-from wardlight.session import collect_bounded, union_all
+from wardlight.operators.scaling import fit_scales
+from wardlight.schema import CLASSES, ENCOUNTER_ID, numeric_columns
+from wardlight.session import checkpoint, collect_bounded, run_together, union_all
 from wardlight.sources.tables import small_table
 
 SYNTHETIC_SCHEMA = (
@@ -32,12 +34,12 @@ def balancing_weight(sizes: Mapping[int, int]) -> Column:
 
 
 def synthetic_rows(
-    cohort: DataFrame, coordinates: Column, neighbours: int = 5, seed: int = 42
+    cohort: DataFrame, columns: Sequence[str], neighbours: int = 5, seed: int = 42
 ) -> DataFrame:
     """The rows that fill each class up to the largest, by SMOTE (Chawla et al., 2002).
 
     Each ``point`` lies a random ``gap`` of the way from a random base row of the class to one of
-    that row's nearest classmates. The array of ``coordinates`` must not hold nulls. A class too
+    that row's nearest classmates in the numeric ``columns``, which must not hold nulls. A class too
     small to have that many ``neighbours`` gets no rows.
     """
     spark, sizes = cohort.sparkSession, class_sizes(cohort)
@@ -46,32 +48,48 @@ def synthetic_rows(
     if not short:
         return small_table(spark, [], SYNTHETIC_SCHEMA)
 
-    points = cohort.where(F.col("label").isin(*short)).select(
-        "label",
-        F.col(ENCOUNTER_ID).alias("id"),
-        coordinates.cast("array<double>").alias("point"),
+    point = F.array(*(F.col(name).cast("double") for name in columns)).alias("point")
+    of_short_classes = cohort.where(F.col("label").isin(*short))
+    points = checkpoint(of_short_classes.select("label", F.col(ENCOUNTER_ID).alias("id"), point))
+    nearest, members = run_together(
+        spark,
+        [
+            partial(nearest_rows, points, neighbours, sum(short.values())),
+            partial(with_position, points, ["label"], ["id"], "member_no"),
+        ],
     )
     key = ("label", "sample_no")
-    draws = [
+    draws = union_all(
         spark.range(1, largest - size + 1)
         .select(F.lit(k).alias("label"), F.col("id").alias("sample_no"))
         .withColumn("member_no", random_index(size, "base", seed, *key) + 1)
         for k, size in short.items()
-    ]
-    members = with_position(points, ["label"], ["id"], "member_no")
-    bases = union_all(draws).join(members, ["label", "member_no"])
-
-    others = F.filter("nearest", lambda row: row.id != F.col("id"))
-    between = F.zip_with("point", "neighbour.point", lambda a, b: a + F.col("gap") * (b - a))
+    )
+    neighbour_id = F.col("neighbour_ids")[random_index(neighbours, "neighbour", seed, *key)]
+    start, end, gap = F.col("point"), F.col("end"), F.col("gap")
+    between = F.array(*(start[i] + gap * (end[i] - start[i]) for i in range(len(columns))))
     return (
-        salted_join(bases, nearest_rows(points, neighbours + 1), ["label", "point"], "sample_no")
-        .withColumn("neighbour", others[random_index(neighbours, "neighbour", seed, *key)])
-        .withColumn("gap", random_fraction("gap", seed, *key))
-        .select(
-            *key,
-            F.col("id").alias("base_id"),
-            F.col("neighbour.id").alias("neighbour_id"),
-            "gap",
-            between.alias("point"),
-        )
+        draws.join(members.join(nearest, "id"), ["label", "member_no"])
+        .withColumns({"neighbour_id": neighbour_id, "gap": random_fraction("gap", seed, *key)})
+        .join(points.select("id", "point").toDF("neighbour_id", "end"), "neighbour_id")
+        .select(*key, F.col("id").alias("base_id"), "neighbour_id", gap, between.alias("point"))
+    )
+
+
+def oversampled(train: DataFrame, neighbours: int = 5, seed: int = 42) -> DataFrame:
+    """A feature table with its ``synthetic_rows`` added, and null numbers filled by the mean.
+
+    The numbers are interpolated. All else in a synthetic row, its id too, is its base row's.
+    """
+    numbers = numeric_columns(features_only(train))
+    means = {name: mean or 0.0 for name, (mean, _) in fit_scales(train, numbers).items()}
+    filled = train.withColumns({name: F.col(name).cast("double") for name in numbers}).fillna(means)
+    made = synthetic_rows(filled, numbers, neighbours, seed).select(
+        F.col("base_id").alias(ENCOUNTER_ID),
+        "label",
+        *(F.col("point")[i].alias(name) for i, name in enumerate(numbers)),
     )
+    inherited = filled.drop("label", *numbers)
+    if inherited.columns != [ENCOUNTER_ID]:
+        made = made.join(inherited, ENCOUNTER_ID)
+    return filled.unionByName(checkpoint(made))

@@ -35,9 +35,9 @@ def cell_counts() -> list[Column]:
 def with_metrics(cells: DataFrame) -> DataFrame:
     """Add metrics to rows that hold the ``CELLS``. A zero denominator gives 0.
 
-    They are ``n``, ``accuracy``, and for each class tag ``support_``, ``predicted_``, ``precision_``,
-    ``recall_`` and ``f1_``. The last three also come as ``_weighted`` by support, and as ``_macro``
-    means over the classes that occur as label or prediction.
+    They are ``n``, ``accuracy``, and for each class tag ``support_``, ``predicted_``,
+    ``precision_``, ``recall_`` and ``f1_``. The last three also come as ``_weighted`` by support,
+    and as ``_macro`` means over the classes that occur as label or prediction.
     """
     n = F.col("n")
     totals, per_class, means = {"n": add_up(map(F.col, CELLS.values()))}, {}, {}
@@ -90,7 +90,8 @@ def class_report(measured: DataFrame) -> DataFrame:
     for k, tag in enumerate(OUTCOME_TAGS):
         support = F.col(f"support_{tag}")
         lines.append(line(str(k), tag, support, support + F.col(f"predicted_{tag}") > 0))
-    return measured.select("model", F.inline(F.array(*lines)), "accuracy").where("occurs").drop("occurs")
+    report = measured.select("model", F.inline(F.array(*lines)), "accuracy")
+    return report.where("occurs").drop("occurs")
 
 
 def nested_report(report: DataFrame) -> dict:
@@ -116,6 +117,16 @@ def fold_means(per_fold: DataFrame) -> DataFrame:
     )
 
 
+def metric_gains(untuned: DataFrame, tuned: DataFrame) -> DataFrame:
+    """From two tables of ``fold_means``, the ``gain`` in each ``metric`` of the models in both."""
+
+    def by_metric(means: DataFrame, name: str) -> DataFrame:
+        return means.unpivot("model", [f"cv_{metric}" for metric in CV_METRICS], "metric", name)
+
+    paired = by_metric(untuned, "untuned").join(by_metric(tuned, "tuned"), ["model", "metric"])
+    return paired.withColumn("gain", F.col("tuned") - F.col("untuned"))
+
+
 def best_first(columns: Sequence[str]) -> list[Column]:
     """A sort order by these metrics in turn, highest first and missing ones last."""
     return [F.round(name, TIE_DECIMALS).desc_nulls_last() for name in columns]

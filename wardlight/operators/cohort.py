@@ -28,7 +28,7 @@ def unlabelled(encounters: DataFrame) -> DataFrame:
 
 def features_only(frame: DataFrame) -> DataFrame:
     """The columns that a model may learn from: no ids, no outcome and no bookkeeping."""
-    return frame.drop("dataset", *REQUIRED_COLUMNS, *LABEL_COLUMNS)
+    return frame.drop("dataset", "fold", *REQUIRED_COLUMNS, *LABEL_COLUMNS)
 
 
 def stack(train: DataFrame, test: DataFrame) -> DataFrame:

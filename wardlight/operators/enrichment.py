@@ -26,8 +26,8 @@ MEDICATION_FEATURES = (
 def group_diagnoses(frame: DataFrame, columns: Sequence[str] = DIAGNOSIS_COLUMNS) -> DataFrame:
     """Replace diagnosis codes by their disease categories."""
     groups = {name: F.col("_groups")[i] for i, name in enumerate(columns)}
-    codes = F.array(*columns)
-    return frame.withColumn("_groups", disease_categories(codes)).withColumns(groups).drop("_groups")
+    grouped = frame.withColumn("_groups", disease_categories(F.array(*columns)))
+    return grouped.withColumns(groups).drop("_groups")
 
 
 def with_specialty_group(encounters: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -40,14 +40,13 @@ def with_specialty_group(encounters: DataFrame, dictionary: DataFrame) -> DataFr
 def with_medication_features(encounters: DataFrame) -> DataFrame:
     """Add the ``MEDICATION_FEATURES``. Drug states are compared exactly."""
     states = F.col("_drug_states")
-    changes = medications.count_equal_to(states, medications.DOSE_CHANGES)
-    prescribed = medications.count_equal_to(states, medications.PRESCRIBED)
+    up, down = (medications.count_equal_to(states, word) for word in medications.DOSE_CHANGES)
     features = {
-        "count_titrated_up": medications.count_equal_to(states, ["Up"]),
-        "count_titrated_down": medications.count_equal_to(states, ["Down"]),
-        "med_was_adjusted": flag(changes > 0),
-        "adjustment_intensity": clipped_ratio(changes, F.col("num_medications")),
-        "any_diabetes_medication": flag(prescribed > 0),
+        "count_titrated_up": up,
+        "count_titrated_down": down,
+        "med_was_adjusted": flag(up + down > 0),
+        "adjustment_intensity": clipped_ratio(up + down, F.col("num_medications")),
+        "any_diabetes_medication": flag(medications.any_equal_to(states, medications.PRESCRIBED)),
         "insulin_active": flag(F.col("insulin").isin(*medications.PRESCRIBED)),
     }
     with_states = encounters.withColumn("_drug_states", medications.drug_states())

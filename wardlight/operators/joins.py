@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
+from wardlight.functions.lookups import literal
 from wardlight.schema import ENCOUNTER_ID
 
 BROADCAST_BYTES = 32 << 20
-INLINE_ENTRIES = 48
-INLINE_BYTES = 64 << 10
+INLINE_BYTES = 256 << 10
+INLINE_SLOTS = 64
 SALTS = 1024
 
 _ROW_OVERHEAD_BYTES = 48
@@ -42,52 +42,54 @@ def salted_join(
     return frame.select("*", salt).join(copies, ["_salt", *on], "left").drop("_salt")
 
 
-def lookup_join(frame: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+def lookup_join(
+    frame: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str
+) -> DataFrame:
     """Left-join a lookup: by broadcast if it is measured to be small, else by a salted shuffle."""
     if lookup.agg(_estimated_bytes(lookup)).first()[0] <= BROADCAST_BYTES:
         return frame.join(F.broadcast(lookup), list(on), "left")
     return salted_join(frame, lookup, on, spread_by)
 
 
-def look_up_values(
+def translate_values(
     frame: DataFrame, table: DataFrame, columns: Mapping[str, Column], row_id: str = ENCOUNTER_ID
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Find many named text columns in a table keyed by ``column_name`` and ``value``.
+) -> DataFrame:
+    """Replace each named column by the text that a table gives for its value; null if unlisted.
 
-    Returns ``frame`` with helper columns, and for each column an expression over it: a struct of
-    the table's other fields, null for an unlisted value. Each column's entries are measured first.
-    A handful are written into the plan, a moderate number broadcast, and any more are joined.
+    The table's three columns are the column's name, the value and its translation. Each column's
+    entries are measured first. Up to ``INLINE_BYTES`` they are written into the plan, which spares
+    a wide row a join per column. Up to ``BROADCAST_BYTES`` they are broadcast, and else salted.
     """
-    fields = [name for name in table.columns if name not in ("column_name", "value")]
-    entries = table.where(F.col("column_name").isin(*columns)).select(
-        "column_name", "value", F.struct(*fields).alias("entry")
-    )
-    measured = entries.groupBy("column_name").agg(F.count("*"), _estimated_bytes(entries))
-    large = {
-        name: size
-        for name, count, size in measured.collect()
-        if count > INLINE_ENTRIES or size > INLINE_BYTES
-    }
-    inlined = dict(
-        entries.where(~F.col("column_name").isin(*large))
-        .groupBy("column_name")
-        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("value", "entry")))))
-        .collect()
-    )
-    map_type = MapType(StringType(), entries.schema["entry"].dataType).simpleString()
-
-    joined, found = frame, {}
-    for name, value in columns.items():
-        if name not in large:
-            listed = F.from_json(F.lit(inlined.get(name, "{}")), map_type)
-            found[name] = F.try_element_at(listed, value)
-            continue
-        key, entry = f"_{name}_value", f"_{name}_entry"
-        lookup = entries.where(F.col("column_name") == name).drop("column_name").toDF(key, entry)
-        joined = joined.withColumn(key, value)
-        if large[name] <= BROADCAST_BYTES:
+    entries = table.toDF("name", "value", "translation").where(F.col("name").isin(*columns))
+    measured = entries.groupBy("name").agg(_estimated_bytes(entries)).collect()
+    large = {name: size for name, size in measured if size > INLINE_BYTES}
+    translated = _inline_lookups(entries, {n: c for n, c in columns.items() if n not in large})
+
+    joined = frame
+    for name, size in sorted(large.items()):
+        key, result = f"_{name}_value", f"_{name}_translation"
+        lookup = entries.where(F.col("name") == name).drop("name").toDF(key, result)
+        joined = joined.withColumn(key, columns[name])
+        if size <= BROADCAST_BYTES:
             joined = joined.join(F.broadcast(lookup), key, "left")
         else:
-            joined = salted_join(joined, lookup, [key], row_id, keys=frame.withColumn(key, value))
-        found[name] = F.col(entry)
-    return joined, found
+            keys = frame.withColumn(key, columns[name])
+            joined = salted_join(joined, lookup, [key], row_id, keys)
+        translated[name] = F.col(result)
+    return joined.withColumns(translated).select(*frame.columns)
+
+
+def _inline_lookups(entries: DataFrame, columns: Mapping[str, Column]) -> dict[str, Column]:
+    """Each column's translation from a literal. Spark scans a map, so it is split up by hash."""
+
+    def slot_of(value: Column) -> Column:
+        return F.pmod(F.hash(value), F.lit(INLINE_SLOTS))
+
+    maps = {name: [{} for _ in range(INLINE_SLOTS)] for name in columns}
+    wanted = entries.where(F.col("name").isin(*columns)).withColumn("slot", slot_of(F.col("value")))
+    for name, value, translation, slot in wanted.collect():
+        maps[name][slot][value] = translation
+    return {
+        name: literal(maps[name], "array<map<string,string>>")[slot_of(value)][value]
+        for name, value in columns.items()
+    }

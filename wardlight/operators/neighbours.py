@@ -1,136 +1,99 @@
-"""Exact nearest neighbours in a few dimensions, without comparing all pairs.
+"""Exact nearest neighbours in a few dimensions, as a join on cells of space.
 
-Space is cut into cells of a few thousand points by a k-d tree grown on a sample. A point is first
-searched for in its own cell, which bounds the distance to its neighbours. It then visits only the
-other cells that lie within that distance. The sample affects the balance, never the result.
+Space is cut into cells of equally many points by a k-d tree grown on a sample, and the rows are
+shuffled to their cells. The neighbours that a row has in its own cell bound the distance to its
+true ones. Only a row within that distance of another cell is sent there too, and the answers of
+its cells are merged. The sample affects the balance of the work, never the distances found.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from wardlight.functions.randomness import random_fraction
-from wardlight.operators.ordering import top_per_group
+from wardlight.functions.randomness import random_fraction, random_index
+from wardlight.operators.cells import CellTree, nearest_held
 from wardlight.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-CELL_POINTS = 1024
-CELLS_PER_TASK = 256
-SAMPLE_PER_CELL = 16
+MIN_CELLS = 24
+MIN_CELL_POINTS = 2_000
+MAX_CELL_POINTS = 100_000
+SAMPLE_PER_CELL = 32
 MAX_SAMPLE = 4_000_000
-BLOCK_DISTANCES = 1 << 18
-RELATIVE_ROUNDING = 1e-12
+ROWS_PER_SALT = 1_000_000
+
+_ROW = "label int, id long, point array<double>"
+_NEAREST = "nearest array<struct<square:double,id:long>>"
 
 Rows = pa.Table | pa.RecordBatch
 Trees = dict[int, dict[str, np.ndarray]]
 
 
-@dataclass(frozen=True)
-class CellTree:
-    """Axis-parallel cuts. Node i has the children ``left[i]`` and ``left[i] + 1``, or is a cell."""
-
-    axis: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-
-    @classmethod
-    def grow(cls, sample: np.ndarray) -> "CellTree":
-        """Halve the sample along its widest axis until every part is small."""
-        parts, nodes = [sample], []
-        while len(nodes) < len(parts):
-            part, parts[len(nodes)] = parts[len(nodes)], None
-            if len(part) <= SAMPLE_PER_CELL or not np.ptp(part, axis=0).any():
-                nodes.append((0, 0.0, -1))
-                continue
-            axis = np.abs(part - np.median(part, axis=0)).mean(axis=0).argmax()
-            values, counts = np.unique(part[:, axis], return_counts=True)
-            middle = np.abs(counts.cumsum()[:-1] - len(part) / 2).argmin()
-            nodes.append((axis, values[middle : middle + 2].mean(), len(parts)))
-            goes_left = part[:, axis] <= values[middle]
-            parts += [part[goes_left], part[~goes_left]]
-        return cls(*map(np.array, zip(*nodes)))
-
-    def cells_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's position and a cell: its own, and all nearer than its squared reach."""
-        row = np.arange(len(points))
-        node, gaps = np.zeros_like(row), np.zeros_like(points)
-        rows, cells = [row[:0]], [node[:0]]
-        while len(row):
-            inner = self.left[node] >= 0
-            rows.append(row[~inner])
-            cells.append(node[~inner])
-            row, node, gaps = row[inner], node[inner], gaps[inner]
-            beyond = points[row, self.axis[node]] - self.cut[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(row)), self.axis[node]] = beyond**2
-            crosses = far_gaps.sum(axis=1) < reach[row]
-            near_child, far_child = self.left[node] + (beyond > 0), self.left[node] + (beyond <= 0)
-            row = np.concatenate([row, row[crosses]])
-            node = np.concatenate([near_child, far_child[crosses]])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        return np.concatenate(rows), np.concatenate(cells)
-
-
-def nearest_rows(points: DataFrame, k: int) -> DataFrame:
-    """For each distinct ``label`` and ``point``, the ``k`` nearest rows of that label.
-
-    ``points`` has an int ``label`` from a small set, a unique long ``id`` and a ``point`` array of
-    doubles. ``nearest`` lists the ``distance``, ``id`` and ``point`` of the rows by Euclidean
-    distance, so those at the point itself come first.
+def nearest_rows(points: DataFrame, k: int, size: int) -> DataFrame:
+    """Each ``id`` with its ``neighbour_ids``: the ``k`` nearest other rows of its label.
+
+    ``points`` has ``size`` rows of an int ``label`` from a small set, a unique long ``id`` and a
+    ``point`` array of doubles. The distance is Euclidean, and the nearest neighbour comes first.
     """
-    # Beyond k, the rows at one point are interchangeable as anybody's neighbours.
-    points = points.select("label", "id", "point")
-    points = checkpoint(top_per_group(points, ["label", "point"], ["id"], k))
-    size = points.count()
+    # Copies of a point are each other's neighbours. Only the first few of each salt need a search,
+    # so a point that holds much of the table never crowds a cell.
+    salt = random_index(ceil(size / ROWS_PER_SALT), "copies", 0, "id")
+    copies = Window.partitionBy("label", salt, F.xxhash64("point"), "point").orderBy("id")
+    earlier_copies = F.array(*(F.lag("id", step).over(copies) for step in range(1, k + 1)))
+    rows = checkpoint(points.select("label", "id", "point", earlier_copies.alias("neighbour_ids")))
+    is_settled = F.col("neighbour_ids")[k - 1].isNotNull()
+
+    found = _search(rows.where(~is_settled).drop("neighbour_ids"), k + 1, size)
+    nearest_first = F.sort_array(F.flatten(F.collect_list("nearest"))).id
+    others = F.slice(F.array_remove(nearest_first, F.col("id")), 1, k)
+    searched = found.groupBy("id").agg(others.alias("neighbour_ids"))
+    return searched.unionByName(rows.where(is_settled).select(*searched.columns))
+
+
+def _search(points: DataFrame, k: int, size: int) -> DataFrame:
+    """For each ``id``, the ``nearest`` rows of each cell that may hold one of its k nearest."""
     context = points.sparkSession.sparkContext
-    trees = context.broadcast(_grow_trees(points, size))
-    tasks = max(context.defaultParallelism, size // (CELLS_PER_TASK * CELL_POINTS))
+    cell_points = min(max(size // MIN_CELLS, MIN_CELL_POINTS), MAX_CELL_POINTS)
+    trees = context.broadcast(_grow_trees(points, size, cell_points))
+    tasks = max(min(context.defaultParallelism, ceil(size / cell_points)), size // MAX_CELL_POINTS)
 
     def by_cell(rows: DataFrame) -> GroupedData:
         return rows.repartition(tasks, "label", "cell").groupBy("label", "cell")
 
-    members = by_cell(
-        points.mapInArrow(
-            lambda batches: _place(batches, trees.value),
-            "label int, id long, point array<double>, cell long",
-        )
-    )
-    visits = members.applyInArrow(
-        lambda cell: _plan_visits(cell, trees.value, k),
-        "label int, point array<double>, reach double, cell long",
+    placed = points.mapInArrow(lambda rows: _place(rows, trees.value), f"{_ROW}, cell long")
+    at_home = by_cell(placed).applyInArrow(
+        lambda members: _search_at_home(members, trees.value, k),
+        f"{_ROW}, cell long, {_NEAREST}, reach double, other_cells array<long>",
     )
-    found = (
+    at_home = checkpoint(at_home)
+    visits = at_home.select("label", "id", "point", "reach", F.explode("other_cells").alias("cell"))
+    abroad = (
         by_cell(visits)
-        .cogroup(members)
-        .applyInArrow(
-            lambda visitors, cell: _search(visitors, cell, k),
-            "label int, origin array<double>, distance double, id long, point array<double>",
-        )
-    )
-    candidates = F.sort_array(F.collect_list(F.struct("distance", "id", "point")))
-    return (
-        found.groupBy("label", "origin")
-        .agg(F.slice(candidates, 1, k).alias("nearest"))
-        .withColumnRenamed("origin", "point")
+        .cogroup(by_cell(at_home.select(*placed.columns)))
+        .applyInArrow(lambda guests, cell: _search_abroad(guests, cell, k), f"id long, {_NEAREST}")
     )
+    return abroad.unionByName(at_home.select(*abroad.columns))
 
 
-def _grow_trees(points: DataFrame, size: int) -> Trees:
+def _grow_trees(points: DataFrame, size: int, cell_points: int) -> Trees:
     """The cuts for each label, from a sample of at most about ``MAX_SAMPLE`` points."""
-    rate = min(SAMPLE_PER_CELL / CELL_POINTS, MAX_SAMPLE / max(size, 1))
-    sample = points.where(random_fraction("cells", 0, "id") < rate).toArrow()
-    return {label: vars(CellTree.grow(_coordinates(part))) for label, part in _by_label(sample)}
+    rate = min(SAMPLE_PER_CELL / cell_points, MAX_SAMPLE / size)
+    sample = points.where(random_fraction("cells", 0, "id") < rate).toArrow().sort_by("id")
+    return {
+        label: vars(CellTree.grow(_coordinates(rows), SAMPLE_PER_CELL))
+        for label, rows in _by_label(sample)
+    }
 
 
 def _tree(trees: Trees, label: int) -> CellTree:
     """A label's tree: a single cell if the label is too rare to have been sampled."""
-    return CellTree(**trees[label]) if label in trees else CellTree.grow(np.empty((0, 0)))
+    return CellTree(**trees[label]) if label in trees else CellTree.grow(np.empty((0, 0)), 1)
 
 
 def _by_label(rows: Rows) -> Iterator[tuple[int, Rows]]:
@@ -143,59 +106,46 @@ def _coordinates(rows: Rows) -> np.ndarray:
 
 
 def _place(batches: Iterator[pa.RecordBatch], trees: Trees) -> Iterator[pa.RecordBatch]:
-    """Each row with the cell that it lies in."""
+    """Each row with the ``cell`` that it lies in."""
     for batch in batches:
         for label, rows in _by_label(batch):
-            row, cell = _tree(trees, label).cells_within(_coordinates(rows), np.zeros(len(rows)))
-            yield rows.take(row).append_column("cell", pa.array(cell))
-
+            cells = _tree(trees, label).cell_of(_coordinates(rows))
+            yield rows.append_column("cell", pa.array(cells))
 
-def _plan_visits(members: pa.Table, trees: Trees, k: int) -> pa.Table:
-    """Each distinct point of a cell, once for every cell that may hold one of its neighbours."""
-    held = _coordinates(members)
-    distinct, first_row = np.unique(held, axis=0, return_index=True)
-    reach = np.full(len(distinct), np.inf)
-    if len(held) >= k:
-        for block, squares, rounding in _squared_distances(distinct, held):
-            reach[block] = np.partition(squares, k - 1)[:, k - 1] + rounding
-    row, cell = _tree(trees, members["label"][0].as_py()).cells_within(distinct, reach)
-    visitors = members.select(["label", "point"]).take(first_row[row])
-    return visitors.append_column("reach", [reach[row]]).append_column("cell", [cell])
 
-
-def _search(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Up to ``k`` members of a cell for each visitor: the nearest that lie within its reach."""
+def _search_at_home(members: pa.Table, trees: Trees, k: int) -> pa.Table:
+    """A cell's rows with their nearest in it, and the other cells that come nearer than those."""
     members = members.sort_by("id")
-    points, held = _coordinates(visitors), _coordinates(members)
-    reach, found = visitors["reach"].to_numpy(), []
-    for block, squares, rounding in _squared_distances(points, held):
-        within = np.flatnonzero(squares <= (reach[block] + rounding)[:, None])
-        visitor, member = block.start + within // len(held), within % len(held)
-        distance = np.linalg.norm(points[visitor] - held[member], axis=1)
-        place = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
-        nearest = np.lexsort((distance, visitor))[place < k]
-        found.append((visitor[nearest], member[nearest], distance[nearest]))
-    visitor, member, distance = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "label": visitors["label"].take(visitor),
-            "origin": visitors["point"].take(visitor),
-            "distance": distance,
-            "id": members["id"].take(member),
-            "point": members["point"].take(member),
-        }
+    points = _coordinates(members)
+    squares, found = nearest_held(points, points, k, np.full(len(points), np.inf))
+    tree, reach = _tree(trees, members["label"][0].as_py()), squares[:, -1]
+    row, cell = tree.other_cells_within(points, reach)
+    other_cells = _lists(np.bincount(row, minlength=len(points)), pa.array(cell[np.argsort(row)]))
+    return (
+        members.append_column("nearest", _nearest(members, squares, found))
+        .append_column("reach", pa.array(reach))
+        .append_column("other_cells", other_cells)
     )
 
 
-def _squared_distances(
-    points: np.ndarray, held: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Blocks of points, their squared distances to those held, and a bound on the rounding."""
-    centre, step = np.median(held, axis=0), max(BLOCK_DISTANCES // len(held), 1)
-    points, held = points - centre, held - centre
-    norms = (points**2).sum(axis=1)
-    left = np.column_stack([-2 * points, norms, np.ones(len(points))])
-    right = np.vstack([held.T, np.ones(len(held)), (held**2).sum(axis=1)])
-    for start in range(0, len(points), step):
-        block = slice(start, start + step)
-        yield block, left[block] @ right, RELATIVE_ROUNDING * (norms[block] + np.median(right[-1]))
+def _search_abroad(guests: pa.Table, hosts: pa.Table, k: int) -> pa.Table:
+    """For each guest that has some, its nearest rows of a cell within its reach."""
+    squares, found = np.empty((0, k)), np.empty((0, k), np.int64)
+    hosts = hosts.sort_by("id")
+    if len(guests) and len(hosts):
+        reach = guests["reach"].to_numpy()
+        squares, found = nearest_held(_coordinates(guests), _coordinates(hosts), k, reach)
+    lucky = np.flatnonzero((found >= 0).any(axis=1))
+    nearest = _nearest(hosts, squares[lucky], found[lucky])
+    return pa.table({"id": guests["id"].take(lucky), "nearest": nearest})
+
+
+def _nearest(hosts: pa.Table, squares: np.ndarray, found: np.ndarray) -> pa.Array:
+    """A result of ``nearest_held`` as lists of squared distances and ids."""
+    filled = found >= 0
+    fields = [squares[filled], hosts["id"].to_numpy()[found[filled]]]
+    return _lists(filled.sum(axis=1), pa.StructArray.from_arrays(fields, ["square", "id"]))
+
+
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), values)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from wardlight.functions.arithmetic import flag, percent
+from wardlight.functions.arithmetic import percent
 from wardlight.operators.counting import value_counts, with_column_totals
 from wardlight.operators.quantiles import QUARTILES, box_statistics
 from wardlight.schema import MISSING_MARKER, text_columns
@@ -86,32 +86,26 @@ def sketch_columns(frame: DataFrame) -> DataFrame:
 
     Each task sends only fixed-size sketches to the shuffle, however many distinct values it saw.
     """
-    shares = F.lit(list(QUARTILES.values()))
 
-    def sketch(field: StructField) -> Column:
-        column, quartiles = F.col(field.name), F.lit(None).cast("array<long>")
-        filled, unsketched = F.count(column), F.lit(0)
+    def sketches(field: StructField) -> Column:
+        column, ranks = F.col(field.name), F.lit(None)
         if isinstance(field.dataType, IntegralType):
-            column = column.cast("long")
             ranks = F.kll_sketch_agg_bigint(column, KLL_SIZE)
-            quartiles = F.when(filled > 0, F.kll_sketch_get_quantile_bigint(ranks, shares))
-        else:
-            # The sketch skips empty text, which is a value here.
-            column = column.cast("string")
-            unsketched = flag(F.count_if(column == "") > 0)
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LOG_BUCKETS)) + unsketched
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            filled.alias("non_null_count"),
-            distinct.alias("distinct_estimate"),
-            quartiles.alias("quartiles"),
-        )
+        # Given text, the sketch would decode each value and skip the empty one; a hash is cheaper.
+        hashes = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_LOG_BUCKETS)
+        return F.struct(F.lit(field.name), F.count(column), hashes, ranks)
 
+    estimates = F.kll_sketch_get_quantile_bigint("ranks", F.lit(list(QUARTILES.values())))
+    quartiles = F.when(F.col("non_null_count") > 0, estimates)
     return (
-        frame.agg(F.array(*map(sketch, frame.schema)).alias("sketches"))
-        .select(F.inline("sketches"))
-        .withColumns({name: F.get("quartiles", i) for i, name in enumerate(QUARTILES)})
-        .drop("quartiles")
+        frame.agg(F.array(*map(sketches, frame.schema)).alias("sketches"))
+        .select(F.inline("sketches").alias("column_name", "non_null_count", "hashes", "ranks"))
+        .select(
+            "column_name",
+            "non_null_count",
+            F.hll_sketch_estimate("hashes").alias("distinct_estimate"),
+            *(quartiles[i].alias(name) for i, name in enumerate(QUARTILES)),
+        )
     )
 
 
@@ -129,7 +123,12 @@ def rare_values(frame: DataFrame, below_pct: float = 1) -> DataFrame:
     """One row for each value that fills less than ``below_pct`` of a text column's filled cells."""
     counts = value_counts(frame, text_columns(frame)).where(F.isnotnull("value"))
     totals = [F.sum("n").alias("filled"), F.count("*").alias("n_categories")]
-    return with_column_totals(counts, totals).where(F.col("n") * 100 < F.col("filled") * below_pct)
+    n, filled = F.col("n"), F.col("filled")
+    return (
+        with_column_totals(counts, totals)
+        .where(n * 100 < filled * below_pct)
+        .select("column_name", "n_categories", "value", n, percent(n, filled).alias("pct"))
+    )
 
 
 def rare_value_summary(frame: DataFrame, below_pct: float = 1) -> DataFrame:
@@ -145,7 +144,7 @@ def rare_value_summary(frame: DataFrame, below_pct: float = 1) -> DataFrame:
         .agg(
             F.count("*").alias("n_rare"),
             commonest_first.value.alias("rare_values"),
-            percent(F.sum("n"), F.max("filled")).alias("rare_pct"),
+            F.sum("pct").alias("rare_pct"),
         )
     )
 

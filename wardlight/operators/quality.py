@@ -102,7 +102,7 @@ def gate_report(
 
 
 def class_balance(sets: DataFrame, small_below_pct: float = 5) -> DataFrame:
-    """Rows and percentage of each outcome per ``dataset``; null and misspellings are classes too."""
+    """Rows and percentage of each outcome per ``dataset``; null and misspellings count too."""
     counts = sets.groupBy("dataset", OUTCOME).agg(F.count("*").alias("n"))
     set_sizes = counts.groupBy("dataset").agg(F.sum("n").alias("rows"))
     return counts.join(F.broadcast(set_sizes), "dataset").select(

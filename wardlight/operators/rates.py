@@ -1,6 +1,6 @@
 """Outcome rates of a labelled cohort by any categories."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,19 @@ from wardlight.schema import OUTCOME, OUTCOME_TAGS, OUTCOMES
 RATE_COLUMNS = tuple(f"pct_{tag}" for tag in OUTCOME_TAGS)
 
 
-def outcome_counts(cohort: DataFrame, attributes: Columns) -> DataFrame:
-    """Rows in all and per class for each non-null ``value`` of each attribute, in one scan."""
-    return value_counts(cohort, attributes, class_counts()).where(F.isnotnull("value"))
+def outcome_rates(
+    cohort: DataFrame, attributes: Columns, regroup: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Per ``attribute`` and non-null ``category``: its rows, and the percentage of each outcome.
 
-
-def outcome_rates(cohort: DataFrame, attributes: Columns) -> DataFrame:
-    """Per ``attribute`` and non-null ``category``: its rows, and the percentage of each outcome."""
-    return outcome_counts(cohort, attributes).select(
+    All attributes are counted in one scan. ``regroup`` maps values to broader categories after
+    that, so a costly mapping runs once per distinct value and not once per row.
+    """
+    counts = value_counts(cohort, attributes, class_counts())
+    if regroup:
+        sums = [F.sum(name).alias(name) for name in ("n", *CLASS_COUNTS)]
+        counts = counts.groupBy("column_name", regroup(F.col("value")).alias("value")).agg(*sums)
+    return counts.where(F.isnotnull("value")).select(
         F.col("column_name").alias("attribute"),
         F.col("value").alias("category"),
         "n",

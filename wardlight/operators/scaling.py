@@ -11,17 +11,21 @@ from wardlight.operators.counting import per_column
 
 LOG_TRANSFORM = "log1p"
 
+# The mean and the standard deviation of each column. One without values has no mean.
+Scales = dict[str, Sequence[float | None]]
 
-def fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float]]:
+
+def fit_scales(train: DataFrame, columns: Sequence[str]) -> Scales:
     """Mean and population standard deviation of each column; a deviation of 0 is taken as 1."""
-    moments = train.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
-    return {name: (mean, deviation or 1.0) for name, (mean, deviation) in zip(columns, moments)}
+    moments = F.array(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns))
+    measured = train.agg(moments).first()[0]
+    return {name: [mean, deviation or 1.0] for name, (mean, deviation) in zip(columns, measured)}
 
 
-def standardize(frame: DataFrame, scales: dict[str, tuple[float | None, float]]) -> DataFrame:
+def standardize(frame: DataFrame, scales: Scales) -> DataFrame:
     """Replace each column by its distance from the fitted mean, in fitted deviations."""
     return frame.withColumns(
-        {name: (F.col(name) - F.lit(mean)) / deviation for name, (mean, deviation) in scales.items()}
+        {name: (F.col(name) - F.lit(mean)) / spread for name, (mean, spread) in scales.items()}
     )
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import flag
 from wardlight.functions.lookups import first_match
-from wardlight.functions.text import as_categories, as_category, or_else
+from wardlight.functions.text import as_categories, as_category
 from wardlight.operators.counting import value_counts, with_top_flag
-from wardlight.operators.joins import look_up_values
+from wardlight.operators.joins import translate_values
 from wardlight.schema import ENCOUNTER_ID
 from wardlight.session import checkpoint
 
@@ -56,9 +56,8 @@ def fit_support(train: DataFrame, rules: Sequence[SupportRule]) -> DataFrame:
 def apply_support(frame: DataFrame, support: DataFrame, rules: Sequence[SupportRule]) -> DataFrame:
     """Replace each value that a fitted ``support`` doesn't keep by its column's fallback."""
     kept = support.where(F.col("category") == F.col("value")).drop("train_rows")
-    joined, entries = look_up_values(frame, kept, _categories(rules))
-    mapped = {rule.column: or_else(entries[rule.column].category, rule.fallback) for rule in rules}
-    return joined.withColumns(mapped).select(*frame.columns)
+    fallbacks = {rule.column: rule.fallback for rule in rules}
+    return translate_values(frame, kept, _categories(rules)).fillna(fallbacks)
 
 
 def compare_with_support(
@@ -93,16 +92,16 @@ def support_report(test: DataFrame, support: DataFrame, rules: Sequence[SupportR
     donates = (train_fallback == 0) & (test_fallback > 0) & rarest.isNotNull()
     donor_vanishes = flag(donates & (rarest.minus_rows == -1))
     train_fallback += flag(donates)
+    train_kept = F.count_if(in_train & ~falls_back) - donor_vanishes
+    test_kept = F.count_if(in_test & ~falls_back)
     return (
         compare_with_support(test, support, rules)
         .groupBy(F.col("column_name").alias("feature"))
         .agg(
             F.count_if(in_train).alias("train_unique_before"),
-            (F.count_if(in_train & ~falls_back) - donor_vanishes + flag(train_fallback > 0)).alias(
-                "train_unique_after"
-            ),
+            (train_kept + flag(train_fallback > 0)).alias("train_unique_after"),
             F.count_if(in_test).alias("test_unique_before"),
-            (F.count_if(in_test & ~falls_back) + flag(test_fallback > 0)).alias("test_unique_after"),
+            (test_kept + flag(test_fallback > 0)).alias("test_unique_after"),
             rows("n", ~in_train).alias("unseen_test_rows"),
             train_fallback.alias("train_fallback_rows"),
             test_fallback.alias("test_fallback_rows"),
@@ -128,12 +127,10 @@ def donate_fallback_rows(
             for name, value in donors.items()
         )
     ).first()
-    return train.withColumns(
-        {
-            rule.column: first_match(
-                [(F.col(ENCOUNTER_ID) == lowest_ids[rule.column], rule.fallback)], F.col(rule.column)
-            )
-            for rule in rules
-            if rule.column in donors
-        }
-    )
+    fallbacks = {rule.column: rule.fallback for rule in rules}
+
+    def donated(name: str) -> Column:
+        is_donor = F.col(ENCOUNTER_ID) == lowest_ids[name]
+        return F.when(is_donor, fallbacks[name]).otherwise(F.col(name))
+
+    return train.withColumns({name: donated(name) for name in donors})

@@ -51,18 +51,17 @@ def rule_grid(
     rule_type = "array<struct<strategy:string,t2_pct:int,margin_pct:int,t_no:int,m_no:int>>"
     promoted = (F.col("thresholds") > F.col("t_no")) | (F.col("margins") > F.col("m_no"))
     decided = F.when(promoted, EARLY_CLASS).otherwise(F.col("predicted"))
+
+    def rows_in(label: int, guess: int) -> Column:
+        return F.sum(F.col("count") * flag((F.col("label") == label) & (decided == guess)))
+
     rule = ["model", "strategy", "t2_pct", "margin_pct"]
     cells = (
         cleared.groupBy("model", "label", "predicted", "thresholds", "margins")
         .count()
         .select("*", F.inline(literal(rules, rule_type)))
         .groupBy(*rule)
-        .agg(
-            *(
-                F.sum(F.col("count") * flag((F.col("label") == label) & (decided == guess))).alias(n)
-                for (label, guess), n in CELLS.items()
-            )
-        )
+        .agg(*(rows_in(*cell).alias(name) for cell, name in CELLS.items()))
     )
     rank = F.rank().over(Window.partitionBy("model").orderBy(*best_first(PRIORITIES)))
     return with_metrics(cells).select(*rule, *PRIORITIES, rank.alias("rule_rank"))
@@ -74,20 +73,19 @@ def daily_worklist(log: DataFrame, capacity_pct: int = 10) -> DataFrame:
     ``priority`` counts from 1 at the highest ``p2``, with ties going to the lowest id.
     """
     scored = once_each(log.dropna(subset=["p2"]), utc_date("scored_at").alias("score_date"), "p2")
-    ranked = with_position(scored, ["model", "score_date"], [F.desc("p2"), ENCOUNTER_ID], "priority")
+    day = ["model", "score_date"]
+    ranked = with_position(scored, day, [F.desc("p2"), ENCOUNTER_ID], "priority")
     within_capacity = (F.col("priority") - 1) * 100 < F.col("priority_total") * capacity_pct
-    return ranked.where(within_capacity).select("model", "score_date", ENCOUNTER_ID, "priority", "p2")
+    return ranked.where(within_capacity).select(*day, ENCOUNTER_ID, "priority", "p2")
 
 
 def capacity_cutoffs(log: DataFrame, capacity_pcts: Sequence[int] = CAPACITY_PCTS) -> DataFrame:
-    """Per model and capacity, a sketched ``p2`` cut-off and the exact alerts that it would raise."""
+    """Per model and capacity, a sketched ``p2`` cut-off and the exact alerts it would raise."""
     scored = log.dropna(subset=["p2"])
     shares = [1 - pct / 100 for pct in capacity_pcts]
-    cutoffs = checkpoint(
-        once_each(scored, "p2")
-        .groupBy("model")
-        .agg(F.count("*").alias("n"), F.percentile_approx("p2", shares, RANK_ACCURACY).alias("cuts"))
-    )
+    cuts = F.percentile_approx("p2", shares, RANK_ACCURACY).alias("cuts")
+    by_model = once_each(scored, "p2").groupBy("model")
+    cutoffs = checkpoint(by_model.agg(F.count("*").alias("n"), cuts))
     p2 = F.col("p2")
     alerts = lookup_join(scored, cutoffs, ["model"], spread_by=ENCOUNTER_ID).where(
         p2 >= F.array_min("cuts")

@@ -10,7 +10,6 @@ from wardlight.operators.cohort import TEST, TRAIN, labelled
 from wardlight.operators.counting import named, per_column
 from wardlight.operators.ordering import TIE_DECIMALS, summary_rank
 from wardlight.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS, OUTCOME
-from wardlight.session import use_all_cores
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_test, read_train
 
@@ -90,8 +89,7 @@ def selection_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the bias-corrected association between every pair of key categorical columns."""
-    categories = use_all_cores(read_train(spark, data_dir).select(*KEY_CATEGORIES))
-    return association.cramers_v_matrix(categories, KEY_CATEGORIES)
+    return association.cramers_v_matrix(read_train(spark, data_dir), KEY_CATEGORIES)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,12 +83,12 @@ def count_drugs(condition: str) -> str:
 
 def diagnosis_group(code: str) -> str:
     """The disease category of a diagnosis code."""
+    decimal = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
     number = f"try_cast(trim({code}, ' ') AS DOUBLE)"
     return f"""CASE
         WHEN {code} IS NULL OR trim({code}, ' ') = 'no_diag' THEN 'None'
         WHEN regexp_matches({code}, '^[EeVv]') THEN 'External_Supplemental'
-        WHEN NOT regexp_full_match({code}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
-            THEN 'Other'
+        WHEN NOT regexp_full_match({code}, '{decimal}') THEN 'Other'
         WHEN {number} BETWEEN 1 AND 139 THEN 'Infectious_Parasitic'
         WHEN {number} BETWEEN 140 AND 239 THEN 'Neoplasms'
         WHEN {number} BETWEEN 240 AND 249 THEN 'Endocrine_Metabolic_Other'

@@ -58,5 +58,10 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rare_categories(spark: SparkSession, data_dir: str, below_pct: float = 1.0) -> DataFrame:
-    """List, for each text column, the values that fill less than 1% of it."""
+    """List, in one row for each text column, the values that fill less than 1% of it."""
     return profiling.rare_value_summary(read_train(spark, data_dir), below_pct)
+
+
+def rare_category_values(spark: SparkSession, data_dir: str, below_pct: float = 1.0) -> DataFrame:
+    """Give each rare value a row of its own, which also suits columns that are nearly free text."""
+    return profiling.rare_values(read_train(spark, data_dir), below_pct).drop("n_categories")

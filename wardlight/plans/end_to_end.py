@@ -8,19 +8,19 @@ settings or an earlier stage change.
 import json
 import logging
 import uuid
-from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlight.models.design import Vectorizer, training_rows
-from wardlight.models.learners import Classifier, Logistic
+from wardlight.models.feature_sets import training_table
+from wardlight.models.learners import Logistic
+from wardlight.models.risk_model import RiskModel
 from wardlight.operators import quality
 from wardlight.operators.cohort import TEST, TRAIN, stack
 from wardlight.operators.encoding import OneHotEncoding
 from wardlight.plans.feature_tables import encode_sets
 from wardlight.plans.ingestion import load_and_split
-from wardlight.schema import ENCOUNTER_ID, PROBABILITY_COLUMNS
+from wardlight.schema import ACTIVE_CATEGORIES, ENCOUNTER_ID, PROBABILITY_COLUMNS
 from wardlight.sources.folder import Folder
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,7 @@ RECEIPT = "receipt.json"
 STAGE_RESULTS = {
     "load": "class_balance",
     "features": "feature_layout",
-    "train": "class_sizes",
+    "train": "top_features",
     "score": "scores",
 }
 
@@ -95,25 +95,24 @@ def _encode(root: Folder, min_frequency: int) -> None:
     encode_sets(loaded.read(TRAIN), loaded.read(TEST), root / "features", min_frequency)
 
 
-def _encoded_sets(root: Folder, numeric: list[str]) -> tuple[DataFrame, DataFrame]:
-    train, test = (root / "features").read(TRAIN), (root / "features").read(TEST)
-    quality.require_columns(train, [ENCOUNTER_ID, "label", "indicators", *numeric], "Encoded train")
+def _encoded_sets(root: Folder) -> tuple[DataFrame, DataFrame]:
+    folder = root / "features"
+    train, test = folder.read(TRAIN), folder.read(TEST)
+    numeric = OneHotEncoding.load(folder / "encoding").numeric_columns
+    expected = [ENCOUNTER_ID, "label", ACTIVE_CATEGORIES, *numeric]
+    quality.require_columns(train, expected, "Encoded train")
     quality.require_aligned(train, test)
     return train, test
 
 
 def _train(root: Folder) -> None:
-    encoding, folder = OneHotEncoding.load(root / "features" / "encoding"), root / "train"
-    train, _ = _encoded_sets(root, encoding.numeric_columns)
-    vectorizer = Vectorizer.fit(train, encoding.numeric_columns, encoding.indicator_count())
-    Logistic().fit(training_rows(vectorizer.transform(train), train.count())).save(folder / "model")
-    folder.write_json("vectorizer.json", asdict(vectorizer))
-    folder.write("class_sizes", train.groupBy("label").count())
+    train, _ = _encoded_sets(root)
+    model = RiskModel.fit(training_table(train), Logistic(min_category_share=0.0))
+    model.save(root / "train" / "model")
+    (root / "train").write("top_features", model.top_features(root.spark))
 
 
 def _score(root: Folder) -> None:
-    vectorizer = Vectorizer(**(root / "train").read_json("vectorizer.json"))
-    vectors = vectorizer.transform(stack(*_encoded_sets(root, list(vectorizer.means))))
-    scores = Classifier.load(root / "train" / "model").predict(vectors)
+    scores = RiskModel.load(root / "train" / "model").predict(stack(*_encoded_sets(root)))
     columns = [ENCOUNTER_ID, "dataset", "label", *PROBABILITY_COLUMNS, "predicted"]
     (root / "score").write("scores", scores.select(*columns))

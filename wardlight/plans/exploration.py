@@ -1,5 +1,7 @@
 """The whole exploratory analysis of the training cohort as one job."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wardlight.plans import risk_tables
 from wardlight.plans.associations import count_correlations
 from wardlight.plans.data_quality import measured_columns
 from wardlight.schema import DIAGNOSIS_COLUMNS, DRUG_COLUMNS, OUTCOME
-from wardlight.session import use_all_cores
+from wardlight.session import run_together
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table, read_test, read_train
 
@@ -37,7 +39,7 @@ def enrich_for_exploration(cohort: DataFrame) -> DataFrame:
     The cohort must have its ``specialty_group``, which becomes ``specialty_logic``.
     """
     states = F.col("_drug_states")
-    exact_changes = medications.count_equal_to(states, medications.DOSE_CHANGES)
+    dose_changed = medications.any_equal_to(states, medications.DOSE_CHANGES)
     return (
         enrichment.group_diagnoses(cohort.withColumn("_drug_states", medications.drug_states()))
         .withColumnRenamed("specialty_group", "specialty_logic")
@@ -46,7 +48,7 @@ def enrich_for_exploration(cohort: DataFrame) -> DataFrame:
                 **comorbidities(DIAGNOSIS_COLUMNS),
                 "payer_code": care_context.payer_group(),
                 "admission_source_id": care_context.admission_source_group(keep_minor=True),
-                "med_adjusted_binary": flag(exact_changes > 0),
+                "med_adjusted_binary": flag(dose_changed),
                 "count_adjusted_up": medications.count_mentioning(states, "Up"),
                 "count_adjusted_down": medications.count_mentioning(states, "Down"),
                 "adj_med_ratio": medications.changes_per_medication(states),
@@ -70,35 +72,57 @@ def explore_cohort_report(
     """
     folder = Folder.for_job(spark, "exploration", output)
     train, test = read_train(spark, data_dir), read_test(spark, data_dir)
-    gates = quality.gate_report(train, test)
-    cohort, dictionary = labelled(train), read_table(spark, data_dir, "specialty_groups")
-    with_specialty = enrichment.with_specialty_group(cohort, dictionary)
+    quality.require_encounter_sets(train, test)
+    dictionary = read_table(spark, data_dir, "specialty_groups")
+    cohort = enrichment.with_specialty_group(labelled(train), dictionary)
+    sections = [
+        partial(_store_feature_reports, folder, cohort),
+        partial(_store_quality_reports, folder, train, test),
+        partial(_store_outcome_reports, folder, cohort),
+    ]
+    return run_together(spark, sections)[0]
+
+
+def _store_quality_reports(folder: Folder, train: DataFrame, test: DataFrame) -> None:
+    cohort = labelled(train).drop("label")
     stored = folder.write_all(
         {
-            "enriched_cohort": enrich_for_exploration(with_specialty),
-            "gate_report": gates,
+            "column_profile": profiling.profile_columns(cohort),
+            "gate_report": quality.gate_report(train, test),
             "class_balance": quality.class_balance(stack(train, test)),
             "quarantined_outcomes": unlabelled(train),
-            "column_profile": profiling.profile_columns(cohort.drop("label")),
             "diagnosis_audit": cleaning.missing_diagnoses(cohort),
+        }
+    )
+    folder.write("missing_values", profiling.missing_values(stored["column_profile"]))
+
+
+def _store_outcome_reports(folder: Folder, cohort: DataFrame) -> None:
+    folder.write_all(
+        {
             "rates_by_demographics": rates.outcome_rates(cohort, risk_tables.DEMOGRAPHICS),
             "rates_by_diagnosis": risk_tables.diagnosis_rates(cohort),
-            "rates_by_care_context": risk_tables.care_context_rates(with_specialty),
+            "rates_by_care_context": risk_tables.care_context_rates(cohort),
             "rates_by_a1c_result": risk_tables.a1c_rates(cohort),
             "rates_by_medication": risk_tables.medication_rates(cohort),
             "correlation_matrix": count_correlations(cohort),
         }
     )
-    enriched = stored["enriched_cohort"]
-    categories = use_all_cores(enriched.select(*ENRICHED_CATEGORIES))
+
+
+def _store_feature_reports(folder: Folder, cohort: DataFrame) -> DataFrame:
+    enriched = folder.write("enriched_cohort", enrich_for_exploration(cohort))
     measured = measured_columns(enriched.drop("label"))
-    influence = association.class_correlations(enriched).orderBy(F.desc("influence_score"))
-    return folder.write_all(
+
+    def influence() -> DataFrame:
+        return association.class_correlations(enriched).orderBy(F.desc("influence_score"))
+
+    stored = folder.write_all(
         {
+            "numeric_outliers": partial(profiling.outlier_summary, enriched, measured),
             "feature_influence": influence,
-            "association_matrix": association.cramers_v_matrix(categories, ENRICHED_CATEGORIES),
-            "missing_values": profiling.missing_values(stored["column_profile"]),
-            "numeric_outliers": profiling.outlier_summary(enriched, measured),
+            "association_matrix": association.cramers_v_matrix(enriched, ENRICHED_CATEGORIES),
             "rare_categories": profiling.rare_value_summary(enriched),
         }
-    )["feature_influence"]
+    )
+    return stored["feature_influence"]

@@ -5,7 +5,9 @@ from wardlight.plans.common_sql import clipped, count_drugs, each
 from wardlight.schema import DIAGNOSIS_COLUMNS
 
 _UNMARKED = each("nullif(@, '?') AS @", common.TEXT_COLUMNS)
-_UNKNOWN = each("coalesce(@, 'Unknown') AS @", ["race", "gender", "payer_code", "medical_specialty"])
+_UNKNOWN = each(
+    "coalesce(@, 'Unknown') AS @", ["race", "gender", "payer_code", "medical_specialty"]
+)
 
 
 def filled(table: str) -> str:

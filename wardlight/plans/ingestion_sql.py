@@ -57,7 +57,8 @@ WITH classes AS (
     SELECT *, (total + 4) // 5 AS places, places * size // total AS whole FROM classes
 ), test AS (
     SELECT readmitted, size, whole + (
-        row_number() OVER (ORDER BY places * size % total DESC, label) <= places - sum(whole) OVER ()
+        row_number() OVER (ORDER BY places * size % total DESC, label)
+            <= places - sum(whole) OVER ()
     )::INT AS n
     FROM quotas
 )

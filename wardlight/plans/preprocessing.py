@@ -73,4 +73,4 @@ def one_hot_with_infrequent(
     train = read_train(spark, data_dir).select(ENCOUNTER_ID, *WIDE_CATEGORIES)
     test = read_test(spark, data_dir).select(ENCOUNTER_ID, *WIDE_CATEGORIES)
     encoding = OneHotEncoding.fit(train, min_frequency, max_categories, drop_first=True)
-    return encoding.transform(stack(train, test)).drop("indicators")
+    return encoding.transform(stack(train, test))

@@ -6,7 +6,8 @@ from wardlight.schema import COUNT_COLUMNS
 _STANDARDIZED = """(@ - (SELECT avg(@) FROM encounters))
     / (SELECT coalesce(nullif(stddev_pop(@), 0), 1) FROM encounters) AS @"""
 STANDARDIZED_COUNTS = f"""
-WITH {BOTH_SETS} SELECT dataset, encounter_id, {each(_STANDARDIZED, COUNT_COLUMNS)} FROM both_sets"""
+WITH {BOTH_SETS}
+SELECT dataset, encounter_id, {each(_STANDARDIZED, COUNT_COLUMNS)} FROM both_sets"""
 
 
 def _skewness(values: str) -> str:

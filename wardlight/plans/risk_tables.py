@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlight.functions import care_context, medications
+from wardlight.functions.diagnoses import disease_category
 from wardlight.functions.text import or_else, sorted_join
 from wardlight.operators import enrichment, rates
 from wardlight.operators.cohort import labelled
@@ -21,7 +22,7 @@ DEMOGRAPHICS = ("race", "gender", "age")
 def diagnosis_rates(cohort: DataFrame) -> DataFrame:
     """Outcome rates per diagnosis column and disease category; an absent outcome gives null."""
     return (
-        rates.outcome_rates(enrichment.group_diagnoses(cohort), DIAGNOSIS_COLUMNS)
+        rates.outcome_rates(cohort, DIAGNOSIS_COLUMNS, regroup=disease_category)
         .replace(0.0, None, subset=list(rates.RATE_COLUMNS))
         .withColumnsRenamed({"attribute": "diag_column", "category": "diagnosis_group"})
     )

@@ -48,7 +48,8 @@ WHERE trim(value, ' ') IS DISTINCT FROM 'No' GROUP BY 1"""
 
 RISK_EXTREMES = f"""
 WITH {COHORT}, ranked AS (
-    SELECT interaction, (row_number() OVER (ORDER BY risk_rate DESC, interaction))::INT AS risk_rank,
+    SELECT interaction,
+        (row_number() OVER (ORDER BY risk_rate DESC, interaction))::INT AS risk_rank,
         n, risk_rate
     FROM (
         SELECT {common.SPECIALTY_GROUP} || '_' || coalesce(age, 'Unknown') AS interaction, {_RISK}

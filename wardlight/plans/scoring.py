@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.probabilities import confidence
 from wardlight.models.coefficients import explain_logistic
-from wardlight.models.learners import Forest, Logistic
+from wardlight.models.feature_sets import clinical_features, training_table
+from wardlight.models.learners import Forest, Learner, Logistic
 from wardlight.models.linear import LinearModel
 from wardlight.models.risk_model import RiskModel
-from wardlight.models.shapley import explain_forest, forest_nodes
+from wardlight.models.shapley import explain_forest
 from wardlight.operators.cohort import labelled
 from wardlight.operators.splitting import uniform_sample
 from wardlight.operators.triage import CASE_COLUMNS, telling_cases
 from wardlight.schema import ENCOUNTER_ID, PROBABILITY_COLUMNS
-from wardlight.session import use_all_cores
+from wardlight.session import checkpoint, use_all_cores
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table, read_test, read_train
 
@@ -37,62 +38,79 @@ def linear_attribution(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     the predicted class.
     """
     model = LinearModel.from_table(read_table(spark, data_dir, "model_weights"))
-    background = model.background(read_train(spark, data_dir))
-    explained = model.explain(model.score(read_test(spark, data_dir)), background, top)
+    scored = model.score(use_all_cores(read_test(spark, data_dir), ENCOUNTER_ID))
+    explained = model.explain(scored, model.background(read_train(spark, data_dir)), top)
     return explained.select(ENCOUNTER_ID, "driver_rank", "predicted", "term", "contribution")
 
 
+def score_trained_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score every test encounter with a model that a training, selection or tuning job stored."""
+    model = RiskModel.load(Folder(spark, model_dir))
+    return model.predict(_spread_features(read_test(spark, data_dir)))
+
+
 def tree_attribution(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    model_dir: str | None = None,
     top: int = 10,
-    trees: int = Forest.trees,
-    seed: int = 42,
 ) -> DataFrame:
-    """Train the forest, and explain each test prediction by its largest Shapley contributions.
+    """Explain each test prediction of a forest by its largest Shapley contributions.
 
-    Over all features, the contributions add up to the predicted class's probability less the
-    forest's weighted training mean of it. Stores the ``forest`` and the ``attributions``.
+    The forest is read from ``model_dir``, or else trained and stored as ``model``. A contribution
+    is in points of the predicted class's probability. Stores the ``attributions``.
     """
     folder = Folder.for_job(spark, "tree-attribution", output)
-    model = RiskModel.fit(read_train(spark, data_dir), Forest(trees=trees, seed=seed))
-    forest = model.classifier
-    nodes = forest_nodes(forest.pipeline.stages[-1], forest.classes, folder / "forest")
-    scored = forest.predict(model.vectors(use_all_cores(read_test(spark, data_dir))))
-    names = [feature.raw_name for feature in model.space.features()]
-    return folder.write("attributions", explain_forest(scored, nodes, names, top))
-
-
-def score_trained_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Score every test encounter with a model that a training, selection or tuning job stored."""
-    return RiskModel.load(Folder(spark, model_dir)).score(read_test(spark, data_dir))
+    forest, stored_in = _stored_model(folder, data_dir, model_dir, Forest())
+    if forest.learner.kind != Forest.kind:
+        raise ValueError(f"Expected a forest, but found a {forest.learner.kind} model.")
+    vectors = forest.design.transform(_spread_features(read_test(spark, data_dir)))
+    scored = forest.predict_vectors(vectors).select(ENCOUNTER_ID, "predicted", "features")
+    explained = explain_forest(scored, forest, stored_in, top)
+    columns = [ENCOUNTER_ID, "driver_rank", "predicted", "feature", "contribution"]
+    return folder.write("attributions", explained.select(*columns))
 
 
 def explain_representative_cases(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     model_dir: str | None = None,
     top: int = 10,
     background_rows: int = 200,
-    seed: int = 42,
 ) -> DataFrame:
-    """Explain a logistic model's surest hit, least sure case and surest miss on test.
+    """Explain a model's surest hit, least sure case and surest miss on test.
 
-    The model is read from ``model_dir``, or else trained. Contributions are measured against a
-    uniform sample of the training encounters.
+    A logistic model or a forest is read from ``model_dir``, or else a logistic one is trained. Its
+    contributions are measured against a uniform sample of the training encounters; a forest's are
+    Shapley values.
     """
-    train = read_train(spark, data_dir)
+    folder = Folder.for_job(spark, "cases", output)
+    model, stored_in = _stored_model(folder, data_dir, model_dir, Logistic())
+    if model.learner.kind not in (Logistic.kind, Forest.kind):
+        raise ValueError(f"A {model.learner.kind} model can't be explained.")
+    vectors = model.design.transform(_spread_features(labelled(read_test(spark, data_dir))))
+    scored = model.predict_vectors(vectors).withColumn("confidence", confidence())
+    cases = telling_cases(checkpoint(scored), by=[]).select(*CASE_COLUMNS, "features")
+    if model.learner.kind == Forest.kind:
+        return explain_forest(cases, model, stored_in, top)
+    background = uniform_sample(labelled(read_train(spark, data_dir)), background_rows)
+    return explain_logistic(cases, model, clinical_features(background), top)
+
+
+def _spread_features(encounters: DataFrame) -> DataFrame:
+    return clinical_features(use_all_cores(encounters, ENCOUNTER_ID))
+
+
+def _stored_model(
+    folder: Folder, data_dir: str, model_dir: str | None, default: Learner
+) -> tuple[RiskModel, Folder]:
+    """The model in ``model_dir``, or else the default one newly trained, and where it is stored."""
     if model_dir:
-        model = RiskModel.load(Folder(spark, model_dir))
-    else:
-        model = RiskModel.fit(train, Logistic())
-    if model.classifier.kind != Logistic.kind:
-        raise ValueError(f"Expected a logistic model, but found a {model.classifier.kind} one.")
-
-    scored = model.classifier.predict(model.vectors(labelled(read_test(spark, data_dir))))
-    cases = telling_cases(scored.withColumn("confidence", confidence()), by=[])
-    background = model.vectors(uniform_sample(labelled(train), background_rows, seed))
-    names = [feature.raw_name for feature in model.space.features()]
-    explained = explain_logistic(cases, model.classifier, background, names, top)
-    return explained.select(*CASE_COLUMNS, "driver_rank", "feature", "contribution")
+        stored_in = Folder(folder.spark, model_dir)
+        return RiskModel.load(stored_in), stored_in
+    train = training_table(clinical_features(read_train(folder.spark, data_dir)))
+    model = RiskModel.fit(train, default)
+    model.save(folder / "model")
+    return model, folder / "model"

@@ -9,8 +9,8 @@ def term_values(table: str) -> str:
     cells = melt(table, [*TEXT_FEATURES, *COUNT_COLUMNS], "encounter_id", "@::VARCHAR")
     return f"""
     SELECT encounter_id, weights.*, CASE WHEN weights.column_name IS NULL THEN 1
-            WHEN category IS NULL THEN try_cast(value AS DOUBLE)
-            ELSE (value IS NOT DISTINCT FROM category)::INT END AS raw,
+            WHEN category IS NOT NULL THEN (value IS NOT DISTINCT FROM category)::INT
+            WHEN weights.column_name IN {COUNT_COLUMNS} THEN try_cast(value AS DOUBLE) END AS raw,
         coalesce(raw, center) AS x
     FROM ({cells} UNION ALL SELECT NULL, NULL, encounter_id FROM {table}) AS cells
     JOIN model_weights AS weights ON weights.column_name IS NOT DISTINCT FROM cells.column_name"""
@@ -25,7 +25,8 @@ SCORED = f"""terms AS ({term_values("holdout_encounters")}), scored AS (
 )"""
 
 LINEAR_SCORES = f"""
-WITH {SCORED} SELECT encounter_id, p0, p1, p2, predicted, p1 + p2 AS readmission_score FROM scored"""
+WITH {SCORED}
+SELECT encounter_id, p0, p1, p2, predicted, p1 + p2 AS readmission_score FROM scored"""
 
 LINEAR_CONTRIBUTIONS = f"""
 WITH {SCORED}, contributions AS (

@@ -26,6 +26,9 @@ EARLY_CLASS = 2
 
 MISSING_MARKER = "?"
 
+# In an encoded table, the list of the one-hot indicators that are 1.
+ACTIVE_CATEGORIES = "active_categories"
+
 COUNT_COLUMNS = (
     "time_in_hospital",
     "num_lab_procedures",

@@ -2,7 +2,7 @@
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -15,15 +15,15 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # HotSpot never compiles a longer method, so Spark had better not fuse operators into one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Operators fused over 50 columns can make a method longer than the 8,000 bytes that HotSpot will
+# compile. Interpreted, it is several times slower than the operators run one by one.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session set up for this library. Without ``master`` the launcher's choice stands."""
@@ -31,6 +31,14 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has made no choice about, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -67,20 +75,25 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a scan of few splits over all cores ahead of costly work on each row.
+def use_all_cores(scan: DataFrame, *row_key: str) -> DataFrame:
+    """Spread a small table over all cores by its unique key, ahead of costly work on each row.
 
-    A scan that already has a split for each core, as any large table does, is not shuffled.
+    A table with more splits than there are cores, as any large one has, is not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *row_key)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
+def run_together(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = 8
+) -> list[T]:
     """Run independent Spark actions ``width`` at a time, and return their results in order."""
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def ship_with_tasks(module_name: str) -> None:

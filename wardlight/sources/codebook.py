@@ -1,14 +1,13 @@
 """The code book: one CSV file that stacks several lists of codes and their descriptions."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.delimited import csv_fields, strict_integer
 from wardlight.functions.lookups import first_match
-from wardlight.functions.text import or_else
-from wardlight.operators.joins import look_up_values
+from wardlight.operators.joins import translate_values
 from wardlight.session import collect_bounded
 
 MAX_LISTS = 1_000
@@ -43,16 +42,8 @@ def parse_code_lists(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_descriptions(frame: DataFrame, codes: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-    """Add the description of each code column under its target name; ``Unknown`` if it has none."""
-    table = codes.select(
-        F.col("code_column").alias("column_name"),
-        F.col("code").cast("string").alias("value"),
-        "description",
-    )
-    as_text = {code: F.col(code).cast("string") for code in targets}
-    described, entries = look_up_values(frame, table, as_text)
-    return described.select(
-        *frame.columns,
-        *(or_else(entries[code].description, "Unknown").alias(targets[code]) for code in targets),
-    )
+def describe_codes(frame: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each code by its description in the list of that column; ``Unknown`` without one."""
+    table = codes.select("code_column", F.col("code").cast("string"), "description")
+    as_text = {name: F.col(name).cast("string") for name in columns}
+    return translate_values(frame, table, as_text).fillna("Unknown", list(columns))

@@ -26,7 +26,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def with_standard_headers(lines: DataFrame) -> DataFrame:
     """Respell each header as the encounter schema does, so that ``A1Cresult`` is ``a1cresult``."""
     text = F.col("line_text")
-    return lines.withColumn("line_text", F.when(F.col("line_no") == 1, _respelt(text)).otherwise(text))
+    standard = F.when(F.col("line_no") == 1, _respelt(text)).otherwise(text)
+    return lines.withColumn("line_text", standard)
 
 
 def _respelt(header: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from wardlight.session import run_together, shared_folder
 
+TableOrMaker = DataFrame | Callable[[], DataFrame]
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -48,10 +50,18 @@ class Folder:
         frame.write.parquet(self.path(name), mode="overwrite")
         return self.read(name, frame.schema)
 
-    def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store independent tables side by side, and return them as read back."""
-        writes = [partial(self.write, name, frame) for name, frame in frames.items()]
-        return dict(zip(frames, run_together(self.spark, writes)))
+    def write_all(self, tables: Mapping[str, TableOrMaker]) -> dict[str, DataFrame]:
+        """Store independent tables side by side, and return them as read back.
+
+        A table that takes Spark jobs to plan can be given as a function, so those overlap too.
+        """
+
+        def store(name: str) -> DataFrame:
+            table = tables[name]
+            return self.write(name, table if isinstance(table, DataFrame) else table())
+
+        stored = run_together(self.spark, [partial(store, name) for name in tables])
+        return dict(zip(tables, stored))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table."""

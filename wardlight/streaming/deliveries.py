@@ -19,16 +19,18 @@ def merge_extract_deliveries(
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 16,
+    buckets: int = 256,
+    ids_per_run: int = 1_000_000,
 ) -> DataFrame:
     """Merge each arriving delivery into the table ``current``, corrections and late files included.
 
     All lines of a delivery must arrive in the same micro-batch. The newest version of an encounter
     wins whenever it arrives, so order and repeats don't matter. Lines that can't be used go to
-    ``quarantined_lines`` with the reason.
+    ``quarantined_lines`` with the reason. A batch rewrites only the ``buckets`` that its runs of
+    consecutive ids fall in; choose enough of them for each to stay within a few gigabytes.
     """
     folder = Folder.for_job(spark, "deliveries", output)
-    current = KeyedTable(folder, "current", CURRENT_SCHEMA, [ENCOUNTER_ID], buckets)
+    current = KeyedTable(folder, "current", CURRENT_SCHEMA, [ENCOUNTER_ID], buckets, ids_per_run)
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
         try:

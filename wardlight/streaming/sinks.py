@@ -3,20 +3,26 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from wardlight.session import checkpoint
+from wardlight.session import checkpoint, set_where_unset
 from wardlight.sources.folder import Folder
 
 BUCKET = "bucket"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk instead of on the executors' heaps, of which a batch uploads only its changes.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -24,18 +30,16 @@ def start(
 ) -> StreamingQuery:
     """Start on all input that the checkpoint called ``name`` has not yet seen.
 
-    ``large_state`` keeps the query's state on disk in RocksDB instead of on the executors' heaps,
-    unless the session has made its own choice.
+    With ``large_state`` this query alone gets the ``LARGE_STATE_SETTINGS``, as far as the session
+    has made no choice of its own.
     """
     writer = writer.option("checkpointLocation", folder.path(f"checkpoints/{name}"))
-    writer, conf = writer.trigger(availableNow=True), folder.spark.conf
-    if not large_state or conf.get(_STATE_STORE, None):
-        return writer.start()
-    conf.set(_STATE_STORE, _ROCKSDB)
+    borrowed = set_where_unset(folder.spark, LARGE_STATE_SETTINGS if large_state else {})
     try:
-        return writer.start()
+        return writer.trigger(availableNow=True).start()
     finally:
-        conf.unset(_STATE_STORE)
+        for key in borrowed:
+            folder.spark.conf.unset(key)
 
 
 def start_appending(stream: DataFrame, folder: Folder, name: str) -> StreamingQuery:
@@ -56,10 +60,11 @@ def finish(*queries: StreamingQuery) -> None:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table that micro-batches are merged into, partitioned by a hash of its keys.
+    """A Parquet table that micro-batches are merged into by its ``keys``.
 
-    A batch rewrites only the buckets that its keys fall in. The number of ``buckets`` is fixed when
-    the table is first written.
+    A batch rewrites only the ``buckets`` that its keys fall in. Several buckets need an integer
+    first key, of which ``run_length`` consecutive values share a bucket: ids that were issued
+    together then arrive in few buckets. Both settings are fixed when the table is first written.
     """
 
     folder: Folder
@@ -67,6 +72,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     buckets: int = 1
+    run_length: int = 1
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -91,7 +97,7 @@ class KeyedTable:
         """
         staging = f"{self.name}_staging"
         seal = f"{staging}/_batch_{batch_id}"
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self._bucket_count())).cast("int")
+        bucket = self._bucket()
         # Even a replay reads its batch, because only that makes Spark commit the stream's state.
         changes = checkpoint(changes)
         if not self.folder.has(seal):
@@ -109,8 +115,12 @@ class KeyedTable:
         schema = StructType([*self.schema, StructField(BUCKET, IntegerType())])
         return self.folder.read_or_empty(self.name, schema)
 
-    def _bucket_count(self) -> int:
-        settings = f"{self.name}.json"
+    def _bucket(self) -> Column:
+        name = f"{self.name}.json"
         if not self.folder.has(self.name):
-            self.folder.write_json(settings, {"buckets": self.buckets})
-        return self.folder.read_json(settings)["buckets"]
+            self.folder.write_json(name, {"buckets": self.buckets, "run_length": self.run_length})
+        layout = self.folder.read_json(name)
+        if layout["buckets"] == 1:
+            return F.lit(0)
+        run = F.floor(F.col(self.keys[0]) / layout["run_length"])
+        return F.pmod(F.xxhash64(run), F.lit(layout["buckets"])).cast("int")
