@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from wardlight.session import build_session
+from wardlight.session import build_session, set_where_unset
+from wardlight.sources.folder import Folder
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Every query here is short, so the JVM's slow optimising compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,6 +30,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def like_a_cluster(spark):
+    """Keep small tables spread over many tasks, and broadcast only what the code asks for."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    changed = set_where_unset(spark, settings)
+    yield
+    for key in changed:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    return Folder(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,17 +1,21 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
-from wardlight.schema import DRUG_COLUMNS, ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA
+from wardlight.schema import CLASSES, DRUG_COLUMNS, ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA
 
 
 def encounter(encounter_id: int, **values) -> dict:
@@ -58,6 +62,26 @@ def values(frame: DataFrame, column) -> list:
     return [row[0] for row in frame.select(column).collect()]
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def pair_auc(scores: np.ndarray, is_positive: np.ndarray) -> float:
+    """The ROC area by comparing every positive row with every negative one."""
+    gaps = scores[is_positive][:, None] - scores[~is_positive]
+    return (gaps > 0).mean() + (gaps == 0).mean() / 2
+
+
+def macro_auc(scored: pd.DataFrame) -> float:
+    """The mean ROC area of each class against the rest, over the labelled rows."""
+    known = scored.dropna(subset="label")
+    areas = [pair_auc(known[f"p{k}"].to_numpy(), (known.label == k).to_numpy()) for k in CLASSES]
+    return float(np.mean(areas))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -88,7 +88,7 @@ def sketch_columns(frame: DataFrame) -> DataFrame:
     """
 
     def sketches(field: StructField) -> Column:
-        column, ranks = F.col(field.name), F.lit(None)
+        column, ranks = F.col(field.name), F.lit(None).cast("binary")
         if isinstance(field.dataType, IntegralType):
             ranks = F.kll_sketch_agg_bigint(column, KLL_SIZE)
         # Given text, the sketch would decode each value and skip the empty one; a hash is cheaper.

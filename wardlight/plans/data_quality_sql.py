@@ -69,13 +69,15 @@ SELECT fences.*, count(*) FILTER (value < lower_bound OR value > upper_bound) AS
 FROM cells JOIN fences USING (column_name)
 GROUP BY fences.column_name, q1, q3, lower_bound, upper_bound"""
 
-RARE_CATEGORIES = f"""
-WITH counts AS (
+_RARE = f"""
     SELECT column_name, value, count(*) AS n, sum(n) OVER by_column AS filled,
         count(*) OVER by_column AS n_categories
     FROM ({melt("encounters", TEXT_COLUMNS)}) WHERE value IS NOT NULL GROUP BY column_name, value
-    WINDOW by_column AS (PARTITION BY column_name)
-)
+    WINDOW by_column AS (PARTITION BY column_name) QUALIFY 100 * n < filled"""
+
+RARE_CATEGORIES = f"""
 SELECT column_name, n_categories, count(*) AS n_rare,
     list(value ORDER BY n DESC, value) AS rare_values, 100 * sum(n / filled) AS rare_pct
-FROM counts WHERE 100 * n < filled GROUP BY column_name, n_categories"""
+FROM ({_RARE}) GROUP BY column_name, n_categories"""
+
+RARE_VALUES = f"SELECT column_name, value, n, 100 * n / filled AS pct FROM ({_RARE})"

@@ -1,6 +1,6 @@
 """The model evaluation tables in DuckDB SQL."""
 
-from wardlight.plans.common_sql import JUDGED, best_first, class_scores, each, group_metrics
+from wardlight.plans.common_sql import JUDGED, best_first, class_scores, each, group_metrics, melt
 
 _SCORES = ["precision_score", "recall_score", "f1_score"]
 
@@ -73,6 +73,14 @@ SELECT *, (row_number() OVER (ORDER BY {best_first("cv_")}, model))::INT AS cv_r
     cv_rank = 1 AS is_best
 FROM ({_FOLD_MEANS})"""
 
+_BY_METRIC = melt("means", [f"cv_{name}" for name in [*_CV_MEANS, "accuracy"]], "model")
+TUNING_GAINS = f"""
+WITH means AS ({_FOLD_MEANS}), figures AS ({_BY_METRIC})
+SELECT plain.model, plain.column_name AS metric, plain.value AS untuned, better.value AS tuned,
+    tuned - untuned AS gain
+FROM figures AS plain JOIN figures AS better
+    ON better.model = plain.model || '_tuned' AND better.column_name = plain.column_name"""
+
 _TESTED = "accuracy precision_macro recall_macro f1_macro recall_no recall_gt30 recall_lt30".split()
 MODEL_COMPARISON = f"""
 WITH {JUDGED}
