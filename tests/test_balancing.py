@@ -34,9 +34,10 @@ def test_the_search_in_a_cell_finds_all_that_is_nearest_and_within_reach(held_ro
         assert squares_from(point, held[own[own >= 0]]) == pytest.approx(own_squares[own >= 0])
 
 
-def test_neighbours_are_exact_across_cells_and_salts(spark, monkeypatch):
+@pytest.mark.parametrize("salts", [1, 6])
+def test_neighbours_are_exact_across_cells_and_salts(spark, monkeypatch, salts):
     monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 50)
-    monkeypatch.setattr(neighbours, "ROWS_PER_SALT", 500)
+    monkeypatch.setattr(neighbours, "ROWS_PER_SALT", 3000 // salts)
     points = uneven_points(3000)
     labels = np.where(np.arange(3000) < 2993, np.arange(3000) % 2, 2)
     rows = zip(labels.tolist(), range(3000), points.tolist())

@@ -1,4 +1,4 @@
-"""Contributions against their definitions: all coalitions for a forest, log odds for a line."""
+"""Contributions against their definitions: all coalitions for trees, log odds for a line."""
 
 from itertools import combinations
 from math import comb
@@ -10,9 +10,10 @@ from pyspark.ml.functions import vector_to_array
 
 from wardlight.models.coefficients import explain_logistic
 from wardlight.models.feature_sets import training_table
-from wardlight.models.learners import Forest, Logistic
+from wardlight.models.learners import Boosting, Forest, Logistic
 from wardlight.models.risk_model import RiskModel
-from wardlight.models.shapley import explain_forest, forest_nodes
+from wardlight.models.shapley import explain_trees
+from wardlight.models.tree_paths import leaf_paths
 from wardlight.plans import scoring, training
 
 FEATURES = ["a", "b", "c", "d"]
@@ -26,45 +27,59 @@ def train(spark):
     return training_table(spark.createDataFrame(table.reset_index(names="encounter_id")))
 
 
-def expected_shares(nodes: dict, node: int, x: np.ndarray, known: set) -> np.ndarray:
-    """A tree's prediction when only some features are known and the others are averaged out."""
-    if nodes["is_leaf"][node]:
-        return nodes["shares"][node]
-    feature, children = nodes["feature"][node], [nodes["left"][node], nodes["right"][node]]
-    if feature in known:
-        children = [children[int(x[feature] > nodes["threshold"][node])]]
-    below = [expected_shares(nodes, child, x, known) for child in children]
-    return np.average(below, axis=0, weights=nodes["cover"][children])
+def worth(paths: dict, x: np.ndarray, known: set) -> np.ndarray:
+    """The class scores when only some features are known and the others are averaged out."""
+    asked = np.take(x, paths["feature"])
+    passes = (paths["low"] < asked) & (asked <= paths["high"])
+    reached = np.where(np.isin(paths["feature"], list(known)), passes, paths["share"]).prod(axis=0)
+    return paths["value"] @ reached
 
 
-def worth(nodes: dict, x: np.ndarray, known: set) -> np.ndarray:
-    return np.mean([expected_shares(nodes, root, x, known) for root in nodes["roots"]], axis=0)
-
-
-def shapley_value(nodes: dict, x: np.ndarray, feature: int) -> np.ndarray:
+def shapley_value(paths: dict, x: np.ndarray, feature: int) -> np.ndarray:
     others = set(range(len(x))) - {feature}
     return sum(
-        (worth(nodes, x, {*known, feature}) - worth(nodes, x, set(known)))
+        (worth(paths, x, {*known, feature}) - worth(paths, x, set(known)))
         / (len(x) * comb(len(others), size))
         for size in range(len(x))
         for known in combinations(others, size)
     )
 
 
-def test_forest_contributions_are_the_shapley_values(train, folder):
-    forest = RiskModel.fit(train, Forest(trees=5, depth=5, groves=2))
-    forest.save(folder)
-    nodes = forest_nodes(forest, folder)
-    scored = forest.predict_vectors(forest.design.transform(train.where("encounter_id < 6")))
+def probabilities(p0: float, p1: float, p2: float) -> list[float]:
+    return [p0, p1, p2]
+
+
+def summed_log_odds(p0: float, p1: float, p2: float) -> list[float]:
+    readmitted, early = np.log((p1 + p2) / p0), np.log(p2 / p1)
+    return [-readmitted, readmitted - early, readmitted + early]
+
+
+@pytest.mark.parametrize(
+    "learner, trees_walked, class_scores",
+    [
+        pytest.param(Forest(trees=5, depth=5, groves=2), 5, probabilities, id="forest"),
+        pytest.param(Boosting(iterations=4, depth=5), 8, summed_log_odds, id="boosting"),
+    ],
+)
+def test_trees_give_the_shapley_values(train, folder, learner, trees_walked, class_scores):
+    model = RiskModel.fit(train, learner)
+    model.save(folder)
+    paths = leaf_paths(model, folder)
+    assert paths["share"].prod(axis=0).sum() == pytest.approx(trees_walked)
+    scored = model.predict_vectors(model.design.transform(train))
     scored = scored.withColumn("x", vector_to_array(scored.features))
-    explained = explain_forest(scored, forest, folder, top=4).toPandas()
-    assert len(explained) == 24
-    for row in explained.itertuples():
-        assert worth(nodes, row.x, {0, 1, 2, 3}) == pytest.approx([row.p0, row.p1, row.p2])
-        expected = shapley_value(nodes, row.x, FEATURES.index(row.feature))[row.predicted]
-        assert row.contribution == pytest.approx(expected)
-    for _, drivers in explained.sort_values("driver_rank").groupby("encounter_id"):
-        assert drivers.contribution.abs().is_monotonic_decreasing
+    # A few rows are worked out one by one, and many by their patterns.
+    for rows in (3, 200):
+        some = scored.where(scored.encounter_id < rows)
+        explained = explain_trees(some, model, folder, top=4).toPandas()
+        assert len(explained) == 4 * rows
+        for row in explained.itertuples():
+            scores = class_scores(row.p0, row.p1, row.p2)
+            assert worth(paths, row.x, {0, 1, 2, 3}) == pytest.approx(scores)
+            expected = shapley_value(paths, row.x, FEATURES.index(row.feature))[row.predicted]
+            assert row.contribution == pytest.approx(expected)
+        for _, strongest in explained.sort_values("driver_rank").groupby("encounter_id"):
+            assert strongest.contribution.abs().is_monotonic_decreasing
 
 
 def test_logistic_contributions_add_up_to_the_score_above_the_background(train):

@@ -18,6 +18,14 @@ def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
     assert Path(Folder.for_job(spark, "job", None).root).parent == shared
 
 
+def test_only_a_folder_of_the_librarys_own_is_written_over(spark, tmp_path):
+    own = Folder.for_job(spark, "job", str(tmp_path / "own"))
+    own.write_json("report.json", {})
+    assert Folder.for_job(spark, "job", own.root) == own
+    with pytest.raises(FileExistsError):
+        Folder.for_job(spark, "job", str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,12 +1,12 @@
-"""Exact Shapley values of a random forest's predictions.
+"""Exact Shapley values of the predictions of a forest or of boosted trees.
 
 These are the path-dependent values of Lundberg et al. (2020): a feature that is left out follows
 both branches of its splits in proportion to the training weight. A leaf's sum over all coalitions
-is the integral from 0 to 1 of a polynomial with one factor per feature on its path (Owen, 1972).
-Gauss-Legendre quadrature gives that exactly, so one walk of a tree explains a whole batch of rows.
+is the integral from 0 to 1 of a polynomial with one factor per feature on its path (Owen, 1972),
+which Gauss-Legendre quadrature gives exactly. Each task explains its own rows, a block at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,125 +16,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.functions.lookups import name_at
-from wardlight.models.risk_model import RiskModel, member_folder
-from wardlight.schema import CLASSES
-from wardlight.session import ship_with_tasks, union_all
+from wardlight.models.risk_model import RiskModel
+from wardlight.models.tree_paths import leaf_paths
+from wardlight.session import ship_with_tasks
 from wardlight.sources.folder import Folder
 
 ship_with_tasks(__name__)
 
-MAX_NODES = 2_000_000
-BLOCK_ROWS = 5_000
-
-# Arrays over the nodes of all trees; ``roots`` lists where each tree starts.
-Nodes = dict[str, np.ndarray]
-
-
-def forest_nodes(forest: RiskModel, stored_in: Folder) -> Nodes:
-    """The splits of a forest, which Python can reach only by way of its stored form."""
-    if not 0 < sum(grove.totalNumNodes for grove in forest.members) <= MAX_NODES:
-        raise ValueError(f"Only a forest of 1 to {MAX_NODES} nodes can be sent to every task.")
-    groves = [
-        member_folder(stored_in, number).read("data").withColumn("grove", F.lit(number))
-        for number in range(len(forest.members))
-    ]
-    table = (
-        union_all(groves)
-        .select("grove", "treeID", "nodeData.*", "nodeData.split.*")
-        .withColumn("threshold", F.get("leftCategoriesOrThreshold", 0))
-        .toArrow()
-        .sort_by([(name, "ascending") for name in ("grove", "treeID", "id")])
-    )
+# Leaves and rows that are worked on together; their arrays about fill a processor's cache.
+BLOCK_LEAVES = 32
+BLOCK_ROWS = 512
+
+Paths = dict[str, np.ndarray]
+
 
-    def column(name: str) -> np.ndarray:
-        return table[name].to_numpy()
-
-    tree_start = np.arange(len(table)) - column("id")
-    class_weights = np.zeros((len(table), len(CLASSES)))
-    class_weights[:, forest.classes] = np.stack(column("impurityStats"))
-    cover = class_weights.sum(axis=1)
-    return {
-        "roots": np.unique(tree_start),
-        "is_leaf": column("leftChild") < 0,
-        "left": tree_start + column("leftChild"),
-        "right": tree_start + column("rightChild"),
-        "feature": column("featureIndex"),
-        "threshold": column("threshold"),
-        "cover": cover,
-        "shares": class_weights / cover[:, None],
-        "depth": np.array(forest.learner.depth),
-    }
-
-
-def shapley_values(nodes: Nodes, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """For each row, every feature's contribution to the probability of that row's class."""
-    points, weights = np.polynomial.legendre.leggauss(max((nodes["depth"] + 1) // 2, 1))
-    t, weights = (points + 1) / 2, weights / 2
-    by_feature = np.ascontiguousarray(features.T)
-    values = np.zeros_like(by_feature)
-
-    def factor(share: float, follows: np.ndarray) -> np.ndarray:
-        return (share * (1 - t))[:, None] + t[:, None] * follows
-
-    def credit(share: float, follows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        if_follows = weights * (1 - share) / (share * (1 - t) + t)
-        return np.where(follows, if_follows @ leaves, (weights / (t - 1)) @ leaves)
-
-    def walk(node: int, product: np.ndarray, path: dict) -> np.ndarray:
-        """Credit the splits below ``node``, and return the sum of its leaves' polynomials.
-
-        ``path`` gives, per feature split on so far, the share of training weight that came this way
-        and which rows did. A further split on a feature replaces its factor and its credit.
-        """
-        if nodes["is_leaf"][node]:
-            return product * nodes["shares"][node][classes]
-        feature = nodes["feature"][node]
-        goes_left = by_feature[feature] <= nodes["threshold"][node]
-        earlier = path.get(feature)
-        share, follows = earlier or (1.0, True)
-        if earlier:
-            product = product / factor(*earlier)
-        total = 0.0
-        for child, goes in ((nodes["left"][node], goes_left), (nodes["right"][node], ~goes_left)):
-            step = (share * nodes["cover"][child] / nodes["cover"][node], follows & goes)
-            leaves = walk(child, product * factor(*step), path | {feature: step})
-            values[feature] += credit(*step, leaves)
-            total = total + leaves
-        if earlier:
-            values[feature] -= credit(*earlier, total)
-        return total
-
-    for root in nodes["roots"]:
-        walk(root, np.ones((len(t), len(features))), {})
-    return values.T / len(nodes["roots"])
-
-
-def explain_forest(
-    scored: DataFrame, forest: RiskModel, stored_in: Folder, top: int = 10
+def explain_trees(
+    scored: DataFrame, model: RiskModel, stored_in: Folder, top: int = 10
 ) -> DataFrame:
     """Repeat each scored vector for the ``top`` features that move its predicted class most.
 
-    Over all features, a row's ``contribution`` values add up to that class's probability less the
-    forest's weighted training mean of it.
+    Over all features, a row's ``contribution`` values add up to that class's score, as defined by
+    ``leaf_paths``, less the score's weighted mean in training.
     """
-    nodes = scored.sparkSession.sparkContext.broadcast(forest_nodes(forest, stored_in))
+    paths = scored.sparkSession.sparkContext.broadcast(leaf_paths(model, stored_in))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                yield _strongest(batch.slice(start, BLOCK_ROWS), nodes.value, top)
+        return (_strongest(batch, paths.value, top) for batch in batches)
 
     added = StructType.fromDDL("driver_rank int, feature int, contribution double")
     return (
         scored.withColumn("features", vector_to_array(F.col("features")))
         .mapInArrow(explain, StructType([*scored.drop("features").schema, *added]))
-        .withColumn("feature", name_at(map(str, forest.design.features()), F.col("feature")))
+        .withColumn("feature", name_at(map(str, model.design.features()), F.col("feature")))
     )
 
 
-def _strongest(rows: pa.RecordBatch, nodes: Nodes, top: int) -> pa.RecordBatch:
+def _strongest(rows: pa.RecordBatch, paths: Paths, top: int) -> pa.RecordBatch:
     features = rows["features"].flatten().to_numpy().reshape(len(rows), -1)
-    values = shapley_values(nodes, features, rows["predicted"].to_numpy())
+    values = _shapley_values(paths, features, rows["predicted"].to_numpy())
     order = np.argsort(-np.abs(values), axis=1, kind="stable")[:, :top]
     row, place = np.indices(order.shape, dtype=np.int32).reshape(2, -1)
     return (
@@ -144,3 +63,49 @@ def _strongest(rows: pa.RecordBatch, nodes: Nodes, top: int) -> pa.RecordBatch:
         .append_column("feature", pa.array(order.ravel(), pa.int32()))
         .append_column("contribution", pa.array(values[row, order.ravel()]))
     )
+
+
+def _shapley_values(paths: Paths, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """By row and feature, the contribution to the score of that row's class."""
+    values = np.zeros_like(features)
+    blocks = [slice(start, start + BLOCK_ROWS) for start in range(0, len(features), BLOCK_ROWS)]
+    by_feature = [features[rows].T.copy() for rows in blocks]
+    for start in range(0, paths["value"].shape[1], BLOCK_LEAVES):
+        path = {name: array[:, start : start + BLOCK_LEAVES] for name, array in paths.items()}
+        credit = _credit_lookup(path["share"][:, :, None], len(features))
+        to_features = np.eye(features.shape[1])[path["feature"].ravel()]
+        for rows, columns in zip(blocks, by_feature):
+            x = columns[path["feature"]]
+            passes = (path["low"][:, :, None] < x) & (x <= path["high"][:, :, None])
+            credits = credit(passes)
+            credits *= path["value"].T.take(classes[rows], axis=1)
+            values[rows] += credits.reshape(len(to_features), -1).T @ to_features
+    return values
+
+
+def _credit_lookup(share: np.ndarray, rows: int) -> Callable[[np.ndarray], np.ndarray]:
+    """From which conditions are passed to each one's Shapley value in reaching its leaf.
+
+    All arrays are by condition, leaf and row. With more rows than there are patterns of passing,
+    each pattern is worked out once.
+    """
+    length, leaves, _ = share.shape
+
+    def credit(passes: np.ndarray) -> np.ndarray:
+        gain, others = passes - share, 0.0
+        for point, weight in zip(*np.polynomial.legendre.leggauss((length + 1) // 2)):
+            factors = share + gain * ((point + 1) / 2)
+            others += weight / 2 * factors.prod(axis=0) / factors
+        return gain * others
+
+    if rows < 2**length:
+        return credit
+    bits = (2 ** np.arange(length)).astype(np.min_scalar_type(2**length))[:, None, None]
+    table = credit(np.arange(2**length) & bits > 0).reshape(length, -1)
+    first_of_leaf = 2**length * np.arange(leaves)[:, None]
+
+    def look_up(passes: np.ndarray) -> np.ndarray:
+        pattern = (passes * bits).sum(axis=0, dtype=bits.dtype)
+        return table.take(first_of_leaf + pattern, axis=1, mode="clip")
+
+    return look_up

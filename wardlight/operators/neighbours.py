@@ -41,13 +41,14 @@ def nearest_rows(points: DataFrame, k: int, size: int) -> DataFrame:
     ``points`` has ``size`` rows of an int ``label`` from a small set, a unique long ``id`` and a
     ``point`` array of doubles. The distance is Euclidean, and the nearest neighbour comes first.
     """
-    # Copies of a point are each other's neighbours. Only the first few of each salt need a search,
-    # so a point that holds much of the table never crowds a cell.
+    # Copies of a point are each other's neighbours. Only the first k + 1 of each salt take part in
+    # the search, so a point that holds much of the table never crowds a cell.
     salt = random_index(ceil(size / ROWS_PER_SALT), "copies", 0, "id")
-    copies = Window.partitionBy("label", salt, F.xxhash64("point"), "point").orderBy("id")
+    copies = Window.partitionBy(F.xxhash64("point"), "label", salt, "point").orderBy("id")
     earlier_copies = F.array(*(F.lag("id", step).over(copies) for step in range(1, k + 1)))
-    rows = checkpoint(points.select("label", "id", "point", earlier_copies.alias("neighbour_ids")))
-    is_settled = F.col("neighbour_ids")[k - 1].isNotNull()
+    settled = F.when(F.row_number().over(copies) > k + 1, earlier_copies)
+    rows = checkpoint(points.select("label", "id", "point", settled.alias("neighbour_ids")))
+    is_settled = F.isnotnull("neighbour_ids")
 
     found = _search(rows.where(~is_settled).drop("neighbour_ids"), k + 1, size)
     nearest_first = F.sort_array(F.flatten(F.collect_list("nearest"))).id

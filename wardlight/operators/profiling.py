@@ -86,19 +86,23 @@ def sketch_columns(frame: DataFrame) -> DataFrame:
 
     Each task sends only fixed-size sketches to the shuffle, however many distinct values it saw.
     """
+    # Given text, the sketch would decode each value and skip the empty one, so it gets hashes. They
+    # are made beforehand, because Spark interprets whatever stands inside a sketch aggregate.
+    hashed = frame.withColumns(
+        {f"_{name}_hash": F.when(F.isnotnull(name), F.xxhash64(name)) for name in frame.columns}
+    )
 
     def sketches(field: StructField) -> Column:
-        column, ranks = F.col(field.name), F.lit(None).cast("binary")
+        hashes, ranks = F.col(f"_{field.name}_hash"), F.lit(None).cast("binary")
         if isinstance(field.dataType, IntegralType):
-            ranks = F.kll_sketch_agg_bigint(column, KLL_SIZE)
-        # Given text, the sketch would decode each value and skip the empty one; a hash is cheaper.
-        hashes = F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_LOG_BUCKETS)
-        return F.struct(F.lit(field.name), F.count(column), hashes, ranks)
+            ranks = F.kll_sketch_agg_bigint(field.name, KLL_SIZE)
+        distinct = F.hll_sketch_agg(hashes, HLL_LOG_BUCKETS)
+        return F.struct(F.lit(field.name), F.count(hashes), distinct, ranks)
 
     estimates = F.kll_sketch_get_quantile_bigint("ranks", F.lit(list(QUARTILES.values())))
     quartiles = F.when(F.col("non_null_count") > 0, estimates)
     return (
-        frame.agg(F.array(*map(sketches, frame.schema)).alias("sketches"))
+        hashed.agg(F.array(*map(sketches, frame.schema)).alias("sketches"))
         .select(F.inline("sketches").alias("column_name", "non_null_count", "hashes", "ranks"))
         .select(
             "column_name",
@@ -131,21 +135,16 @@ def rare_values(frame: DataFrame, below_pct: float = 1) -> DataFrame:
     )
 
 
-def rare_value_summary(frame: DataFrame, below_pct: float = 1) -> DataFrame:
-    """``rare_values`` as one row per column, listing the values with the commonest first.
+def rare_value_summary(rare: DataFrame, list_values: bool = False) -> DataFrame:
+    """``rare_values`` summed up in one row per column.
 
-    The list holds all of a column's rare values. Drop it, or use ``rare_values`` itself, where a
-    column is close to free text.
+    ``list_values`` adds all of a column's rare values as one list, commonest first. That gathers
+    them in one task, so it doesn't suit a column that is close to free text.
     """
     commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("n"), "value")))
-    return (
-        rare_values(frame, below_pct)
-        .groupBy("column_name", "n_categories")
-        .agg(
-            F.count("*").alias("n_rare"),
-            commonest_first.value.alias("rare_values"),
-            F.sum("pct").alias("rare_pct"),
-        )
+    listed = [commonest_first.value.alias("rare_values")] if list_values else []
+    return rare.groupBy("column_name", "n_categories").agg(
+        F.count("*").alias("n_rare"), *listed, F.sum("pct").alias("rare_pct")
     )
 
 

@@ -59,7 +59,8 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rare_categories(spark: SparkSession, data_dir: str, below_pct: float = 1.0) -> DataFrame:
     """List, in one row for each text column, the values that fill less than 1% of it."""
-    return profiling.rare_value_summary(read_train(spark, data_dir), below_pct)
+    rare = profiling.rare_values(read_train(spark, data_dir), below_pct)
+    return profiling.rare_value_summary(rare, list_values=True)
 
 
 def rare_category_values(spark: SparkSession, data_dir: str, below_pct: float = 1.0) -> DataFrame:

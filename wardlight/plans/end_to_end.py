@@ -19,9 +19,10 @@ from wardlight.operators import quality
 from wardlight.operators.cohort import TEST, TRAIN, stack
 from wardlight.operators.encoding import OneHotEncoding
 from wardlight.plans.feature_tables import encode_sets
-from wardlight.plans.ingestion import load_and_split
+from wardlight.plans.ingestion import split_deliveries
 from wardlight.schema import ACTIVE_CATEGORIES, ENCOUNTER_ID, PROBABILITY_COLUMNS
 from wardlight.sources.folder import Folder
+from wardlight.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +54,11 @@ def raw_to_risk_scores(
     if stage is not None and stage not in STAGE_RESULTS:
         raise ValueError(f"Unknown stage {stage!r}; choose from {', '.join(STAGE_RESULTS)}.")
     root = Folder.for_job(spark, "risk-scores", output)
+    lines = read_table(spark, data_dir, "extract_lines")
     deliveries = Folder(spark, data_dir).fingerprint("extract_lines.parquet")
     stages = {
         "load": (
-            partial(load_and_split, spark, data_dir, root.path("load"), test_share, seed),
+            partial(split_deliveries, root / "load", lines, test_share, seed),
             {"deliveries": [str(data_dir), *deliveries], "test_share": test_share, "seed": seed},
         ),
         "features": (partial(_encode, root, min_frequency), {"min_frequency": min_frequency}),

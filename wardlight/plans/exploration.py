@@ -13,8 +13,8 @@ from wardlight.operators.cohort import labelled, stack, unlabelled
 from wardlight.plans import risk_tables
 from wardlight.plans.associations import count_correlations
 from wardlight.plans.data_quality import measured_columns
-from wardlight.schema import DIAGNOSIS_COLUMNS, DRUG_COLUMNS, OUTCOME
-from wardlight.session import run_together
+from wardlight.schema import DIAGNOSIS_COLUMNS, DRUG_COLUMNS, ENCOUNTER_ID, OUTCOME
+from wardlight.session import run_together, use_all_cores
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table, read_test, read_train
 
@@ -33,16 +33,18 @@ ENRICHED_CATEGORIES = (
 )
 
 
-def enrich_for_exploration(cohort: DataFrame) -> DataFrame:
+def enrich_for_exploration(cohort: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Codes as broad groups and drugs as Yes or No, plus comorbidity and dose-change features.
 
-    The cohort must have its ``specialty_group``, which becomes ``specialty_logic``.
+    The dictionary's group of each specialty is added as ``specialty_logic``.
     """
     states = F.col("_drug_states")
     dose_changed = medications.any_equal_to(states, medications.DOSE_CHANGES)
     return (
-        enrichment.group_diagnoses(cohort.withColumn("_drug_states", medications.drug_states()))
+        enrichment.with_specialty_group(cohort, dictionary)
         .withColumnRenamed("specialty_group", "specialty_logic")
+        .withColumn("_drug_states", medications.drug_states())
+        .transform(enrichment.group_diagnoses)
         .withColumns(
             {
                 **comorbidities(DIAGNOSIS_COLUMNS),
@@ -74,11 +76,10 @@ def explore_cohort_report(
     train, test = read_train(spark, data_dir), read_test(spark, data_dir)
     quality.require_encounter_sets(train, test)
     dictionary = read_table(spark, data_dir, "specialty_groups")
-    cohort = enrichment.with_specialty_group(labelled(train), dictionary)
     sections = [
-        partial(_store_feature_reports, folder, cohort),
+        partial(_store_feature_reports, folder, labelled(train), dictionary),
         partial(_store_quality_reports, folder, train, test),
-        partial(_store_outcome_reports, folder, cohort),
+        partial(_store_outcome_reports, folder, labelled(train), dictionary),
     ]
     return run_together(spark, sections)[0]
 
@@ -97,12 +98,12 @@ def _store_quality_reports(folder: Folder, train: DataFrame, test: DataFrame) ->
     folder.write("missing_values", profiling.missing_values(stored["column_profile"]))
 
 
-def _store_outcome_reports(folder: Folder, cohort: DataFrame) -> None:
+def _store_outcome_reports(folder: Folder, cohort: DataFrame, dictionary: DataFrame) -> None:
     folder.write_all(
         {
             "rates_by_demographics": rates.outcome_rates(cohort, risk_tables.DEMOGRAPHICS),
             "rates_by_diagnosis": risk_tables.diagnosis_rates(cohort),
-            "rates_by_care_context": risk_tables.care_context_rates(cohort),
+            "rates_by_care_context": risk_tables.care_context_rates(cohort, dictionary),
             "rates_by_a1c_result": risk_tables.a1c_rates(cohort),
             "rates_by_medication": risk_tables.medication_rates(cohort),
             "correlation_matrix": count_correlations(cohort),
@@ -110,8 +111,9 @@ def _store_outcome_reports(folder: Folder, cohort: DataFrame) -> None:
     )
 
 
-def _store_feature_reports(folder: Folder, cohort: DataFrame) -> DataFrame:
-    enriched = folder.write("enriched_cohort", enrich_for_exploration(cohort))
+def _store_feature_reports(folder: Folder, cohort: DataFrame, dictionary: DataFrame) -> DataFrame:
+    enriched = enrich_for_exploration(use_all_cores(cohort, ENCOUNTER_ID), dictionary)
+    enriched = folder.write("enriched_cohort", enriched)
     measured = measured_columns(enriched.drop("label"))
 
     def influence() -> DataFrame:
@@ -122,7 +124,8 @@ def _store_feature_reports(folder: Folder, cohort: DataFrame) -> DataFrame:
             "numeric_outliers": partial(profiling.outlier_summary, enriched, measured),
             "feature_influence": influence,
             "association_matrix": association.cramers_v_matrix(enriched, ENRICHED_CATEGORIES),
-            "rare_categories": profiling.rare_value_summary(enriched),
+            "rare_category_values": profiling.rare_values(enriched),
         }
     )
+    folder.write("rare_categories", profiling.rare_value_summary(stored["rare_category_values"]))
     return stored["feature_influence"]

@@ -1,5 +1,8 @@
 """Transforms that are fitted on train and applied to both sets."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from wardlight.operators.cohort import TEST, TRAIN, stack, unstack
 from wardlight.operators.encoding import OneHotEncoding, full_layout, with_safe_names
 from wardlight.operators.support import SupportRule
 from wardlight.schema import COUNT_COLUMNS, ENCOUNTER_ID
+from wardlight.session import run_together
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_test, read_train
 
@@ -50,14 +54,26 @@ def category_support_report(
     ``test``.
     """
     folder = Folder.for_job(spark, "support", output)
-    train, test, rules = read_train(spark, data_dir), read_test(spark, data_dir), RAW_SUPPORT_RULES
+    train, test = read_train(spark, data_dir), read_test(spark, data_dir)
+    train, test = limit_categories(folder, train, test, RAW_SUPPORT_RULES)
+    folder.write_all({TRAIN: train, TEST: test})
+    return folder.read("support_report").drop("donor_value")
+
+
+def limit_categories(
+    folder: Folder, train: DataFrame, test: DataFrame, rules: Sequence[SupportRule]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sets with their thin categories collapsed; stores ``support`` and ``support_report``."""
     fitted = folder.write("support", support.fit_support(train, rules))
-    report = folder.write("support_report", support.support_report(test, fitted, rules))
-    mapped = unstack(support.apply_support(stack(train, test), fitted, rules))
-    folder.write_all(
-        {TRAIN: support.donate_fallback_rows(mapped[TRAIN], report, rules), TEST: mapped[TEST]}
+    report, train, test = run_together(
+        folder.spark,
+        [
+            partial(folder.write, "support_report", support.support_report(test, fitted, rules)),
+            partial(support.apply_support, train, fitted, rules),
+            partial(support.apply_support, test, fitted, rules),
+        ],
     )
-    return report.drop("donor_value")
+    return support.donate_fallback_rows(train, report, rules), test
 
 
 def encoded_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:

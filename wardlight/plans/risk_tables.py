@@ -28,15 +28,15 @@ def diagnosis_rates(cohort: DataFrame) -> DataFrame:
     )
 
 
-def care_context_rates(cohort: DataFrame) -> DataFrame:
-    """Outcome rates by payer, source, specialty and dose change; needs ``specialty_group``."""
+def care_context_rates(cohort: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Outcome rates by payer, source, the dictionary's specialty group and dose change."""
     attributes = {
         "payer": care_context.payer_group(),
         "admission_source": care_context.admission_source_group(keep_minor=True),
         "specialty": F.col("specialty_group"),
         "med_adjusted": F.when(medications.dose_was_changed(), "Yes").otherwise("No"),
     }
-    return rates.outcome_rates(cohort, attributes)
+    return rates.outcome_rates(enrichment.with_specialty_group(cohort, dictionary), attributes)
 
 
 def a1c_rates(cohort: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def risk_by_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_care_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show outcome rates by payer group, admission source, specialty group and dose change."""
-    return care_context_rates(_cohort_with_specialty(spark, data_dir))
+    dictionary = read_table(spark, data_dir, "specialty_groups")
+    return care_context_rates(labelled(read_train(spark, data_dir)), dictionary)
 
 
 def risk_by_a1c_result(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,10 @@ def age_specialty_risk_extremes(
     spark: SparkSession, data_dir: str, min_rows: int = 50, each_side: int = 15
 ) -> DataFrame:
     """Find the riskiest and the safest combinations of specialty group and age band."""
+    dictionary = read_table(spark, data_dir, "specialty_groups")
+    cohort = enrichment.with_specialty_group(labelled(read_train(spark, data_dir)), dictionary)
     interaction = enrichment.specialty_by_age("specialty_group").alias("interaction")
-    risks = rates.readmission_risk(_cohort_with_specialty(spark, data_dir), [interaction], min_rows)
+    risks = rates.readmission_risk(cohort, [interaction], min_rows)
     return rates.risk_extremes(risks, "interaction", each_side)
 
 
@@ -107,8 +110,3 @@ def diagnosis_triad_risk(spark: SparkSession, data_dir: str, min_rows: int = 100
     # The 14 disease categories form at most 560 triples.
     rank = summary_rank(F.desc("risk_rate"), "triad")
     return rates.readmission_risk(cohort, [triad], min_rows).withColumn("risk_rank", rank)
-
-
-def _cohort_with_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
-    dictionary = read_table(spark, data_dir, "specialty_groups")
-    return enrichment.with_specialty_group(labelled(read_train(spark, data_dir)), dictionary)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.probabilities import confidence
 from wardlight.models.coefficients import explain_logistic
-from wardlight.models.feature_sets import clinical_features, training_table
+from wardlight.models.feature_sets import clinical_features, scoring_features, training_table
 from wardlight.models.learners import Forest, Learner, Logistic
 from wardlight.models.linear import LinearModel
 from wardlight.models.risk_model import RiskModel
-from wardlight.models.shapley import explain_forest
+from wardlight.models.shapley import explain_trees
 from wardlight.operators.cohort import labelled
 from wardlight.operators.splitting import uniform_sample
 from wardlight.operators.triage import CASE_COLUMNS, telling_cases
@@ -46,7 +46,7 @@ def linear_attribution(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 def score_trained_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
     """Score every test encounter with a model that a training, selection or tuning job stored."""
     model = RiskModel.load(Folder(spark, model_dir))
-    return model.predict(_spread_features(read_test(spark, data_dir)))
+    return model.predict(scoring_features(read_test(spark, data_dir)))
 
 
 def tree_attribution(
@@ -56,18 +56,17 @@ def tree_attribution(
     model_dir: str | None = None,
     top: int = 10,
 ) -> DataFrame:
-    """Explain each test prediction of a forest by its largest Shapley contributions.
+    """Explain each test prediction of a tree model by its largest Shapley contributions.
 
-    The forest is read from ``model_dir``, or else trained and stored as ``model``. A contribution
-    is in points of the predicted class's probability. Stores the ``attributions``.
+    A forest or boosted model is read from ``model_dir``, or else a forest is trained and stored as
+    ``model``. A forest's contributions are to the predicted class's probability, and boosted ones
+    are in log odds. Stores the ``attributions``.
     """
     folder = Folder.for_job(spark, "tree-attribution", output)
-    forest, stored_in = _stored_model(folder, data_dir, model_dir, Forest())
-    if forest.learner.kind != Forest.kind:
-        raise ValueError(f"Expected a forest, but found a {forest.learner.kind} model.")
-    vectors = forest.design.transform(_spread_features(read_test(spark, data_dir)))
-    scored = forest.predict_vectors(vectors).select(ENCOUNTER_ID, "predicted", "features")
-    explained = explain_forest(scored, forest, stored_in, top)
+    model, stored_in = _stored_model(folder, data_dir, model_dir, Forest())
+    vectors = model.design.transform(scoring_features(read_test(spark, data_dir)))
+    scored = model.predict_vectors(vectors).select(ENCOUNTER_ID, "predicted", "features")
+    explained = explain_trees(scored, model, stored_in, top)
     columns = [ENCOUNTER_ID, "driver_rank", "predicted", "feature", "contribution"]
     return folder.write("attributions", explained.select(*columns))
 
@@ -82,27 +81,20 @@ def explain_representative_cases(
 ) -> DataFrame:
     """Explain a model's surest hit, least sure case and surest miss on test.
 
-    A logistic model or a forest is read from ``model_dir``, or else a logistic one is trained. Its
-    contributions are measured against a uniform sample of the training encounters; a forest's are
-    Shapley values.
+    The model is read from ``model_dir``, or else a logistic one is trained. Its contributions are
+    measured against a uniform sample of the training encounters; a tree model's are Shapley values.
     """
     folder = Folder.for_job(spark, "cases", output)
     model, stored_in = _stored_model(folder, data_dir, model_dir, Logistic())
-    if model.learner.kind not in (Logistic.kind, Forest.kind):
-        raise ValueError(f"A {model.learner.kind} model can't be explained.")
-    vectors = model.design.transform(_spread_features(labelled(read_test(spark, data_dir))))
+    vectors = model.design.transform(scoring_features(labelled(read_test(spark, data_dir))))
     scored = model.predict_vectors(vectors).withColumn("confidence", confidence())
     cases = telling_cases(checkpoint(scored), by=[]).select(*CASE_COLUMNS, "features")
-    if model.learner.kind == Forest.kind:
-        return explain_forest(cases, model, stored_in, top)
+    if not isinstance(model.learner, Logistic):
+        return explain_trees(cases, model, stored_in, top)
     background = uniform_sample(labelled(read_train(spark, data_dir)), background_rows)
     return explain_logistic(cases, model, clinical_features(background), top)
 
 
-def _spread_features(encounters: DataFrame) -> DataFrame:
-    return clinical_features(use_all_cores(encounters, ENCOUNTER_ID))
-
-
 def _stored_model(
     folder: Folder, data_dir: str, model_dir: str | None, default: Learner
 ) -> tuple[RiskModel, Folder]:

@@ -9,8 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlight import __version__
 from wardlight.session import run_together, shared_folder
 
+MARKER = "_wardlight.json"
+
 TableOrMaker = DataFrame | Callable[[], DataFrame]
 
 
@@ -23,8 +26,18 @@ class Folder:
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output: str | None) -> "Folder":
-        """The folder ``output``, or without one a new folder under the cluster's shared folder."""
-        return cls(spark, str(output or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"))
+        """The folder ``output``, or without one a new folder under the cluster's shared folder.
+
+        A rerun replaces a job's tables. So that this never hits anyone else's files, a folder is
+        refused unless it is new, empty or marked by an earlier job.
+        """
+        folder = cls(spark, str(output or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"))
+        if not folder.has(MARKER):
+            file_system, root = folder._locate(".")
+            if file_system.exists(root) and len(file_system.listStatus(root)):
+                raise FileExistsError(f"{folder.root} holds files that no wardlight job wrote.")
+            folder.write_json(MARKER, {"first_job": job, "version": __version__})
+        return folder
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, self.path(name))

@@ -1,9 +1,12 @@
 """Keeping a current encounter table up to date as deliveries arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlight.schema import ENCOUNTER_ID, ENCOUNTER_SCHEMA, EXTRACT_LINE_SCHEMA
+from wardlight.session import run_together
 from wardlight.sources import extracts
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import stream_table
@@ -25,20 +28,21 @@ def merge_extract_deliveries(
     """Merge each arriving delivery into the table ``current``, corrections and late files included.
 
     All lines of a delivery must arrive in the same micro-batch. The newest version of an encounter
-    wins whenever it arrives, so order and repeats don't matter. Lines that can't be used go to
-    ``quarantined_lines`` with the reason. A batch rewrites only the ``buckets`` that its runs of
+    wins whenever it arrives, so order and repeats don't matter. Files and lines that can't be used
+    go to ``quarantined_*`` with the reason. A batch rewrites only the ``buckets`` that its runs of
     consecutive ids fall in; choose enough of them for each to stay within a few gigabytes.
     """
     folder = Folder.for_job(spark, "deliveries", output)
     current = KeyedTable(folder, "current", CURRENT_SCHEMA, [ENCOUNTER_ID], buckets, ids_per_run)
 
     def merge_batch(lines: DataFrame, batch_id: int) -> None:
-        try:
-            parsed = extracts.parse_lines(lines.persist())
-            folder.write(f"quarantined_lines/batch_id={batch_id}", extracts.rejected_lines(parsed))
-            current.merge(extracts.accepted_rows(parsed), batch_id, _keep_newest)
-        finally:
-            lines.unpersist()
+        parsed, batch = extracts.parse_lines(lines), f"batch_id={batch_id}"
+        rejected = {
+            f"quarantined_files/{batch}": extracts.rejected_files(lines),
+            f"quarantined_lines/{batch}": extracts.rejected_lines(parsed),
+        }
+        merge = partial(current.merge, extracts.accepted_rows(parsed), batch_id, _keep_newest)
+        run_together(spark, [merge, partial(folder.write_all, rejected)])
 
     arriving = stream_table(spark, data_dir, "extract_lines", EXTRACT_LINE_SCHEMA, files_per_batch)
     finish(start(arriving.writeStream.foreachBatch(merge_batch), folder, "current"))
