@@ -47,13 +47,14 @@ class Feature(NamedTuple):
 class IndicatorDesign:
     """For linear models: an indicator per category, scaled to unit variance, then the numbers.
 
-    Indicators aren't centred, which keeps the vectors sparse and only shifts the intercepts. Those
-    in the ``active_categories`` of an encoded table are taken as they are.
+    Indicators aren't centred, which keeps the vectors sparse and only shifts the intercepts. If
+    the table ``is_encoded`` already, those in its ``active_categories`` are taken as they are.
     """
 
     kind: ClassVar[str] = "indicators"
 
     text_columns: list[str]
+    is_encoded: bool
     shares: dict[str, float]
     scales: Scales
 
@@ -61,16 +62,16 @@ class IndicatorDesign:
     def fit(cls, train: DataFrame, sizes: ClassSizes, min_share: float) -> Self:
         """Fit on a feature table whose classes have the given sizes."""
         features, rows = features_only(train), sum(sizes.values())
-        texts = text_columns(features)
+        texts, is_encoded = text_columns(features), ACTIVE_CATEGORIES in features.columns
         common = (
-            features.select(F.explode(_indicator_names(features, texts)).alias("name"))
+            features.select(F.explode(_indicator_names(texts, is_encoded)).alias("name"))
             .groupBy("name")
             .count()
             .where((F.col("name") != "") & (F.col("count") >= min_share * rows))
         )
         counts = sorted(collect_bounded(common, MAX_CATEGORIES, _TOO_MANY))
         shares = {name: count / rows for name, count in counts}
-        return cls(texts, shares, fit_scales(features, numeric_columns(features)))
+        return cls(texts, is_encoded, shares, fit_scales(features, numeric_columns(features)))
 
     def features(self) -> list[Feature]:
         """What each element of the vector stands for."""
@@ -79,18 +80,19 @@ class IndicatorDesign:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the feature columns by the vector."""
-        require_columns(frame, [*self.text_columns, *self.scales], "The feature table")
+        categories = self.text_columns + ([ACTIVE_CATEGORIES] if self.is_encoded else [])
+        require_columns(frame, [*categories, *self.scales], "The feature table")
         if not self.shares:
-            return _assembled(frame, [], self.scales).drop(*self.text_columns, ACTIVE_CATEGORIES)
+            return _assembled(frame.drop(*categories), [], self.scales)
         factors = [1 / (sqrt(share * (1 - share)) or 1) for share in self.shares.values()]
         steps = [
             CountVectorizerModel.from_vocabulary(list(self.shares), "_names", "_hot", binary=True),
             ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol="_hot", outputCol="_z"),
         ]
-        frame = frame.withColumn("_names", _indicator_names(frame, self.text_columns))
+        frame = frame.withColumn("_names", _indicator_names(self.text_columns, self.is_encoded))
         for step in steps:
             frame = step.transform(frame).drop(step.getInputCol())
-        return _assembled(frame, ["_z"], self.scales).drop(*self.text_columns, ACTIVE_CATEGORIES)
+        return _assembled(frame.drop(*categories), ["_z"], self.scales)
 
 
 @dataclass(frozen=True)
@@ -138,11 +140,11 @@ Design = IndicatorDesign | RiskOrderDesign
 DESIGNS = {design.kind: design for design in (IndicatorDesign, RiskOrderDesign)}
 
 
-def _indicator_names(frame: DataFrame, texts: Sequence[str]) -> Column:
+def _indicator_names(texts: Sequence[str], is_encoded: bool) -> Column:
     """A row's indicators as ``column=category``, with empty text in place of a null category."""
     named = [or_else(F.concat(F.lit(f"{name}="), name), "") for name in texts]
     names = F.array(*named).cast("array<string>")
-    return F.concat(names, ACTIVE_CATEGORIES) if ACTIVE_CATEGORIES in frame.columns else names
+    return F.concat(names, ACTIVE_CATEGORIES) if is_encoded else names
 
 
 def _assembled(frame: DataFrame, leading: Sequence[str], scales: Scales) -> DataFrame:

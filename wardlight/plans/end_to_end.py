@@ -17,10 +17,9 @@ from wardlight.models.learners import Logistic
 from wardlight.models.risk_model import RiskModel
 from wardlight.operators import quality
 from wardlight.operators.cohort import TEST, TRAIN, stack
-from wardlight.operators.encoding import OneHotEncoding
-from wardlight.plans.feature_tables import encode_sets
+from wardlight.plans.feature_tables import encode_sets, read_encoded_sets
 from wardlight.plans.ingestion import split_deliveries
-from wardlight.schema import ACTIVE_CATEGORIES, ENCOUNTER_ID, PROBABILITY_COLUMNS
+from wardlight.schema import ENCOUNTER_ID, PROBABILITY_COLUMNS
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table
 
@@ -97,24 +96,15 @@ def _encode(root: Folder, min_frequency: int) -> None:
     encode_sets(loaded.read(TRAIN), loaded.read(TEST), root / "features", min_frequency)
 
 
-def _encoded_sets(root: Folder) -> tuple[DataFrame, DataFrame]:
-    folder = root / "features"
-    train, test = folder.read(TRAIN), folder.read(TEST)
-    numeric = OneHotEncoding.load(folder / "encoding").numeric_columns
-    expected = [ENCOUNTER_ID, "label", ACTIVE_CATEGORIES, *numeric]
-    quality.require_columns(train, expected, "Encoded train")
-    quality.require_aligned(train, test)
-    return train, test
-
-
 def _train(root: Folder) -> None:
-    train, _ = _encoded_sets(root)
+    train, _ = read_encoded_sets(root / "features")
     model = RiskModel.fit(training_table(train), Logistic(min_category_share=0.0))
     model.save(root / "train" / "model")
     (root / "train").write("top_features", model.top_features(root.spark))
 
 
 def _score(root: Folder) -> None:
-    scores = RiskModel.load(root / "train" / "model").predict(stack(*_encoded_sets(root)))
+    both = stack(*read_encoded_sets(root / "features"))
+    scores = RiskModel.load(root / "train" / "model").predict(both)
     columns = [ENCOUNTER_ID, "dataset", "label", *PROBABILITY_COLUMNS, "predicted"]
     (root / "score").write("scores", scores.select(*columns))

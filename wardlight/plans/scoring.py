@@ -13,6 +13,7 @@ from wardlight.models.shapley import explain_trees
 from wardlight.operators.cohort import labelled
 from wardlight.operators.splitting import uniform_sample
 from wardlight.operators.triage import CASE_COLUMNS, telling_cases
+from wardlight.plans.feature_tables import read_encoded_sets
 from wardlight.schema import ENCOUNTER_ID, PROBABILITY_COLUMNS
 from wardlight.session import checkpoint, use_all_cores
 from wardlight.sources.folder import Folder
@@ -43,9 +44,16 @@ def linear_attribution(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     return explained.select(ENCOUNTER_ID, "driver_rank", "predicted", "term", "contribution")
 
 
-def score_trained_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Score every test encounter with a model that a training, selection or tuning job stored."""
+def score_trained_model(
+    spark: SparkSession, data_dir: str, model_dir: str, features_dir: str | None = None
+) -> DataFrame:
+    """Score every test encounter with a model that a training, selection or tuning job stored.
+
+    A model that learnt from stored encoded tables needs their ``features_dir`` again.
+    """
     model = RiskModel.load(Folder(spark, model_dir))
+    if features_dir:
+        return model.predict(read_encoded_sets(Folder(spark, features_dir))[1])
     return model.predict(scoring_features(read_test(spark, data_dir)))
 
 

@@ -4,7 +4,9 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
+from platform import python_version
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 from wardlight import __version__
 from wardlight.session import run_together, shared_folder
 
-MARKER = "_wardlight.json"
+RUN_RECORD = "_wardlight_run.json"
 
 TableOrMaker = DataFrame | Callable[[], DataFrame]
 
@@ -29,14 +31,17 @@ class Folder:
         """The folder ``output``, or without one a new folder under the cluster's shared folder.
 
         A rerun replaces a job's tables. So that this never hits anyone else's files, a folder is
-        refused unless it is new, empty or marked by an earlier job.
+        refused unless it is new, empty or holds the ``RUN_RECORD`` of an earlier job. The record
+        says what ran last, when, and on which versions.
         """
         folder = cls(spark, str(output or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"))
-        if not folder.has(MARKER):
-            file_system, root = folder._locate(".")
-            if file_system.exists(root) and len(file_system.listStatus(root)):
-                raise FileExistsError(f"{folder.root} holds files that no wardlight job wrote.")
-            folder.write_json(MARKER, {"first_job": job, "version": __version__})
+        file_system, root = folder._locate(".")
+        is_in_use = file_system.exists(root) and len(file_system.listStatus(root)) > 0
+        if is_in_use and not folder.has(RUN_RECORD):
+            raise FileExistsError(f"{folder.root} holds files that no wardlight job wrote.")
+        versions = {"wardlight": __version__, "spark": spark.version, "python": python_version()}
+        started_at = datetime.now(UTC).isoformat(timespec="seconds")
+        folder.write_json(RUN_RECORD, {"job": job, "started_at": started_at, "versions": versions})
         return folder
 
     def __truediv__(self, name: str) -> "Folder":
