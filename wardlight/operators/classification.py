@@ -4,13 +4,12 @@ One aggregation counts the nine cells of each group's confusion matrix side by s
 is then plain arithmetic on that one row, so equal matrices give exactly equal metrics.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.arithmetic import add_up, flag, ratio_or_zero
 from wardlight.operators.ordering import TIE_DECIMALS, summary_rank
 from wardlight.operators.quality import require_columns
 from wardlight.schema import CLASSES, EARLY_CLASS, OUTCOME_TAGS
@@ -39,26 +38,30 @@ def with_metrics(cells: DataFrame) -> DataFrame:
     ``precision_``, ``recall_`` and ``f1_``. The last three also come as ``_weighted`` by support,
     and as ``_macro`` means over the classes that occur as label or prediction.
     """
-    n = F.col("n")
-    totals, per_class, means = {"n": add_up(map(F.col, CELLS.values()))}, {}, {}
+
+    def total(terms: Iterable[str]) -> str:
+        return " + ".join(terms)
+
+    def ratio(part: str, whole: str) -> str:
+        return f"coalesce(try_divide({part}, {whole}), 0D)"
+
+    totals, per_class = {"n": total(CELLS.values())}, {}
     for k, tag in enumerate(OUTCOME_TAGS):
-        totals[f"support_{tag}"] = add_up(F.col(CELLS[k, other]) for other in CLASSES)
-        totals[f"predicted_{tag}"] = add_up(F.col(CELLS[other, k]) for other in CLASSES)
-        right, support, predicted = map(F.col, (CELLS[k, k], f"support_{tag}", f"predicted_{tag}"))
-        per_class[f"precision_{tag}"] = ratio_or_zero(right, predicted)
-        per_class[f"recall_{tag}"] = ratio_or_zero(right, support)
-        per_class[f"f1_{tag}"] = ratio_or_zero(2 * right, support + predicted)
-
-    occurring = add_up(
-        flag(F.col(f"support_{tag}") + F.col(f"predicted_{tag}") > 0) for tag in OUTCOME_TAGS
-    )
-    means["accuracy"] = ratio_or_zero(add_up(F.col(CELLS[k, k]) for k in CLASSES), n)
+        totals[f"support_{tag}"] = total(CELLS[k, other] for other in CLASSES)
+        totals[f"predicted_{tag}"] = total(CELLS[other, k] for other in CLASSES)
+        per_class[f"precision_{tag}"] = ratio(CELLS[k, k], f"predicted_{tag}")
+        per_class[f"recall_{tag}"] = ratio(CELLS[k, k], f"support_{tag}")
+        per_class[f"f1_{tag}"] = ratio(f"2 * {CELLS[k, k]}", f"support_{tag} + predicted_{tag}")
+
+    occurring = total(f"int(support_{tag} + predicted_{tag} > 0)" for tag in OUTCOME_TAGS)
+    means = {"accuracy": ratio(total(CELLS[k, k] for k in CLASSES), "n")}
     for score in SCORES:
-        plain = [F.col(f"{score}_{tag}") for tag in OUTCOME_TAGS]
-        weighted = [value * F.col(f"support_{tag}") for value, tag in zip(plain, OUTCOME_TAGS)]
-        means[f"{score}_macro"] = ratio_or_zero(add_up(plain), occurring)
-        means[f"{score}_weighted"] = ratio_or_zero(add_up(weighted), n)
-    return cells.withColumns(totals).withColumns(per_class).withColumns(means)
+        weighted = total(f"{score}_{tag} * support_{tag}" for tag in OUTCOME_TAGS)
+        means[f"{score}_macro"] = ratio(total(f"{score}_{tag}" for tag in OUTCOME_TAGS), occurring)
+        means[f"{score}_weighted"] = ratio(weighted, "n")
+    for formulas in (totals, per_class, means):
+        cells = cells.selectExpr("*", *(f"{sql} AS {name}" for name, sql in formulas.items()))
+    return cells
 
 
 def metrics(predictions: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
