@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, values
+from wardlight.operators.prediction_log import thin_out_copies
 from wardlight.sources.folder import Folder
 from wardlight.streaming import final_tables_sql as final
 from wardlight.streaming import monitors
@@ -65,6 +66,12 @@ def test_arrivals_without_a_valid_outcome_are_quarantined(spark, awkward_dir, fo
     assert quarantined == {f"{kind}_outcome": counted[kind] for kind in ("missing", "invalid")}
 
 
+def test_a_storm_of_copies_is_thinned_out_before_it_is_shuffled(spark):
+    storm = spark.range(50_000, numPartitions=2).select(F.least("id", F.lit(10)).alias("id"))
+    left = values(thin_out_copies(storm), "id")
+    assert set(left) == set(range(11)) and len(left) < 20
+
+
 @pytest.fixture
 def sums(folder):
     schema = StructType.fromDDL("id long, n long")
