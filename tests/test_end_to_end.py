@@ -82,9 +82,11 @@ def test_the_command_line_offers_each_jobs_settings():
 
 
 def test_the_command_line_prints_or_exports(spark, small_dir, tmp_path, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     cli.main(["diagnosis_missing_audit", "--data-dir", small_dir])
     assert "diag_3" in capsys.readouterr().out
     cli.main(["rare_categories", "--data-dir", small_dir, "--export", str(tmp_path / "rare")])
     exported = pd.concat(map(pd.read_csv, (tmp_path / "rare").glob("*.csv")))
     assert (exported.rare_values.map(json.loads).map(len) == exported.n_rare).all()
+    with pytest.raises(SystemExit, match="no wardlight job wrote"):
+        cli.main(["quality_gates", "--data-dir", small_dir, "--output", str(tmp_path)])

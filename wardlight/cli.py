@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlight.operators.quality import DataQualityError
 from wardlight.plans import (
     associations,
     data_quality,
@@ -95,6 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="result rows to print")
         command.add_argument("--export", help="a new folder to write the whole result to instead")
         command.add_argument("--format", choices=["csv", "json", "parquet"], default="csv")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -113,9 +117,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, then print or export its result."""
     settings = vars(build_parser().parse_args(argv))
     job, rows, path, file_format = map(settings.pop, ("job", "show", "export", "format"))
+    spark_settings = dict(pair.split("=", 1) for pair in settings.pop("conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardlight").setLevel(logging.INFO)
-    result = job(build_session(), **settings)
+    try:
+        result = job(build_session(settings=spark_settings), **settings)
+    except (DataQualityError, FileExistsError) as refusal:
+        raise SystemExit(f"wardlight: {refusal}") from refusal
     if path:
         export(result, path, file_format)
     else:

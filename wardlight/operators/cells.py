@@ -11,7 +11,7 @@ from wardlight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BOX_POINTS = 96
+BOX_POINTS = 192
 BLOCK_POINTS = 512
 
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -88,8 +88,7 @@ def nearest_held(points: np.ndarray, held: np.ndarray, k: int, reach: np.ndarray
     def visit(rows: np.ndarray, box_of_row: np.ndarray) -> None:
         for box, visitors in _grouped(box_of_row):
             for block in np.array_split(rows[visitors], ceil(len(visitors) / BLOCK_POINTS)):
-                gaps = points[block].T[:, :, None] - held[boxes[box]].T.copy()[:, None, :]
-                offered = np.einsum("dij,dij->ij", gaps, gaps)
+                offered = _squared_distances(held[boxes[box]], points[block]).T
                 improves = offered.min(axis=1) < squares[block, -1]
                 block = block[improves]
                 all_squares = np.hstack([squares[block], offered[improves]])
@@ -103,6 +102,15 @@ def nearest_held(points: np.ndarray, held: np.ndarray, k: int, reach: np.ndarray
     return squares, found
 
 
+def _squared_distances(few: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """Summed axis by axis, which keeps the arrays small and loses no digits to far-out points."""
+    squares, gaps = np.zeros((2, len(few), len(many)))
+    for own, theirs in zip(few.T, many.T.copy()):
+        np.subtract(own[:, None], theirs, out=gaps)
+        squares += np.square(gaps, out=gaps)
+    return squares
+
+
 def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the positions that hold it."""
     order = np.argsort(keys, kind="stable")

@@ -23,7 +23,7 @@ ship_with_tasks(__name__)
 
 MIN_CELLS = 24
 MIN_CELL_POINTS = 2_000
-MAX_CELL_POINTS = 100_000
+MAX_CELL_POINTS = 64_000
 SAMPLE_PER_CELL = 32
 MAX_SAMPLE = 4_000_000
 ROWS_PER_SALT = 1_000_000
@@ -62,7 +62,8 @@ def _search(points: DataFrame, k: int, size: int) -> DataFrame:
     context = points.sparkSession.sparkContext
     cell_points = min(max(size // MIN_CELLS, MIN_CELL_POINTS), MAX_CELL_POINTS)
     trees = context.broadcast(_grow_trees(points, size, cell_points))
-    tasks = max(min(context.defaultParallelism, ceil(size / cell_points)), size // MAX_CELL_POINTS)
+    # Cells are hashed to tasks. With several tasks to each full cell, few tasks get two of them.
+    tasks = min(context.defaultParallelism, ceil(size / cell_points)) + 4 * size // MAX_CELL_POINTS
 
     def by_cell(rows: DataFrame) -> GroupedData:
         return rows.repartition(tasks, "label", "cell").groupBy("label", "cell")
