@@ -51,6 +51,11 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def uri(self) -> str:
+        """The root as an absolute URI, for readers that don't know Hadoop's default file system."""
+        file_system, path = self._locate(".")
+        return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
     def has(self, name: str) -> bool:
         """Whether an entry exists."""
         file_system, path = self._locate(name)
