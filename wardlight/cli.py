@@ -26,6 +26,7 @@ from wardlight.plans import (
     model_selection,
     monitoring,
     preprocessing,
+    retraining,
     risk_tables,
     sampling,
     scoring,
@@ -50,6 +51,7 @@ JOB_MODULES = (
     evaluation,
     monitoring,
     scoring,
+    retraining,
     end_to_end,
     deliveries,
     discharges,

@@ -1,17 +1,29 @@
 """Small fixed tables written into a plan as literals."""
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ENTRIES_PER_SLOT = 8
+
 
 def literal(value: Sequence | Mapping, data_type: str) -> Column:
     """A nested Python value as one constant, far cheaper to build than a ``lit`` per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def entry_for(key: Column, entries: Mapping[str, object], value_type: str) -> Column:
+    """The entry for a text, or null. Spark scans a map, so a long one is split up by a checksum."""
+    slots = [{} for _ in range(len(entries) // _ENTRIES_PER_SLOT + 1)]
+    for text, value in entries.items():
+        slots[zlib.crc32(text.encode()) % len(slots)][text] = value
+    slot = (F.crc32(key) % len(slots)).cast("int") if len(slots) > 1 else 0
+    return literal(slots, f"array<map<string,{value_type}>>")[slot][key]
+
+
 def name_at(names: Iterable[str], position: Column) -> Column:
     """The name at a zero-based position."""
     return literal(list(names), "array<string>")[position]

@@ -19,10 +19,10 @@ def parameters(model: RiskModel) -> np.ndarray:
 
     Only differences between the intercepts matter, so they are shifted to sum to 0.
     """
-    if not model.members:
+    if not model.classifier:
         return np.zeros((1, 1 + len(model.design.features())))
-    intercepts = model.members[0].interceptVector.toArray()
-    slopes = model.members[0].coefficientMatrix.toArray()
+    intercepts = model.classifier.interceptVector.toArray()
+    slopes = model.classifier.coefficientMatrix.toArray()
     return np.column_stack([intercepts - intercepts.mean(), slopes])
 
 

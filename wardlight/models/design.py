@@ -1,7 +1,7 @@
 """Two ways to turn a feature table into the vector ``features`` that MLlib learns from.
 
 In both, a number is standardised by train's mean and deviation, and a null number becomes the mean.
-A category that is null, unseen or rarer in train than ``min_share`` has no effect of its own.
+Every category of train has an effect of its own, however rare. A null or unseen one has none.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.lookups import literal
+from wardlight.functions.arithmetic import flag
+from wardlight.functions.lookups import entry_for
 from wardlight.functions.text import or_else
 from wardlight.operators.cohort import features_only
 from wardlight.operators.counting import value_counts
@@ -25,7 +26,7 @@ from wardlight.session import collect_bounded
 
 # Every task holds the whole model, and so a coefficient or a risk for each category.
 MAX_CATEGORIES = 1_000_000
-_TOO_MANY = "categories to model; raise the minimum share to pool the rare ones"
+_TOO_MANY = "categories to model; pool the rare ones with build_feature_tables"
 
 # A category's risk is drawn towards the cohort's as if this many average rows were added to it.
 PRIOR_ROWS = 50
@@ -59,17 +60,13 @@ class IndicatorDesign:
     scales: Scales
 
     @classmethod
-    def fit(cls, train: DataFrame, sizes: ClassSizes, min_share: float) -> Self:
+    def fit(cls, train: DataFrame, sizes: ClassSizes) -> Self:
         """Fit on a feature table whose classes have the given sizes."""
         features, rows = features_only(train), sum(sizes.values())
         texts, is_encoded = text_columns(features), ACTIVE_CATEGORIES in features.columns
-        common = (
-            features.select(F.explode(_indicator_names(texts, is_encoded)).alias("name"))
-            .groupBy("name")
-            .count()
-            .where((F.col("name") != "") & (F.col("count") >= min_share * rows))
-        )
-        counts = sorted(collect_bounded(common, MAX_CATEGORIES, _TOO_MANY))
+        names = features.select(F.explode(_indicator_names(texts, is_encoded)).alias("name"))
+        counted = names.where(F.col("name") != "").groupBy("name").count()
+        counts = sorted(collect_bounded(counted, MAX_CATEGORIES, _TOO_MANY))
         shares = {name: count / rows for name, count in counts}
         return cls(texts, is_encoded, shares, fit_scales(features, numeric_columns(features)))
 
@@ -78,6 +75,13 @@ class IndicatorDesign:
         indicators = [Feature(*name.split("=", 1)) for name in self.shares]
         return [*indicators, *map(Feature, self.scales)]
 
+    def value_of(self, feature: Feature) -> Column:
+        """A feature before scaling, from the columns of a feature table."""
+        if str(feature) not in self.shares:
+            return F.col(feature.column_name)
+        names = _indicator_names(self.text_columns, self.is_encoded)
+        return flag(F.array_contains(names, str(feature)))
+
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the feature columns by the vector."""
         categories = self.text_columns + ([ACTIVE_CATEGORIES] if self.is_encoded else [])
@@ -109,16 +113,14 @@ class RiskOrderDesign:
     scales: Scales
 
     @classmethod
-    def fit(cls, train: DataFrame, sizes: ClassSizes, min_share: float) -> Self:
+    def fit(cls, train: DataFrame, sizes: ClassSizes) -> Self:
         """Fit on a feature table whose classes have the given sizes."""
         features, rows = features_only(train), sum(sizes.values())
         risks = {name: {} for name in text_columns(features)}
         mean_label, n = sum(k * size for k, size in sizes.items()) / rows, F.count("*")
         risk = (F.sum("label") - n * mean_label) / (n + PRIOR_ROWS)
-        common = value_counts(train, list(risks), [risk.alias("risk")]).where(
-            F.isnotnull("value") & (F.col("n") >= min_share * rows)
-        )
-        for row in sorted(collect_bounded(common, MAX_CATEGORIES, _TOO_MANY)):
+        counted = value_counts(train, list(risks), [risk.alias("risk")]).dropna(subset="value")
+        for row in sorted(collect_bounded(counted, MAX_CATEGORIES, _TOO_MANY)):
             risks[row.column_name][row.value] = row.risk
         return cls(risks, fit_scales(features, numeric_columns(features)))
 
@@ -126,13 +128,15 @@ class RiskOrderDesign:
         """What each element of the vector stands for."""
         return [*map(Feature, self.risks), *map(Feature, self.scales)]
 
+    def value_of(self, feature: Feature) -> Column:
+        """A feature before scaling, from the columns of a feature table."""
+        column, risks = F.col(feature.column_name), self.risks.get(feature.column_name)
+        return column if risks is None else F.zeroifnull(entry_for(column, risks, "double"))
+
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the feature columns by the vector."""
         require_columns(frame, [*self.risks, *self.scales], "The feature table")
-        risks = {
-            name: F.zeroifnull(literal(by_category, "map<string,double>")[F.col(name)])
-            for name, by_category in self.risks.items()
-        }
+        risks = {name: self.value_of(Feature(name)) for name in self.risks}
         return _assembled(frame.withColumns(risks), list(risks), self.scales)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import add_up, flag
-from wardlight.functions.lookups import literal
+from wardlight.functions.lookups import entry_for, literal
 from wardlight.functions.probabilities import arg_max, softmax
 from wardlight.operators.attribution import EFFECT_TYPE, effect, fixed_effect, strongest_effects
 from wardlight.operators.counting import value_counts
@@ -109,7 +109,7 @@ class LinearModel:
             category: [sum(term.change(k, 1, 0) for term in terms) for k in CLASSES]
             for category, terms in self.by_category[column].items()
         }
-        listed = literal(by_value, "map<string,array<double>>")[F.col(column)]
+        listed = entry_for(F.col(column), by_value, "array<double>")
         return F.coalesce(listed, literal([0] * len(CLASSES), "array<double>"))
 
     def background(self, frame: DataFrame) -> dict[str, float]:
@@ -161,20 +161,19 @@ class LinearModel:
             strong = [term for term, change in found.items() if abs(change) >= floor]
             return [fixed_effect(self.feature_no[term], found[term]) for term in strong]
 
-        by_value, otherwise = defaultdict(list), defaultdict(list)
+        by_value, otherwise = defaultdict(lambda: defaultdict(list)), defaultdict(list)
         for k in CLASSES:
             off = changes(k, self.indicators, 0)
             floor = min([*sorted(map(abs, off.values()), reverse=True), 0.0][: top + most_on])
             for column, terms_of in self.by_category.items():
                 own = {t: c for t, c in off.items() if t.column == column and abs(c) >= floor}
                 otherwise[column].append(listed(own, floor))
-                by_value[column].append(
-                    {v: listed(own | changes(k, on, 1), floor) for v, on in terms_of.items()}
-                )
+                for value, on in terms_of.items():
+                    by_value[column][value].append(listed(own | changes(k, on, 1), floor))
         predicted, effects = F.col("predicted"), f"array<{EFFECT_TYPE}>"
         return [
             F.coalesce(
-                literal(by_value[name], f"array<map<string,{effects}>>")[predicted][F.col(name)],
+                entry_for(F.col(name), by_value[name], f"array<{effects}>")[predicted],
                 literal(otherwise[name], f"array<{effects}>")[predicted],
             )
             for name in self.by_category

@@ -5,12 +5,10 @@ from math import inf
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from wardlight.models.learners import Boosting, Forest
-from wardlight.models.risk_model import RiskModel, member_folder
+from wardlight.models.risk_model import CLASSIFIER, RiskModel
 from wardlight.schema import CLASSES
-from wardlight.session import union_all
 from wardlight.sources.folder import Folder
 
 MAX_NODES = 1_000_000
@@ -36,9 +34,9 @@ def leaf_paths(model: RiskModel, stored_in: Folder) -> dict[str, np.ndarray]:
     """
     if not isinstance(model.learner, Forest | Boosting):
         raise ValueError(f"A {model.learner.kind} model has no trees.")
-    if not 0 < sum(member.totalNumNodes for member in model.members) <= MAX_NODES:
+    if not model.classifier or model.classifier.totalNumNodes > MAX_NODES:
         raise ValueError(f"Only a model of 1 to {MAX_NODES} nodes can be sent to every task.")
-    trees = _stored_trees(stored_in, len(model.members))
+    trees = _stored_trees(stored_in)
     is_forest = isinstance(model.learner, Forest)
     paths, values = zip(*(_forest_leaves(trees) if is_forest else _boosted_leaves(trees, model)))
 
@@ -50,14 +48,10 @@ def leaf_paths(model: RiskModel, stored_in: Folder) -> dict[str, np.ndarray]:
     return arrays | {"feature": arrays["feature"].astype(int), "value": by_class}
 
 
-def _stored_trees(stored_in: Folder, members: int) -> list[Tree]:
-    tables = [
-        member_folder(stored_in, number).read("data").withColumn("member", F.lit(number))
-        for number in range(members)
-    ]
-    trees = {}
-    for node in union_all(tables).select("member", "treeID", "nodeData.*").toArrow().to_pylist():
-        trees.setdefault((node["member"], node["treeID"]), {})[node["id"]] = node
+def _stored_trees(stored_in: Folder) -> list[Tree]:
+    nodes, trees = (stored_in / CLASSIFIER).read("data").select("treeID", "nodeData.*"), {}
+    for node in nodes.toArrow().to_pylist():
+        trees.setdefault(node["treeID"], {})[node["id"]] = node
     return [trees[key] for key in sorted(trees)]
 
 
@@ -72,7 +66,7 @@ def _boosted_leaves(
     trees: Sequence[Tree], model: RiskModel
 ) -> Iterator[tuple[list[Condition], list[float]]]:
     classes, step_feature = len(model.classes), len(model.design.features())
-    for tree, weight in zip(trees, model.members[0].treeWeights):
+    for tree, weight in zip(trees, model.classifier.treeWeights):
         cover = {number: node["impurityStats"][0] for number, node in tree.items()}
         for step in range(classes - 1):
             # Earlier classes are never asked, the step's own class says no, and later ones say yes.

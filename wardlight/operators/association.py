@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import add_up, all_present, flag, ratio_or_zero
-from wardlight.functions.lookups import literal
 from wardlight.functions.outcome import CLASS_COUNTS, class_counts
 from wardlight.functions.statistics import chi_square_tail, continuity_corrected, pearson
 from wardlight.operators.counting import (
     Columns,
+    for_every_column,
     named,
     per_column,
     value_counts,
     with_column_totals,
 )
+from wardlight.operators.joins import lookup_join
 from wardlight.schema import CLASSES, OUTCOME, OUTCOME_TAGS, numeric_columns, text_columns
 from wardlight.session import checkpoint
 from wardlight.sources.tables import small_table
@@ -68,10 +69,11 @@ def independence_tests(cohort: DataFrame, features: Sequence[str]) -> DataFrame:
 
     cell_terms = add_up(map(cell_term, CLASS_COUNTS, _CLASS_TOTALS))
     terms = F.when(present & (F.col("dof") > 0), cell_terms)
-    chi2 = F.col("chi2")
+    by_feature = table.groupBy("column_name", "rows", "n_categories", "shorter_side", "dof")
+    tested, chi2 = by_feature.agg(F.sum(terms).alias("chi2")), F.col("chi2")
     return (
-        table.groupBy("column_name", "rows", "n_categories", "shorter_side", "dof")
-        .agg(F.sum(terms.otherwise(0.0)).alias("chi2"))
+        for_every_column(tested, features)
+        .fillna(0)
         .select(
             F.col("column_name").alias("feature"),
             F.col("rows").alias("n"),
@@ -134,11 +136,12 @@ def cramers_v_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each pair uses the ``n`` rows where neither is null. Only occupied cells are counted, by way of
     χ²/n = Σ observed² / (row total × column total) − 1.
     """
-    cells = _pair_counts(frame.select(*(F.col(name).cast("string") for name in columns)))
+    texts = frame.select(*(F.col(name).cast("string") for name in columns))
+    cells = checkpoint(_pair_counts(texts))
     a_totals = cells.groupBy("pair", "a").agg(F.sum("count").alias("a_total"))
     share_of_a = F.col("count") / F.col("a_total")
     tables = (
-        cells.join(a_totals, ["pair", "a"])
+        lookup_join(cells, a_totals, ["pair", "a"], spread_by="b")
         .groupBy("pair", "b")
         .agg(
             F.sum("count").alias("b_total"),
@@ -178,17 +181,11 @@ def pearson_matrix(frame: DataFrame, columns: Columns) -> DataFrame:
 
     Each pair uses the ``n`` rows where neither is null, and is null if either is constant there.
     """
-    values = {name: column.cast("double") for name, column in named(columns).items()}
-    pairs = literal(list(combinations_with_replacement(range(len(values)), 2)), "array<array<int>>")
-    cells, places = F.col("cells"), F.col("places")
-    by_pair = (
-        frame.select(F.array(*values.values()).alias("cells"))
-        .select(cells, F.posexplode(pairs).alias("pair", "places"))
-        .select("pair", cells[places[0]].alias("a"), cells[places[1]].alias("b"))
-        .groupBy("pair")
-        .agg(*pearson("a", "b"))
-    )
-    return _symmetric_matrix(by_pair, list(values))
+    values = frame.select(*(v.cast("double").alias(name) for name, v in named(columns).items()))
+    pairs = combinations_with_replacement(values.columns, 2)
+    measured = values.agg(F.array(*(F.struct(*pearson(a, b)) for a, b in pairs)).alias("pairs"))
+    by_pair = measured.select(F.posexplode("pairs").alias("pair", "of_pair"))
+    return _symmetric_matrix(by_pair.select("pair", "of_pair.*"), values.columns)
 
 
 def class_correlations(cohort: DataFrame) -> DataFrame:
@@ -214,7 +211,7 @@ def _number_correlations(cohort: DataFrame, columns: Sequence[str]) -> DataFrame
         odds = F.try_divide(F.count(of_class), n - F.count(of_class))
         correlation = F.try_divide((F.avg(of_class) - mean) * F.sqrt(odds), deviation)
         measures.append(correlation.alias(_CORRELATIONS[k]))
-    return per_column(cohort, columns, measures)
+    return for_every_column(per_column(cohort, columns, measures), columns)
 
 
 def _category_correlations(cohort: DataFrame, columns: Sequence[str]) -> DataFrame:

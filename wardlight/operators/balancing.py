@@ -11,7 +11,7 @@ from wardlight.functions.randomness import random_fraction, random_index
 from wardlight.operators.cohort import features_only
 from wardlight.operators.neighbours import nearest_rows
 from wardlight.operators.ordering import with_position
-from wardlight.operators.scaling import fit_scales
+from wardlight.operators.scaling import fill_with_means, fit_scales
 from wardlight.schema import CLASSES, ENCOUNTER_ID, numeric_columns
 from wardlight.session import checkpoint, collect_bounded, run_together, union_all
 from wardlight.sources.tables import small_table
@@ -82,8 +82,7 @@ def oversampled(train: DataFrame, neighbours: int = 5, seed: int = 42) -> DataFr
     The numbers are interpolated. All else in a synthetic row, its id too, is its base row's.
     """
     numbers = numeric_columns(features_only(train))
-    means = {name: mean or 0.0 for name, (mean, _) in fit_scales(train, numbers).items()}
-    filled = train.withColumns({name: F.col(name).cast("double") for name in numbers}).fillna(means)
+    filled = fill_with_means(train, fit_scales(train, numbers))
     made = synthetic_rows(filled, numbers, neighbours, seed).select(
         F.col("base_id").alias(ENCOUNTER_ID),
         "label",

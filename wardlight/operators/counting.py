@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.lookups import name_at
 from wardlight.session import union_all
+from wardlight.sources.tables import small_table
 
 Columns = Mapping[str, Column] | Iterable[str]
 
@@ -50,6 +51,13 @@ def value_counts(
     return per_column(frame, columns, [F.count("*").alias("n"), *measures], [*by, "value"])
 
 
+def for_every_column(found: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """A table with a row per ``column_name``, and a row of nulls for each column that it lacks."""
+    names = [{"column_name": name} for name in columns]
+    listed = small_table(found.sparkSession, names, "column_name string")
+    return listed.join(F.broadcast(found), "column_name", "left")
+
+
 def with_column_totals(
     counts: DataFrame, totals: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlight.functions.lookups import literal
+from wardlight.functions.lookups import entry_for
 from wardlight.schema import ENCOUNTER_ID
 
 BROADCAST_BYTES = 32 << 20
 INLINE_BYTES = 256 << 10
-INLINE_SLOTS = 64
 SALTS = 1024
 
 _ROW_OVERHEAD_BYTES = 48
@@ -80,16 +79,8 @@ def translate_values(
 
 
 def _inline_lookups(entries: DataFrame, columns: Mapping[str, Column]) -> dict[str, Column]:
-    """Each column's translation from a literal. Spark scans a map, so it is split up by hash."""
-
-    def slot_of(value: Column) -> Column:
-        return F.pmod(F.hash(value), F.lit(INLINE_SLOTS))
-
-    maps = {name: [{} for _ in range(INLINE_SLOTS)] for name in columns}
-    wanted = entries.where(F.col("name").isin(*columns)).withColumn("slot", slot_of(F.col("value")))
-    for name, value, translation, slot in wanted.collect():
-        maps[name][slot][value] = translation
-    return {
-        name: literal(maps[name], "array<map<string,string>>")[slot_of(value)][value]
-        for name, value in columns.items()
-    }
+    """Each column's translation from a literal."""
+    maps = {name: {} for name in columns}
+    for name, value, translation in entries.where(F.col("name").isin(*columns)).dropna().collect():
+        maps[name][value] = translation
+    return {name: entry_for(value, maps[name], "string") for name, value in columns.items()}

@@ -59,19 +59,6 @@ def running_totals(
     )
 
 
-def with_group_sum(sliced: DataFrame, by: Sequence[str], name: str, term: Column) -> DataFrame:
-    """Repeat each group's sum of ``term`` on its rows in a result of ``running_totals``.
-
-    The sum is joined back slice by slice, so a huge group is no hot key. ``by`` must not be null.
-    """
-    sums = (
-        sliced.groupBy(*by, SLICE)
-        .agg(F.sum(term).alias(name))
-        .withColumn(name, F.sum(name).over(Window.partitionBy(*by)))
-    )
-    return sliced.join(sums, [*by, SLICE])
-
-
 def with_position(frame: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1 as ``name``, and add its size as ``<name>_total``."""
     return running_totals(frame, by, order, {name: F.lit(1).cast("long")}).drop(SLICE)

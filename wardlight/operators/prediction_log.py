@@ -1,8 +1,5 @@
 """Views of a prediction log, in which rows are repeated, unlabelled or left without scores."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +19,7 @@ def once_each(log: DataFrame, *columns: Column | str) -> DataFrame:
     everything else out of the shuffle.
     """
     narrow = log.select(ENCOUNTER_ID, "model", *columns)
-    if log.isStreaming:
-        return thin_out_copies(narrow).dropDuplicates([ENCOUNTER_ID, "model"])
-    return narrow.distinct()
-
-
-def thin_out_copies(frame: DataFrame) -> DataFrame:
-    """Drop the rows that repeat within one Arrow batch, without a shuffle.
-
-    A batch ``distinct`` does the like by itself, but a stream's would send every copy of a row that
-    a retry storm has logged to the one task that holds its state.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
-
-    return frame.mapInArrow(distinct, frame.schema)
+    return narrow.dropDuplicates([ENCOUNTER_ID, "model"]) if log.isStreaming else narrow.distinct()
 
 
 def judged(log: DataFrame, *columns: Column | str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from wardlight.functions.arithmetic import percent
-from wardlight.operators.counting import value_counts, with_column_totals
+from wardlight.operators.counting import for_every_column, value_counts, with_column_totals
 from wardlight.operators.quantiles import QUARTILES, box_statistics
 from wardlight.schema import MISSING_MARKER, text_columns
 from wardlight.session import union_all
-from wardlight.sources.tables import small_table
 
 # Sketch sizes: a standard error of 0.6% on distinct counts, and a rank error of 0.3% on quartiles.
 HLL_LOG_BUCKETS = 15
@@ -28,13 +27,6 @@ def columns_by_type(frame: DataFrame, columns: Sequence[str]) -> dict[str, dict[
     return families
 
 
-def _for_every_column(found: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
-    """The per-column rows found, with a row of nulls for each column that had no values at all."""
-    names = [{"column_name": name} for name in columns]
-    listed = small_table(found[0].sparkSession, names, "column_name string")
-    return listed.join(F.broadcast(union_all(found)), "column_name", "left")
-
-
 def profile_columns(frame: DataFrame) -> DataFrame:
     """Exact counts of filled, missing and distinct values of each column.
 
@@ -58,7 +50,7 @@ def profile_columns(frame: DataFrame) -> DataFrame:
         )
     is_text = F.col("column_name").isin(text_columns(frame))
     return (
-        _for_every_column(parts, frame.columns)
+        for_every_column(union_all(parts), frame.columns)
         .fillna(0)
         .select(
             "column_name",
@@ -113,16 +105,6 @@ def sketch_columns(frame: DataFrame) -> DataFrame:
     )
 
 
-def cardinality(frame: DataFrame) -> DataFrame:
-    """The number of distinct non-null values of each text column, largest first."""
-    return (
-        value_counts(frame, text_columns(frame))
-        .groupBy(F.col("column_name").alias("feature"))
-        .agg(F.count("value").alias("n_categories"))
-        .orderBy(F.desc("n_categories"), "feature")
-    )
-
-
 def rare_values(frame: DataFrame, below_pct: float = 1) -> DataFrame:
     """One row for each value that fills less than ``below_pct`` of a text column's filled cells."""
     counts = value_counts(frame, text_columns(frame)).where(F.isnotnull("value"))
@@ -152,7 +134,7 @@ def outlier_summary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column, the values beyond 1.5 interquartile ranges, as a share of all rows."""
     boxes = box_statistics(value_counts(frame, columns), ["column_name"])
     outliers = F.zeroifnull("n_outliers")
-    return _for_every_column([boxes], columns).select(
+    return for_every_column(boxes, columns).select(
         "column_name",
         "q1",
         "q3",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.statistics import sample_skewness
 from wardlight.operators.cohort import TRAIN, is_in, stack
-from wardlight.operators.counting import per_column
+from wardlight.operators.counting import for_every_column, per_column
 
 LOG_TRANSFORM = "log1p"
 
@@ -29,6 +29,12 @@ def standardize(frame: DataFrame, scales: Scales) -> DataFrame:
     )
 
 
+def fill_with_means(frame: DataFrame, scales: Scales) -> DataFrame:
+    """Turn each column into doubles, with its fitted mean, or else 0, in place of null."""
+    means = {name: mean or 0.0 for name, (mean, _) in scales.items()}
+    return frame.withColumns({name: F.col(name).cast("double") for name in means}).fillna(means)
+
+
 def skew_audit(
     train: DataFrame, test: DataFrame, columns: Sequence[str], threshold: float = 1.0
 ) -> DataFrame:
@@ -46,7 +52,8 @@ def skew_audit(
         F.when(use_log, LOG_TRANSFORM).otherwise("none").alias("transform_applied"),
     ]
     both = stack(train.select(*columns), test.select(*columns))
-    return per_column(both, columns, audit).withColumnRenamed("column_name", "feature")
+    audited = for_every_column(per_column(both, columns, audit), columns)
+    return audited.fillna({"transform_applied": "none"}).withColumnRenamed("column_name", "feature")
 
 
 def logged_columns(audit: DataFrame) -> list[str]:

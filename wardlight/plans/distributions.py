@@ -53,15 +53,16 @@ def lab_medication_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set diagnostic against treatment effort: the stays at each number of lab tests and drugs.
 
     It is the scatter chart of all encounters with one point per distinct pair, which stays
-    drawable at any size.
+    drawable at any size. ``mean_lab_procedures``, over all stays, is the chart's reference line.
     """
-    efforts = ["num_medications", "num_lab_procedures"]
+    stays, efforts = read_train(spark, data_dir), ["num_medications", "num_lab_procedures"]
+    mean_labs = stays.agg(F.avg("num_lab_procedures")).first()[0]
     return (
-        read_train(spark, data_dir)
-        .dropna(subset=efforts)
+        stays.dropna(subset=efforts)
         .groupBy(*efforts)
         .agg(F.count("*").alias("n"), F.avg("time_in_hospital").alias("mean_days"))
         .withColumn("lab_med_ratio", utilisation.lab_med_ratio())
+        .withColumn("mean_lab_procedures", F.lit(mean_labs).cast("double"))
     )
 
 

@@ -68,7 +68,8 @@ WITH {COHORT}, ratios AS (
 
 LAB_MEDICATION_GRID = """
 SELECT num_medications, num_lab_procedures, count(*) AS n, avg(time_in_hospital) AS mean_days,
-    num_lab_procedures / greatest(num_medications, 1) AS lab_med_ratio
+    num_lab_procedures / greatest(num_medications, 1) AS lab_med_ratio,
+    (SELECT avg(num_lab_procedures) FROM encounters) AS mean_lab_procedures
 FROM encounters WHERE num_medications IS NOT NULL AND num_lab_procedures IS NOT NULL
 GROUP BY 1, 2"""
 

@@ -98,7 +98,7 @@ def _encode(root: Folder, min_frequency: int) -> None:
 
 def _train(root: Folder) -> None:
     train, _ = read_encoded_sets(root / "features")
-    model = RiskModel.fit(training_table(train), Logistic(min_category_share=0.0))
+    model = RiskModel.fit(training_table(train), Logistic())
     model.save(root / "train" / "model")
     (root / "train").write("top_features", model.top_features(root.spark))
 

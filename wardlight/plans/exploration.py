@@ -119,11 +119,12 @@ def _store_feature_reports(folder: Folder, cohort: DataFrame, dictionary: DataFr
     def influence() -> DataFrame:
         return association.class_correlations(enriched).orderBy(F.desc("influence_score"))
 
+    associations = partial(association.cramers_v_matrix, enriched, ENRICHED_CATEGORIES)
     stored = folder.write_all(
         {
             "numeric_outliers": partial(profiling.outlier_summary, enriched, measured),
             "feature_influence": influence,
-            "association_matrix": association.cramers_v_matrix(enriched, ENRICHED_CATEGORIES),
+            "association_matrix": associations,
             "rare_category_values": profiling.rare_values(enriched),
         }
     )

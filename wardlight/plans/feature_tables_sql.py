@@ -5,6 +5,7 @@ from wardlight.plans import features_sql
 from wardlight.plans.associations_sql import independence_tests
 from wardlight.plans.common_sql import melt
 from wardlight.plans.preprocessing_sql import supported_cells
+from wardlight.schema import CODE_COLUMNS, COUNT_COLUMNS
 
 _LABELLED = f"""{common.BOTH_SETS}, labelled AS (
     SELECT *, {common.LABEL} AS label FROM both_sets WHERE label IS NOT NULL
@@ -29,6 +30,19 @@ SELECT dataset, encounter_id, label, (label > 0)::INT AS label_binary,
     (a1cresult IN ('>7', '>8'))::INT AS is_a1c_high
 FROM filled LEFT JOIN active USING (dataset, encounter_id)"""
 
+_NULLABLE = [*COUNT_COLUMNS, *CODE_COLUMNS, "intensity_of_care", "lab_med_ratio"]
+
+FEATURE_GATES = f"""
+WITH encoded AS ({ENCODED_FEATURES}), {common.BOTH_SETS}, gaps AS (
+    SELECT dataset, list_distinct([{common.each("if(@ IS NULL, '@', NULL)", _NULLABLE)}]) AS names
+    FROM encoded JOIN both_sets USING (dataset, encounter_id)
+), indicators AS (SELECT DISTINCT unnest(active_categories) FROM encoded WHERE dataset = 'train')
+SELECT dataset, count(*) AS n, (SELECT count(*) + 16 FROM indicators) AS total_columns,
+    (SELECT count(*) FROM indicators) AS indicator_columns, 16::BIGINT AS other_columns,
+    sum(len(names))::BIGINT AS null_cells, count(*) FILTER (len(names) > 0) AS rows_with_nulls,
+    list_sort(list_distinct(flatten(list(names)))) AS null_columns, null_cells = 0 AS passed
+FROM gaps GROUP BY dataset"""
+
 _UNRULED = """race gender age admission_type_id admission_source_id payer_code medical_specialty
     diag_1 diag_2 diag_3 a1cresult med_change diabetesmed payer_group a1c_med_interaction""".split()
 _RULES = [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlight.functions.probabilities import confidence
+from wardlight.functions.probabilities import confidence, readmission_score
 from wardlight.models.coefficients import explain_logistic
 from wardlight.models.feature_sets import clinical_features, scoring_features, training_table
 from wardlight.models.learners import Forest, Learner, Logistic
@@ -11,9 +11,9 @@ from wardlight.models.linear import LinearModel
 from wardlight.models.risk_model import RiskModel
 from wardlight.models.shapley import explain_trees
 from wardlight.operators.cohort import labelled
-from wardlight.operators.splitting import uniform_sample
 from wardlight.operators.triage import CASE_COLUMNS, telling_cases
 from wardlight.plans.feature_tables import read_encoded_sets
+from wardlight.plans.ingestion import store_current_stays
 from wardlight.schema import ENCOUNTER_ID, PROBABILITY_COLUMNS
 from wardlight.session import checkpoint, use_all_cores
 from wardlight.sources.folder import Folder
@@ -57,6 +57,35 @@ def score_trained_model(
     return model.predict(scoring_features(read_test(spark, data_dir)))
 
 
+def score_new_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Score the newest version of every delivered stay, and flag the likely readmissions.
+
+    Any model on the clinical features that is stored in ``model_dir`` is used as it is. Without
+    one, the logistic model is first trained on the encounters and stored as ``model``. Stores the
+    ``scores``, and the files and lines that can't be used in ``quarantined_*``.
+    """
+    folder = Folder.for_job(spark, "delivery-scores", output)
+    model, _ = _stored_model(folder, data_dir, model_dir, Logistic())
+    stays = store_current_stays(folder, read_table(spark, data_dir, "extract_lines"))
+    scores = model.predict(clinical_features(stays, "file_id", "line_no")).select(
+        ENCOUNTER_ID,
+        "file_id",
+        "line_no",
+        "label",
+        *PROBABILITY_COLUMNS,
+        "predicted",
+        readmission_score().alias("readmission_score"),
+        (readmission_score() >= threshold).alias("is_flagged"),
+    )
+    return folder.write("scores", scores)
+
+
 def tree_attribution(
     spark: SparkSession,
     data_dir: str,
@@ -85,21 +114,24 @@ def explain_representative_cases(
     output: str | None = None,
     model_dir: str | None = None,
     top: int = 10,
-    background_rows: int = 200,
 ) -> DataFrame:
     """Explain a model's surest hit, least sure case and surest miss on test.
 
     The model is read from ``model_dir``, or else a logistic one is trained. Its contributions are
-    measured against a uniform sample of the training encounters; a tree model's are Shapley values.
+    measured against the mean of all training encounters; a tree model's are Shapley values.
     """
     folder = Folder.for_job(spark, "cases", output)
     model, stored_in = _stored_model(folder, data_dir, model_dir, Logistic())
-    vectors = model.design.transform(scoring_features(labelled(read_test(spark, data_dir))))
-    scored = model.predict_vectors(vectors).withColumn("confidence", confidence())
-    cases = telling_cases(checkpoint(scored), by=[]).select(*CASE_COLUMNS, "features")
+    test = labelled(read_test(spark, data_dir))
+    scored = model.predict(scoring_features(test)).withColumn("confidence", confidence())
+    picked = telling_cases(checkpoint(scored.drop(*PROBABILITY_COLUMNS)), by=[])
+    picked = checkpoint(picked.select(*CASE_COLUMNS))
+    stays = test.where(F.col(ENCOUNTER_ID).isin([row[ENCOUNTER_ID] for row in picked.collect()]))
+    vectors = model.design.transform(clinical_features(stays)).select(ENCOUNTER_ID, "features")
+    cases = vectors.join(F.broadcast(picked), ENCOUNTER_ID).select(*CASE_COLUMNS, "features")
     if not isinstance(model.learner, Logistic):
         return explain_trees(cases, model, stored_in, top)
-    background = uniform_sample(labelled(read_train(spark, data_dir)), background_rows)
+    background = labelled(read_train(spark, data_dir))
     return explain_logistic(cases, model, clinical_features(background), top)
 
 
@@ -107,10 +139,8 @@ def _stored_model(
     folder: Folder, data_dir: str, model_dir: str | None, default: Learner
 ) -> tuple[RiskModel, Folder]:
     """The model in ``model_dir``, or else the default one newly trained, and where it is stored."""
-    if model_dir:
-        stored_in = Folder(folder.spark, model_dir)
-        return RiskModel.load(stored_in), stored_in
-    train = training_table(clinical_features(read_train(folder.spark, data_dir)))
-    model = RiskModel.fit(train, default)
-    model.save(folder / "model")
-    return model, folder / "model"
+    stored_in = Folder(folder.spark, model_dir) if model_dir else folder / "model"
+    if not model_dir:
+        train = training_table(clinical_features(read_train(folder.spark, data_dir)))
+        RiskModel.fit(train, default).save(stored_in)
+    return RiskModel.load(stored_in), stored_in

@@ -18,12 +18,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every column operation dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Operators fused over 50 columns can make a method longer than the 8,000 bytes that HotSpot
+    # will compile. Interpreted, it is several times slower than the operators run one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# Operators fused over 50 columns can make a method longer than the 8,000 bytes that HotSpot will
-# compile. Interpreted, it is several times slower than the operators run one by one.
-WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session set up for this library. Without ``master`` the launcher's choice stands."""

@@ -1,24 +1,39 @@
 """CSV files as they come from hospitals, turned into tables of numbered lines."""
 
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlight.operators.joins import lookup_join
 from wardlight.operators.ordering import with_position
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The text files at a path or glob: ``file_id``, ``line_no``, ``exported_at``, ``line_text``.
+def read_lines(
+    spark: SparkSession, paths: str | Sequence[str], register: DataFrame | None = None
+) -> DataFrame:
+    """Text files, folders or globs as ``file_id``, ``line_no``, ``exported_at`` and ``line_text``.
 
-    A file is identified by a hash of its path and dated by its last change. Large files are read in
-    splits, and a line's number follows from its split's offset and its place within the split.
+    A file is identified by a hash of its path and dated by its last change, unless a ``register``
+    lists a ``file_id`` and ``exported_at`` for its ``file_name``. LF, CRLF and CR end a line, and a
+    byte order mark is dropped. Large files are read in splits, and a line's number follows from its
+    split's offset and its place within the split.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).select(
+        "_metadata.file_name",
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
+    if register is not None:
+        origin = ["file_id", "exported_at"]
+        entries = register.select("file_name", F.struct(*origin).alias("entry"))
+        lines = lookup_join(lines, entries, ["file_name"], spread_by="line_text").withColumns(
+            {name: F.coalesce(F.col("entry")[name], name) for name in origin}
+        )
     numbered = with_position(lines, ["file_id"], ["split_start", "place"], "line_no")
     return numbered.select("file_id", "line_no", "exported_at", "line_text")
 
@@ -31,5 +46,7 @@ def with_standard_headers(lines: DataFrame) -> DataFrame:
 
 
 def _respelt(header: Column) -> Column:
-    plain = F.translate(F.lower(header), '-"', "_")
-    return F.regexp_replace(plain, r"(?<![^,])change(?![^,])", "med_change")
+    plain = F.translate(header, f'{ascii_uppercase}-"', f"{ascii_lowercase}_")
+    names = F.transform(F.split(plain, ","), lambda name: F.trim(name))
+    renamed = F.transform(names, lambda name: F.when(name == "change", "med_change").otherwise(name))
+    return F.array_join(renamed, ",")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.functions.lookups import literal
-from wardlight.session import WIDE_TABLE_SETTINGS, set_where_unset
 
 TRAIN_TABLE = "encounters"
 TEST_TABLE = "holdout_encounters"
@@ -20,7 +19,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns it really has, so that a missing one fails instead of being null."""
-    set_where_unset(spark, WIDE_TABLE_SETTINGS)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -49,7 +47,6 @@ def stream_table(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """A table as a stream of its Parquet files, at most ``files_per_batch`` to a micro-batch."""
-    set_where_unset(spark, WIDE_TABLE_SETTINGS)
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

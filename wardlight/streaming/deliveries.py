@@ -1,20 +1,29 @@
-"""Keeping a current encounter table up to date as deliveries arrive."""
+"""Keeping a current encounter table up to date as deliveries arrive.
+
+The table is a snapshot and a log of later changes, and reading it picks each encounter's newest
+version. So a batch writes only its own rows, however widely its corrections are scattered.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from wardlight.schema import ENCOUNTER_ID, ENCOUNTER_SCHEMA, EXTRACT_LINE_SCHEMA
-from wardlight.session import run_together
+from wardlight.operators.joins import lookup_join
+from wardlight.schema import ENCOUNTER_SCHEMA, EXTRACT_LINE_SCHEMA
+from wardlight.session import checkpoint, run_together, union_all
 from wardlight.sources import extracts
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import stream_table
-from wardlight.streaming.sinks import KeyedTable, finish, start
+from wardlight.streaming.sinks import BatchLog, finish, start
 
 CURRENT_SCHEMA = StructType(
     [*ENCOUNTER_SCHEMA, *(EXTRACT_LINE_SCHEMA[name] for name in extracts.ORIGIN_COLUMNS)]
 )
+HELD_SCHEMA = StructType([*EXTRACT_LINE_SCHEMA, StructField("status", StringType())])
+
+SNAPSHOT_RECORD = "snapshot.json"
 
 
 def merge_extract_deliveries(
@@ -22,32 +31,76 @@ def merge_extract_deliveries(
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
-    buckets: int = 256,
-    ids_per_run: int = 1_000_000,
+    compact: bool = False,
 ) -> DataFrame:
-    """Merge each arriving delivery into the table ``current``, corrections and late files included.
+    """Merge each arriving delivery into the current stays, corrections and late files included.
 
-    All lines of a delivery must arrive in the same micro-batch. The newest version of an encounter
-    wins whenever it arrives, so order and repeats don't matter. Files and lines that can't be used
-    go to ``quarantined_*`` with the reason. A batch rewrites only the ``buckets`` that its runs of
-    consecutive ids fall in; choose enough of them for each to stay within a few gigabytes.
+    The newest version of an encounter wins whenever it arrives, and a delivery may be spread over
+    any batches in any order: lines that come before their header wait in ``held_lines``. Files and
+    lines that can't be used go to ``quarantined_*`` with the reason. ``compact`` afterwards folds
+    the logged ``changes`` into a new snapshot, which makes them and older snapshots dispensable.
     """
     folder = Folder.for_job(spark, "deliveries", output)
-    current = KeyedTable(folder, "current", CURRENT_SCHEMA, [ENCOUNTER_ID], buckets, ids_per_run)
+    arriving = stream_table(spark, data_dir, "extract_lines", EXTRACT_LINE_SCHEMA, files_per_batch)
+    finish(start(arriving.writeStream.foreachBatch(partial(_merge, folder)), folder, "current"))
+    if compact:
+        _compact(folder)
+    return current_stays(folder)
 
-    def merge_batch(lines: DataFrame, batch_id: int) -> None:
-        parsed, batch = extracts.parse_lines(lines), f"batch_id={batch_id}"
-        rejected = {
-            f"quarantined_files/{batch}": extracts.rejected_files(lines),
-            f"quarantined_lines/{batch}": extracts.rejected_lines(parsed),
-        }
-        merge = partial(current.merge, extracts.accepted_rows(parsed), batch_id, _keep_newest)
-        run_together(spark, [merge, partial(folder.write_all, rejected)])
 
-    arriving = stream_table(spark, data_dir, "extract_lines", EXTRACT_LINE_SCHEMA, files_per_batch)
-    finish(start(arriving.writeStream.foreachBatch(merge_batch), folder, "current"))
-    return current.read()
+def current_stays(folder: Folder) -> DataFrame:
+    """The newest version of every stay that was merged into an output folder."""
+    covered = _last_compacted(folder)
+    later = _changes(folder).read().where(F.col("batch_id") > covered).drop("batch_id")
+    snapshot = folder.read_or_empty(f"snapshot_{covered}", CURRENT_SCHEMA)
+    return snapshot if later.isEmpty() else extracts.newest_versions(snapshot.unionByName(later))
+
+
+def _changes(folder: Folder) -> BatchLog:
+    return BatchLog(folder, "changes", CURRENT_SCHEMA)
+
+
+def _last_compacted(folder: Folder) -> int:
+    return folder.read_json(SNAPSHOT_RECORD)["batch_id"] if folder.has(SNAPSHOT_RECORD) else -1
+
+
+def _compact(folder: Folder) -> None:
+    later = _changes(folder).read().where(F.col("batch_id") > _last_compacted(folder))
+    last = later.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        folder.write(f"snapshot_{last}", current_stays(folder))
+        folder.write_json(SNAPSHOT_RECORD, {"batch_id": last})
+
+
+def _merge(folder: Folder, arrived: DataFrame, batch_id: int) -> None:
+    lines = _with_their_headers(folder, arrived, batch_id)
+    parsed = extracts.parse_lines(lines)
+    rejected = {
+        f"quarantined_files/batch_id={batch_id}": extracts.rejected_files(lines),
+        f"quarantined_lines/batch_id={batch_id}": extracts.rejected_lines(parsed),
+    }
+    append = partial(_changes(folder).append, extracts.accepted_rows(parsed), batch_id)
+    run_together(folder.spark, [append, partial(folder.write_all, rejected)])
+
+
+def _with_their_headers(folder: Folder, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The lines, new or held, that can be judged now, and their headers. The others are held."""
+    headers = BatchLog(folder, "headers", EXTRACT_LINE_SCHEMA)
+    held = BatchLog(folder, "held_lines", HELD_SCHEMA)
+    is_header, is_earlier = F.col("line_no") == 1, F.col("batch_id") < batch_id
+    files = checkpoint(arrived.groupBy("file_id").agg(F.bool_or(is_header).alias("is_headed")))
+    new_headers, ready = headers.append(arrived.where(is_header), batch_id), [arrived]
 
+    headless = files.where(~F.col("is_headed")).select("file_id")
+    if not headless.isEmpty():
+        old_headers = checkpoint(headers.read().where(is_earlier).join(headless, "file_id", "semi"))
+        waiting = headless.join(old_headers, "file_id", "anti")
+        waiting = checkpoint(waiting.withColumn("status", F.lit("no_header_yet")))
+        marked = lookup_join(arrived, waiting, ["file_id"], spread_by="line_no")
+        held.append(marked.where(F.isnotnull("status")), batch_id)
+        ready = [marked.where(F.isnull("status")), old_headers]
 
-def _keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return extracts.newest_versions(stored.unionByName(arrived))
+    released = held.read().where(is_earlier).join(new_headers, "file_id", "semi")
+    if not released.isEmpty():
+        ready.append(checkpoint(released))
+    return union_all(lines.select(EXTRACT_LINE_SCHEMA.names) for lines in ready)

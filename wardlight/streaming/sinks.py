@@ -3,16 +3,13 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wardlight.session import checkpoint, set_where_unset
 from wardlight.sources.folder import Folder
 
-BUCKET = "bucket"
-
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # State on disk instead of on the executors' heaps, of which a batch uploads only its changes.
@@ -59,24 +56,35 @@ def finish(*queries: StreamingQuery) -> None:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table that micro-batches are merged into by its ``keys``.
+class BatchLog:
+    """A Parquet table that grows by a partition per micro-batch, which a replay writes anew."""
 
-    A batch rewrites only the ``buckets`` that its keys fall in. Several buckets need an integer
-    first key, of which ``run_length`` consecutive values share a bucket: ids that were issued
-    together then arrive in few buckets. Both settings are fixed when the table is first written.
-    """
+    folder: Folder
+    name: str
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, and return them as read back."""
+        return self.folder.write(f"{self.name}/batch_id={batch_id}", rows.select(self.schema.names))
+
+    def read(self) -> DataFrame:
+        """All rows with their ``batch_id``. A filter on that reads only the batches it names."""
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        return self.folder.read_or_empty(self.name, schema)
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A small Parquet table, such as one of running totals, that each micro-batch rewrites."""
 
     folder: Folder
     name: str
     schema: StructType
     keys: Sequence[str]
-    buckets: int = 1
-    run_length: int = 1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._stored().drop(BUCKET)
+        return self.folder.read_or_empty(self.name, self.schema)
 
     def follow(self, aggregates: DataFrame, large_state: bool = False) -> StreamingQuery:
         """Start storing the changed rows of a streaming aggregation over their earlier versions."""
@@ -90,37 +98,16 @@ class KeyedTable:
         return start(writer, self.folder, self.name, large_state)
 
     def merge(self, changes: DataFrame, batch_id: int, combine: Combine) -> None:
-        """Replace the touched buckets by ``combine(their rows, changes)``, exactly once per batch.
+        """Replace the rows by ``combine(rows, changes)``, exactly once per batch.
 
-        The new buckets are staged in full before any is swapped in. A batch that is replayed after
+        The new rows are staged in full before they are swapped in. A batch that is replayed after
         a stop finds its staged result and only repeats the swap, so even sums stay right.
         """
         staging = f"{self.name}_staging"
         seal = f"{staging}/_batch_{batch_id}"
-        bucket = self._bucket()
         # Even a replay reads its batch, because only that makes Spark commit the stream's state.
         changes = checkpoint(changes)
         if not self.folder.has(seal):
-            touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            stored = self._stored().where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            self.folder.write(staging, combine(stored, changes))
+            self.folder.write(staging, combine(self.read(), changes))
             self.folder.write_json(seal, {})
-        staged = self.folder.read(staging, self.schema).withColumn(BUCKET, bucket)
-        writer = staged.hint("rebalance", BUCKET).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path(self.name), mode="overwrite", partitionBy=BUCKET)
-
-    def _stored(self) -> DataFrame:
-        schema = StructType([*self.schema, StructField(BUCKET, IntegerType())])
-        return self.folder.read_or_empty(self.name, schema)
-
-    def _bucket(self) -> Column:
-        name = f"{self.name}.json"
-        if not self.folder.has(self.name):
-            self.folder.write_json(name, {"buckets": self.buckets, "run_length": self.run_length})
-        layout = self.folder.read_json(name)
-        if layout["buckets"] == 1:
-            return F.lit(0)
-        run = F.floor(F.col(self.keys[0]) / layout["run_length"])
-        return F.pmod(F.xxhash64(run), F.lit(layout["buckets"])).cast("int")
+        self.folder.write(self.name, self.folder.read(staging, self.schema))
