@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from wardlight.session import build_session, set_where_unset
+from wardlight.session import build_session, default_settings
 from wardlight.sources.folder import Folder
 
 
@@ -38,10 +38,8 @@ def like_a_cluster(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    changed = set_where_unset(spark, settings)
-    yield
-    for key in changed:
-        spark.conf.unset(key)
+    with default_settings(spark, settings):
+        yield
 
 
 @pytest.fixture
@@ -49,14 +47,25 @@ def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "output"))
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

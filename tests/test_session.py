@@ -7,6 +7,7 @@ import pytest
 
 from wardlight import session
 from wardlight.sources.folder import Folder
+from wardlight.sources.tables import read_train
 
 
 def test_checkpoints_and_default_outputs_go_to_the_shared_folder(spark):
@@ -32,9 +33,13 @@ def test_a_cluster_must_name_its_shared_folder():
         session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_sessions_own_settings_are_left_alone(spark):
-    assert session.set_where_unset(spark, {"spark.sql.shuffle.partitions": "3"}) == []
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_defaults_yield_to_the_sessions_own_settings_and_leave_no_trace(spark, small_dir):
+    before = spark.conf.getAll
+    defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
+    with session.default_settings(spark, defaults):
+        assert [spark.conf.get(key) for key in defaults] == ["8", "5"]
+    read_train(spark, small_dir)
+    assert spark.conf.getAll == before
 
 
 def test_a_bounded_collect_fails_instead_of_cutting_rows_off(spark):

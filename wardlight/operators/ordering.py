@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlight.session import checkpoint
+from wardlight.session import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -52,7 +52,7 @@ def running_totals(
     summed = [*steps, *(f"{name}_total" for name in steps)]
     return (
         sliced.unionByName(carries, allowMissingColumns=True)
-        .repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE)
+        .repartitionById(shuffle_partitions(frame.sparkSession), SLICE)
         .withColumns({name: F.sum(name).over(so_far) for name in summed})
         .where(F.isnull("_is_carry"))
         .drop("_is_carry")

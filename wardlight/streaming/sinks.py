@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from wardlight.session import checkpoint, set_where_unset
+from wardlight.session import checkpoint, default_settings
 from wardlight.sources.folder import Folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -31,12 +31,8 @@ def start(
     has made no choice of its own.
     """
     writer = writer.option("checkpointLocation", folder.path(f"checkpoints/{name}"))
-    borrowed = set_where_unset(folder.spark, LARGE_STATE_SETTINGS if large_state else {})
-    try:
+    with default_settings(folder.spark, LARGE_STATE_SETTINGS if large_state else {}):
         return writer.trigger(availableNow=True).start()
-    finally:
-        for key in borrowed:
-            folder.spark.conf.unset(key)
 
 
 def start_appending(stream: DataFrame, folder: Folder, name: str) -> StreamingQuery:
