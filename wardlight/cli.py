@@ -8,6 +8,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,11 +60,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -84,11 +85,11 @@ def _add_setting(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     parser.add_argument("--" + parameter.name.replace("_", "-"), **options)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser("wardlight", description="Hospital readmission analytics.")
+    parser = argparse.ArgumentParser("wardlight", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -115,9 +116,9 @@ def export(result: DataFrame, path: str, file_format: str) -> None:
         result.write.save(path, format=file_format)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job named on the command line, then print or export its result."""
-    settings = vars(build_parser().parse_args(argv))
+    settings = vars(build_parser(modules).parse_args(argv))
     job, rows, path, file_format = map(settings.pop, ("job", "show", "export", "format"))
     spark_settings = dict(pair.split("=", 1) for pair in settings.pop("conf"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
