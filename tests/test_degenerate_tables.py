@@ -4,7 +4,17 @@ import pytest
 
 from tests.helpers import by_key, encounter, values, write_sets
 from wardlight.operators.quality import DataQualityError
-from wardlight.plans import associations, data_quality, distributions, sampling, training
+from wardlight.plans import (
+    associations,
+    data_quality,
+    distributions,
+    feature_tables,
+    preprocessing,
+    retraining,
+    sampling,
+    training,
+)
+from wardlight.schema import text_columns
 
 
 @pytest.fixture
@@ -22,12 +32,27 @@ def empty_dir(tmp_path):
         (associations.association_matrix, 196, "cramers_v", 0.0),
         (associations.selection_threshold_sweep, 3000, "n_kept", 0),
         (sampling.stratified_split, 0, "dataset", None),
+        (preprocessing.skew_transform_audit, 8, "skew_before", None),
+        (retraining.cohort_drift_report, 48, "distance", None),
+        (feature_tables.encoded_table_gates, 2, "total_columns", 16),
     ],
 )
 def test_a_report_on_no_rows_is_still_complete(spark, empty_dir, job, rows, column, value):
     assert values(job(spark, empty_dir), column) == [value] * rows
 
 
+def test_every_feature_is_reported_when_no_outcome_is_valid(spark, tmp_path, folder):
+    stays = [encounter(1, readmitted="no"), encounter(2, readmitted=None)]
+    data_dir = write_sets(tmp_path / "data", stays)
+    tests = associations.chi_square_tests(spark, data_dir).collect()
+    assert [row[1:] for row in tests] == [(0, 0, 0, 1, 0, False, False)] * 36
+    influence = associations.feature_influence(spark, data_dir).collect()
+    assert [row[1:] for row in influence] == [(None, None, None, None, 0)] * 13
+    decisions = values(associations.chi_square_selection(spark, data_dir, folder.root), "decision")
+    assert sorted(decisions) == ["failed"] * 34 + ["protected"] * 2
+    assert text_columns(folder.read("train")) == ["gender", "a1cresult", "readmitted"]
+
+
 def test_nothing_is_trained_on_no_rows(spark, empty_dir):
     with pytest.raises(DataQualityError, match="no labelled rows"):
         training.train_logistic(spark, empty_dir)

@@ -1,10 +1,12 @@
 """One-hot encoding and category support on tables small enough to check by eye."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, by_key, values
+from tests.helpers import assert_same_rows, by_key, encounter, values, write_sets
 from wardlight.operators import support
 from wardlight.operators.encoding import OneHotEncoding
+from wardlight.operators.feature_gates import feature_gates
 from wardlight.operators.quality import DataQualityError
 from wardlight.operators.support import SupportRule
 from wardlight.plans import feature_tables
@@ -51,6 +53,28 @@ def test_the_dense_matrix_holds_what_the_sparse_tables_do(spark, awkward_dir):
         assert dense[stay].lab_med_ratio == row.lab_med_ratio
 
 
+def test_the_flat_matrix_pools_nothing_unasked_and_is_gated_on_its_nulls(spark, tmp_path, folder):
+    train = [encounter(i, race=f"r{i}" if i < 30 else "usual") for i in range(200)]
+    data_dir = write_sets(tmp_path / "data", train, [encounter(200, num_medications=None)])
+    matrix = feature_tables.dense_feature_matrix(spark, data_dir, folder.root)
+    assert sum(name.startswith("race_") for name in matrix.columns) == 31
+    gate = {"features_dir": folder.root, "fail_on_nulls": True}
+    with pytest.raises(DataQualityError, match="lab_med_ratio, num_medications"):
+        feature_tables.encoded_table_gates(spark, data_dir, **gate)
+
+    feature_tables.dense_feature_matrix(spark, data_dir, folder.root, fill_gaps=True)
+    report = feature_tables.encoded_table_gates(spark, data_dir, **gate).collect()
+    assert [(row.indicator_columns, row.other_columns) for row in report] == [(31 + 34, 16)] * 2
+
+
+def test_sets_with_other_features_or_unknown_labels_do_not_pass_the_gate(spark):
+    train = wards(spark, "ab").withColumn("label", F.lit(1))
+    with pytest.raises(DataQualityError, match="differ in name: days"):
+        feature_gates(train, train.drop("days"))
+    with pytest.raises(DataQualityError, match="labels other than"):
+        feature_gates(train, train.withColumn("label", F.lit(3)))
+
+
 def test_train_gives_up_one_row_so_that_it_knows_the_fallback(spark):
     train, test, rules = wards(spark, "aaabbcc"), wards(spark, "az"), [SupportRule("ward")]
     fitted = support.fit_support(train, rules)

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, values
+from wardlight.functions.lookups import entry_for
 from wardlight.models.linear import LinearModel
+from wardlight.operators import joins
+from wardlight.operators.prediction_log import once_each
 from wardlight.plans import (
     associations,
     data_quality,
@@ -16,7 +20,8 @@ from wardlight.plans import (
     risk_tables,
     sampling,
 )
-from wardlight.sources.tables import read_table, read_test
+from wardlight.schema import PREDICTION_SCHEMA
+from wardlight.sources.tables import read_table, read_test, stream_table
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -85,3 +90,36 @@ def test_the_saved_model_scores_and_explains_rows_where_they_lie(spark, small_di
     explained = model.explain(model.score(stays), model.background(stays), top=10)
     steps = set(operators(physical_plan(explained)))
     assert steps <= {"Scan", "ColumnarToRow", "Project", "Generate"}
+
+
+@each_job(evaluation.roc_curve, evaluation.precision_recall_curve)
+def test_a_curve_gets_its_area_without_being_sorted_again(spark, small_dir, job):
+    assert not {"Exchange", "Sort", "Window"} & set(operators(physical_plan(job(spark, small_dir))))
+
+
+def test_correlations_are_aggregated_before_any_row_is_multiplied(spark, small_dir):
+    steps = operators(physical_plan(associations.correlation_matrix(spark, small_dir)))
+    from_scan = steps[steps.index("Scan") :]
+    assert "Generate" not in from_scan[: from_scan.index("Exchange")]
+
+
+def test_a_dominant_category_is_salted_when_its_totals_cannot_be_broadcast(
+    spark, small_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plan = physical_plan(associations.association_matrix(spark, small_dir))
+    assert "hashpartitioning(_salt" in plan
+
+
+def test_repeats_leave_a_stream_of_predictions_within_the_jvm(spark, small_dir):
+    arriving = stream_table(spark, small_dir, "predictions", PREDICTION_SCHEMA)
+    steps = operators(physical_plan(once_each(arriving, "label")))
+    assert steps.count("StreamingDeduplicate") == 1
+    assert not [step for step in steps if re.search("Python|Arrow|Pandas", step)]
+
+
+def test_a_long_literal_lookup_is_indexed_instead_of_scanned(spark):
+    squares = {f"é{number}": number**2 for number in range(500)}
+    found = spark.range(498, 501).select(entry_for(F.concat(F.lit("é"), "id"), squares, "long"))
+    assert "crc32" in physical_plan(found)
+    assert values(found.toDF("square"), "square") == [498**2, 499**2, None]

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_matches_sql, values
-from wardlight.operators.prediction_log import thin_out_copies
+from tests.helpers import assert_matches_sql, csv_line, encounter, values, write_table
+from tests.worked_tables import HEADER, LATE_EVENING
+from wardlight.schema import EXTRACT_LINE_SCHEMA
 from wardlight.sources.folder import Folder
 from wardlight.streaming import final_tables_sql as final
 from wardlight.streaming import monitors
@@ -43,11 +44,9 @@ def test_a_resumed_stream_neither_loses_nor_doubles_a_row(spark, awkward_dir, tm
     inbox = data / f"{name}.parquet"
     inbox.mkdir()
     rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
-    # A delivery arrives whole; any other rows arrive in any company.
-    unit = rows["file_id"].to_numpy() if name == "extract_lines" else np.arange(len(rows))
 
     def arrive(part: int) -> None:
-        pq.write_table(rows.filter(unit % 3 == part), inbox / f"{part}.parquet")
+        pq.write_table(rows.filter(np.arange(len(rows)) % 3 == part), inbox / f"{part}.parquet")
 
     arrive(1)
     job(spark, str(data), str(output))
@@ -66,16 +65,41 @@ def test_arrivals_without_a_valid_outcome_are_quarantined(spark, awkward_dir, fo
     assert quarantined == {f"{kind}_outcome": counted[kind] for kind in ("missing", "invalid")}
 
 
-def test_a_storm_of_copies_is_thinned_out_before_it_is_shuffled(spark):
-    storm = spark.range(50_000, numPartitions=2).select(F.least("id", F.lit(10)).alias("id"))
-    left = values(thin_out_copies(storm), "id")
-    assert set(left) == set(range(11)) and len(left) < 20
+def deliver(data_dir: Path, file_id: int, lines: dict[int, str]) -> None:
+    """Add some lines of a delivery, by their numbers, as one more file of the stream."""
+    rows = [
+        {"file_id": file_id, "line_no": no, "exported_at": LATE_EVENING, "line_text": text}
+        for no, text in lines.items()
+    ]
+    name = f"extract_lines.parquet/{file_id}-{min(lines)}.parquet"
+    write_table(data_dir / name, rows, EXTRACT_LINE_SCHEMA)
+
+
+def test_a_delivery_counts_in_full_when_its_header_comes_last(spark, tmp_path, folder):
+    parts = [{2: csv_line(encounter(1)), 3: "cut off"}, {4: csv_line(encounter(2))}, {1: HEADER}]
+    for lines, expected in zip(parts, [[], [], [1, 2]]):
+        deliver(tmp_path, 1, lines)
+        merged = merge_extract_deliveries(spark, str(tmp_path), folder.root)
+        assert sorted(values(merged, "encounter_id")) == expected
+    assert values(folder.read("quarantined_lines"), "line_text") == ["cut off"]
+
+
+def test_a_correction_is_appended_and_leaves_the_stored_stays_untouched(spark, tmp_path, folder):
+    deliver(tmp_path, 1, dict(enumerate([HEADER, *(csv_line(encounter(i)) for i in range(50))], 1)))
+    merge_extract_deliveries(spark, str(tmp_path), folder.root, compact=True)
+    stored = {path: path.stat().st_mtime_ns for path in Path(folder.root).rglob("*.parquet")}
+    deliver(tmp_path, 2, {1: HEADER, 2: csv_line(encounter(7, readmitted="<30"))})
+    merged = merge_extract_deliveries(spark, str(tmp_path), folder.root)
+    outcomes = dict(merged.select("encounter_id", "readmitted").collect())
+    assert outcomes == dict.fromkeys(range(50), "NO") | {7: "<30"}
+    assert folder.read("changes/batch_id=1").count() == 1
+    assert stored == {path: path.stat().st_mtime_ns for path in stored}
 
 
 @pytest.fixture
 def sums(folder):
     schema = StructType.fromDDL("id long, n long")
-    return KeyedTable(folder, "sums", schema, ["id"], buckets=64, run_length=10)
+    return KeyedTable(folder, "sums", schema, ["id"])
 
 
 def add(table: KeyedTable, batch_id: int, start: int, end: int) -> None:
@@ -86,15 +110,6 @@ def add(table: KeyedTable, batch_id: int, start: int, end: int) -> None:
     table.merge(ones, batch_id, summed)
 
 
-def test_a_batch_rewrites_only_the_buckets_that_it_touches(sums):
-    add(sums, 0, 0, 50)
-    before = set(Path(sums.folder.path("sums")).rglob("*.parquet"))
-    add(sums, 1, 12, 15)
-    assert len(before) == 5
-    assert len([path for path in before if not path.exists()]) == 1
-    assert dict(sums.read().collect()) == {i: 1 + (12 <= i < 15) for i in range(50)}
-
-
 def test_a_batch_that_fails_halfway_or_is_replayed_counts_once(sums, monkeypatch):
     def stop(*_) -> None:
         raise InterruptedError
