@@ -1,6 +1,7 @@
 """License wordings are found, told apart and measured."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -59,6 +60,20 @@ def test_coverage_falls_with_edits_and_needs_the_words_in_order(spark):
     assert shuffled.license is partial.license is None
 
 
+def test_no_single_word_is_needed_to_find_a_long_wording(spark):
+    words = re.findall(r"\w+", MIT)
+    longest = sorted(range(len(words)), key=lambda place: -len(words[place]))[: len(words) // 5]
+    gaps = [*([place] for place in range(len(words))), longest]
+    texts = [" ".join("x" if i in gap else word for i, word in enumerate(words)) for gap in gaps]
+    found = [(row.license, row.coverage) for row in scan(spark, texts)]
+    assert found == [("MIT", pytest.approx(1 - len(gap) / len(words))) for gap in gaps]
+
+
+def test_copies_that_follow_each_other_are_each_found_whole(spark):
+    (row,) = scan(spark, [MIT * 3])
+    assert [(match.license, match.coverage) for match in row.matches] == [("MIT", 1)] * 3
+
+
 def test_several_notices_are_all_found_but_mentions_are_not(spark):
     notices = "All rights reserved. All rights reserved. Licensed under CC BY-NC 4.0."
     mentions = "Released under pressure, mit der License. All seats and rights were reserved at MIT"

@@ -4,12 +4,16 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording to look for. A match must include ``key``, a phrase in it that sets it apart."""
+    """A wording to look for.
+
+    Where a word or two would turn it into another license or version, those words are its ``name``,
+    which a match must quote exactly.
+    """
 
     license: str
     category: str
-    key: str
     text: str
+    name: str = ""
 
 
 _MIT = """
@@ -36,6 +40,8 @@ WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
 language governing permissions and limitations under the License.
 """
 
+_APACHE_NOTICE = "Licensed under the Apache License, Version 2.0."
+
 _BSD = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above
@@ -50,8 +56,8 @@ promote products derived from this software without specific prior written permi
 """
 
 _MOZILLA = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
@@ -85,28 +91,29 @@ _COMMONS_LICENSES = (
 def _gnu(identifier: str, name: str, version: str) -> list[Template]:
     wordings = (_GNU_HEADER, "licensed under the {name}, version {version}.")
     texts = [wording.format(name=name, version=version) for wording in wordings]
-    return [Template(identifier, "copyleft", f"version {version}", text) for text in texts]
+    return [Template(identifier, "copyleft", text, f"version {version}") for text in texts]
 
 
-def _commons(short: str, name: str, category: str) -> list[Template]:
+def _commons(short: str, long: str, category: str) -> list[Template]:
     wordings = {
         f"CC {short} 4.0": "Licensed under {}.",
-        f"{name} 4.0": "licensed under a Creative Commons {} International License.",
+        f"{long} 4.0": "licensed under a Creative Commons {} International License.",
     }
-    return [Template(f"CC-{short}-4.0", category, k, text.format(k)) for k, text in wordings.items()]
+    identifier = f"CC-{short}-4.0"
+    return [Template(identifier, category, text.format(n), n) for n, text in wordings.items()]
 
 
 TEMPLATES = (
-    Template("MIT", "permissive", "sublicense", _MIT),
-    Template("MIT", "permissive", "MIT License", "Released under the MIT License."),
-    Template("ISC", "permissive", "fee", _ISC),
-    Template("Apache-2.0", "permissive", "Apache", _APACHE),
-    Template("Apache-2.0", "permissive", "Apache", "Licensed under the Apache License, Version 2.0."),
-    Template("BSD-2-Clause", "permissive", "binary", _BSD),
-    Template("BSD-3-Clause", "permissive", "endorse", _BSD + _NO_ENDORSEMENT),
-    Template("Unlicense", "permissive", "unencumbered", _UNLICENSE),
-    Template("MPL-2.0", "copyleft", "Mozilla", _MOZILLA),
+    Template("MIT", "permissive", _MIT),
+    Template("MIT", "permissive", "Released under the MIT License.", "MIT License"),
+    Template("ISC", "permissive", _ISC),
+    Template("Apache-2.0", "permissive", _APACHE),
+    Template("Apache-2.0", "permissive", _APACHE_NOTICE, "Apache License, Version 2.0"),
+    Template("BSD-2-Clause", "permissive", _BSD),
+    Template("BSD-3-Clause", "permissive", _BSD + _NO_ENDORSEMENT),
+    Template("Unlicense", "permissive", _UNLICENSE),
+    Template("MPL-2.0", "copyleft", _MOZILLA),
     *(template for license in _GNU_LICENSES for template in _gnu(*license)),
     *(template for license in _COMMONS_LICENSES for template in _commons(*license)),
-    Template("LicenseRef-All-Rights-Reserved", "restricted", "reserved", "All rights reserved."),
+    Template("LicenseRef-All-Rights-Reserved", "restricted", "All rights reserved."),
 )

@@ -1,7 +1,9 @@
 """Finding license wordings in documents, and how much of each wording is there."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,9 @@ from wardlight.llm.patience import align
 from wardlight.llm.ragged import Ragged, dense_ids
 from wardlight.llm.texts import character_kinds, find_runs, measure_texts
 
+# How many words of text a quotation may take for each word of its template.
+MAX_STRETCH = 1.5
+
 _MATCH = "license: string, category: string, coverage: double, start: long, end: long"
 
 
@@ -22,73 +27,105 @@ def scan_licenses(
 ) -> DataFrame:
     """Add all ``matches`` in each text, and ``license``, ``category`` and ``coverage`` of the best.
 
-    Words are runs of letters and digits, in any case. Wherever a template's key phrase occurs, the
-    words around it are aligned with the template's; the text may have half as many again on either
-    side. Coverage is the share of the template's words that are aligned. The match with more aligned
-    words is the better one and hides those that overlap it. ``start`` and ``end`` count bytes.
+    Words are runs of letters and digits, in any case. Every part of a text that could quote a
+    template is aligned with it, and coverage is the share of the template's words that are aligned.
+    The match with more aligned words is the better one and hides those that overlap it; on a full
+    tie the earlier template wins. ``start`` and ``end`` count bytes.
 
-    Rows are scanned one by one, whatever their ids, and nothing is shuffled. A text without a match,
-    such as a null or empty one, has a null license and coverage 0. Columns with the four names are
-    replaced.
+    Rows are scanned one by one, whatever their ids, and nothing is shuffled. A text without a
+    match, such as a null or empty one, has a null license and coverage 0. An empty table stays
+    empty. Columns with the four names are replaced.
     """
+    if not 0 < min_coverage <= 1:
+        raise ValueError("The least coverage must lie above 0 and up to 1.")
     prepare = partial(_Scanner, templates, min_coverage)
     scanned = measure_texts(documents, prepare, f"matches array<struct<{_MATCH}>>")
     best = F.get("matches", 0)
-    return scanned.withColumns(
-        {"license": best.license, "category": best.category, "coverage": F.zeroifnull(best.coverage)}
-    )
+    named = {"license": best.license, "category": best.category}
+    return scanned.withColumns(named | {"coverage": F.zeroifnull(best.coverage)})
 
 
-def _words(texts: Ragged) -> tuple[Ragged, np.ndarray, pa.Array]:
-    """Where each text's words start, where they end, and the words in lower case."""
-    starts, words = find_runs(texts, character_kinds(texts.values, str.isalnum).view(bool))
-    ends = starts.values + Ragged.of_binary(words).lengths
-    return starts, ends, pc.utf8_lower(words.view(pa.large_string()))
+class _Match(NamedTuple):
+    aligned: int
+    coverage: float
+    row: int
+    first_word: int
+    last_word: int
+    template: Template
 
 
-def _find_phrase(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    found = np.flatnonzero(words[: max(len(words) - len(phrase) + 1, 0)] == phrase[0])
-    for step, word in enumerate(phrase):
-        found = found[words[found + step] == word]
-    return found
+class _Wording:
+    """A template as word numbers, with the seeds of which every match must hold one.
+
+    The seed of a template with a name is that name. Any other match lacks only so many words, and
+    thus holds one of any one more; the longest are taken, as the least likely to occur by chance.
+    """
+
+    def __init__(self, template: Template, vocabulary: pa.Array, min_coverage: float):
+        starts, _, spelt = _words(Ragged.of_binary(pa.array([template.text, template.name])))
+        words, name = starts.holding(_numbered(spelt, vocabulary))
+        self._template, self._words = template, words.tolist()
+        self._needed = math.ceil(min_coverage * len(words) - 1e-9)
+        if len(name):
+            self._seeds = [(place, name) for place in _find_phrase(words, name)]
+        else:
+            lengths = Ragged.of_binary(spelt).lengths[: len(words)]
+            longest = np.argsort(-lengths, kind="stable")[: len(words) - self._needed + 1]
+            self._seeds = [(place, words[place : place + 1]) for place in longest]
+        if not self._seeds:
+            raise ValueError(f"A template of {template.license} is empty or lacks its name.")
+
+    def matches(self, texts: Ragged) -> Iterator[_Match]:
+        """Align the words around each seed, unless it is part of a match already."""
+        matched = set()
+        for place, seed in self._seeds:
+            for at in _find_phrase(texts.values, seed).tolist():
+                row = np.searchsorted(texts.offsets, at, "right") - 1
+                first, stop = texts.offsets[row : row + 2].tolist()
+                if at in matched or at + len(seed) > stop:
+                    continue
+                low = max(first, at - int(MAX_STRETCH * place))
+                high = min(stop, at + int(MAX_STRETCH * (len(self._words) - place)))
+                found = [low + i for i, _ in align(texts.values[low:high].tolist(), self._words)]
+                if len(found) >= self._needed:
+                    matched.update(found)
+                    coverage = len(found) / len(self._words)
+                    yield _Match(len(found), coverage, row, found[0], found[-1], self._template)
 
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        written = pa.array([part for template in templates for part in (template.text, template.key)])
-        starts, _, words = _words(Ragged.of_binary(written))
-        ids, self._vocabulary = dense_ids(words)
-        parts = list(starts.holding(ids.astype(np.int32)))
-        self._templates, self._min_coverage = list(zip(templates, parts[::2], parts[1::2])), min_coverage
-        for template, wording, key in self._templates:
-            if not len(key) or not len(_find_phrase(wording, key)):
-                raise ValueError(f"A template of {template.license} lacks its key {template.key!r}.")
+        written = pa.array([template.text for template in templates], pa.string())
+        _, self._vocabulary = dense_ids(_words(Ragged.of_binary(written))[2])
+        self._wordings = [_Wording(each, self._vocabulary, min_coverage) for each in templates]
 
     def __call__(self, texts: Ragged) -> dict:
-        starts, ends, words = _words(texts)
-        ids = starts.holding(pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy())
-        found = [match for entry in self._templates for match in self._alignments(ids, *entry)]
+        starts, ends, spelt = _words(texts)
+        words = starts.holding(_numbered(spelt, self._vocabulary))
+        found = [match for wording in self._wordings for match in wording.matches(words)]
+        found.sort(key=lambda match: (-match.aligned, -match.coverage))
         matches, is_taken = [[] for _ in range(len(texts))], np.zeros(len(ends), bool)
-        for _, coverage, row, first, last, template in sorted(found, key=lambda m: (-m[0], -m[1])):
+        for _, coverage, row, first, last, template in found:
             if not is_taken[first : last + 1].any():
                 is_taken[first : last + 1] = True
                 span = (starts.values[first] - texts.offsets[row], ends[last] - texts.offsets[row])
                 matches[row].append((template.license, template.category, coverage, *span))
         return {"matches": matches}
 
-    def _alignments(
-        self, words: Ragged, template: Template, wording: np.ndarray, key: np.ndarray
-    ) -> Iterator[tuple]:
-        """Aligned words, coverage, text, first and last word, and template of each match."""
-        key_at = _find_phrase(wording, key)[0]
-        lead, tail = wording[:key_at][::-1].tolist(), wording[key_at + len(key) :].tolist()
-        for start in _find_phrase(words.values, key).tolist():
-            row, stop = np.searchsorted(words.offsets, start, "right") - 1, start + len(key)
-            low, high = words.offsets[row : row + 2]
-            before = align(words.values[low:start][::-1][: 3 * len(lead) // 2].tolist(), lead)
-            after = align(words.values[stop:high][: 3 * len(tail) // 2].tolist(), tail)
-            aligned = len(before) + len(key) + len(after)
-            if stop <= high and aligned / len(wording) >= self._min_coverage:
-                first = start - 1 - before[-1][0] if before else start
-                last = stop + after[-1][0] if after else stop - 1
-                yield aligned, aligned / len(wording), row, first, last, template
+
+def _words(texts: Ragged) -> tuple[Ragged, np.ndarray, pa.Array]:
+    """Where each text's words start, where they end, and the words in lower case."""
+    starts, words = find_runs(texts, character_kinds(texts.values, str.isalnum).view(bool))
+    ends = starts.values + Ragged.of_binary(words).lengths
+    return starts, ends, pc.utf8_lower(words.view(pa.large_string()))
+
+
+def _numbered(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+
+
+def _find_phrase(words: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    found = np.flatnonzero(words[: max(len(words) - len(phrase) + 1, 0)] == phrase[0])
+    for step, word in enumerate(phrase):
+        found = found[words[found + step] == word]
+    return found
