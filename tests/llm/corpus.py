@@ -35,9 +35,8 @@ CLASHING_NAMES = """
 
 def prose(seed: int, n_words: int) -> str:
     """Random lower-case words, of which few recur."""
-    draw = random.Random(seed)
-    words = ("".join(draw.choices("abcdefghilmnorstué", k=draw.randint(2, 8))) for _ in range(n_words))
-    return " ".join(words)
+    draw, letters = random.Random(seed), "abcdefghilmnorstué"
+    return " ".join("".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(n_words))
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:
@@ -69,7 +68,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("own") for name in CLASHING_NAMES if name not in frame.columns})
+    absent = [name for name in CLASHING_NAMES if name not in frame.columns]
+    return frame.withColumns(dict.fromkeys(absent, F.lit("own")))
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:

@@ -42,8 +42,8 @@ def test_features_are_words_their_character_ngrams_and_pairs():
 
 
 def test_unseen_texts_are_told_apart(spark, model):
-    scored = model.score(documents(spark, [(i, made_up_text(i)) for i in range(200, 260)])).collect()
-    assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in scored)
+    scored = model.score(documents(spark, [(i, made_up_text(i)) for i in range(200, 260)]))
+    assert all((row.score > 0.5) == (row.doc_id % 2 == 0) for row in scored.collect())
 
 
 def test_odd_rows_get_a_probability_that_survives_storing(spark, model, folder):

@@ -45,9 +45,15 @@ def test_the_prior_is_recovered_from_simulated_hosts(spark):
 
 
 def test_a_large_bad_host_is_dropped_but_a_small_one_gets_the_benefit_of_the_doubt(spark):
-    hosts = {f"fine{i}": (2, 18) for i in range(20)} | {"bad": (40, 20), "small": (2, 1), None: (50, 1)}
-    texts = [(h, t) for h, (bad, good) in hosts.items() for t in ["short"] * bad + [prose(1, 30)] * good]
-    pages = table(spark, [(i, *row) for i, row in enumerate(texts)], "doc_id long, site string, text string")
+    hosts = {f"fine{i}": (2, 18) for i in range(20)}
+    hosts |= {"bad": (40, 20), "small": (2, 1), None: (50, 1)}
+    texts = [
+        (host, text)
+        for host, (bad, good) in hosts.items()
+        for text in ["short"] * bad + [prose(1, 30)] * good
+    ]
+    rows = [(i, *row) for i, row in enumerate(texts)]
+    pages = table(spark, rows, "doc_id long, site string, text string")
     judged = judge_by_host(pages, F.col("site"))
     assert judged.where("base_failed and kept").isEmpty()
     verdicts = by_key(judged.where("not base_failed").drop("doc_id").distinct(), "host")
@@ -57,11 +63,13 @@ def test_a_large_bad_host_is_dropped_but_a_small_one_gets_the_benefit_of_the_dou
 
 
 def test_hosts_are_read_from_urls(spark):
-    urls = table(spark, enumerate(["https://WWW.Example.org:8/a?b", "no url", None]), "n long, url string")
+    rows = enumerate(["https://WWW.Example.org:8/a?b", "no url", None])
+    urls = table(spark, rows, "n long, url string")
     assert values(urls.orderBy("n"), host_of("url")) == ["example.org", None, None]
 
 
 def test_the_job_keeps_the_sound_documents_of_sound_sources(spark, medium_dir):
     judged = rule_verdicts(spark, medium_dir)
-    assert_counts_match(judged, read_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    texts = read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    assert_counts_match(judged, texts.collect())
     assert judged.where("kept = base_failed").isEmpty()

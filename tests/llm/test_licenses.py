@@ -42,7 +42,8 @@ def test_each_template_is_found_as_itself_amid_other_text(spark):
     for template, row in zip(TEMPLATES, scan(spark, texts)):
         assert (row.license, row.category, row.coverage) == (template.license, template.category, 1)
         (match,) = row.matches
-        assert row.text.encode()[match.start : match.end].decode() == template.text.upper().strip("\n./")
+        quoted = row.text.encode()[match.start : match.end].decode()
+        assert quoted == template.text.upper().strip("\n./")
 
 
 def test_coverage_falls_with_edits_and_needs_the_words_in_order(spark):

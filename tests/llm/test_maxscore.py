@@ -40,7 +40,8 @@ def test_sparse_vectors_with_ties_and_repeats_over_many_shards(spark, weights):
         for i in range(400)
     ]
     queries = [*rows[::10], (0, {3: -1}), (1000, {99: 5})]
-    candidates = [*rows, *rows[:20], (None, {1: 10**6}), *((i, rows[10][1]) for i in range(500, 600))]
+    copies = [(i, rows[10][1]) for i in range(500, 600)]
+    candidates = [*rows, *rows[:20], (None, {1: 10**6}), *copies]
     sides = vectors(spark, queries * 2), vectors(spark, candidates)
     found = top_k_search(*sides, k=5, shard_postings=700, block_queries=16).collect()
     assert sorted(found) == score_all(queries, candidates, 5)
@@ -58,7 +59,7 @@ def test_a_non_essential_list_is_probed_for_few_rows(monkeypatch):
     terms = Ragged.of_lengths(np.concatenate([np.arange(n) for n in lengths]), lengths)
     index = InvertedIndex(np.arange(1000), terms, terms.holding(1 + 99 * terms.values))
     probe, probed = index._probe, []
-    monkeypatch.setattr(index, "_probe", lambda lists, rows: probed.extend(rows) or probe(lists, rows))
+    monkeypatch.setattr(index, "_probe", lambda at, rows: probed.extend(rows) or probe(at, rows))
     found, scores = index.search(np.array([0, 1]), np.array([1, 1]), 3, skip_id=1)
     assert (found.tolist(), scores.tolist()) == ([0, 2, 3], [101] * 3)
     assert 0 < len(probed) <= 10

@@ -1,5 +1,6 @@
 """Sources reach their targets by whole epochs and a weighted draw."""
 
+import math
 import random
 from collections import Counter
 
@@ -13,9 +14,9 @@ from wardlight.llm.mixing import mix_sources
 
 
 def mix(spark, rows, weights: dict, **options) -> list:
-    sized = with_clashing_columns(table(spark, rows, "doc_id long, source string, size long, quality double"))
+    sized = table(spark, rows, "doc_id long, source string, size long, quality double")
     shares = table(spark, weights.items(), "source string, weight double")
-    return mix_sources(sized, shares, **options).collect()
+    return mix_sources(with_clashing_columns(sized), shares, **options).collect()
 
 
 def assert_near_targets(rows):
@@ -31,24 +32,26 @@ def test_the_excess_is_reshared_until_no_source_is_above_its_cap(spark, like_a_c
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(i, source, 10, 1.0) for i, source in enumerate(sources)]
     # Of 9,000, "a" can give 200. Only with its excess does "b" pass its cap of 1,800.
-    found = mix(spark, rows, {"a": 20.0, "b": 2.0, None: 2.0, "hot": 3.0})
+    weights = {"a": 20.0, "b": 2.0, None: 2.0, "hot": 3.0}
+    found = mix(spark, rows, weights)
     targets = {row.source: row.target for row in found}
     assert targets == pytest.approx({"a": 200, "b": 1800, None: 2800, "hot": 4200})
     assert_near_targets(found)
     assert all(row.key == row.weight == "own" for row in found)
     shuffled = random.Random(0).sample(rows, len(rows))
-    assert Counter(mix(spark, shuffled, {"a": 20.0, "b": 2.0, None: 2.0, "hot": 3.0})) == Counter(found)
+    assert Counter(mix(spark, shuffled, weights)) == Counter(found)
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     rows = [(i, "a", 1, 3.0 if i % 2 else 1.0) for i in range(20_000)]
-    left = Counter(row.quality for row in mix(spark, rows, {"a": 1.0}, budget=0.3) if not row.copies)
+    found = mix(spark, rows, {"a": 1.0}, budget=0.3)
+    left = Counter(row.quality for row in found if not row.copies)
     assert left.total() == 14_000
     assert left[3.0] / 10_000 == pytest.approx((left[1.0] / 10_000) ** 3, abs=0.02)
 
 
 def test_odd_rows_have_their_stated_results(spark):
-    rows = [(1, "a", 10, None), (2, "a", 10, float("nan")), (3, "a", 10, -1.0), (None, "a", 10, 1.0)]
+    rows = [(1, "a", 10, None), (2, "a", 10, math.nan), (3, "a", 10, -1.0), (None, "a", 10, 1.0)]
     rows += [(4, "a", 5, 1.0), (4, "a", 5, 1.0), (5, "empty", None, 1.0), (6, "unlisted", 50, 1.0)]
     found = mix(spark, rows, {"a": 1.0, "empty": 1.0, "absent": 5.0}, budget=0.7)
     expected = [(1, 1), (2, 1), (3, 1), (None, 2), (4, 2), (4, 2), (5, 0), (6, 0)]

@@ -41,8 +41,8 @@ def compare_all_pairs(rows) -> dict:
 @pytest.mark.parametrize("a, b", [([1, 1, 0], [0, 1, 1]), ([3], [7]), ([500, 6, 1], [300, 5, 40])])
 def test_registers_agree_as_often_as_the_bags_are_alike(a, b):
     counts = np.tile(np.array([a, b]), (200, 1))
-    shingles = np.random.default_rng(0).integers(0, 2**64, (200, len(a)), np.uint64).repeat(2, axis=0)
-    bags = Ragged.of_lengths(shingles[counts > 0], (counts > 0).sum(axis=1))
+    shingles = np.random.default_rng(0).integers(0, 2**64, (200, len(a)), np.uint64)
+    bags = Ragged.of_lengths(shingles.repeat(2, axis=0)[counts > 0], (counts > 0).sum(axis=1))
     registers = signatures(bags, counts[counts > 0], 160)
     shares = (registers[::2] == registers[1::2]).mean(axis=1)
     similarity = np.minimum(a, b).sum() / np.maximum(a, b).sum()
@@ -59,7 +59,8 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
 
 def test_components_of_a_chain_a_star_and_loose_pairs(spark):
     chain = random.Random(0).sample(range(100), 60)
-    links = [*zip(chain, chain[1:]), *((i, 300) for i in range(200, 400)), (7, 7), (501, 500), (500, 501)]
+    star = [(i, 300) for i in range(200, 400)]
+    links = [*zip(chain, chain[1:]), *star, (7, 7), (501, 500), (500, 501)]
     least = least_connected({node for link in links for node in link}, links)
     found = connect(table(spark, links, "a long, b long")).collect()
     assert sorted(found) == sorted((node, root) for node, root in least.items() if node != root)
@@ -86,7 +87,8 @@ def test_a_link_is_found_between_blocks_of_the_only_bucket(spark):
     texts = [common + prose(seed // 2, 100 + seed % 2) for seed in range(40)]
     likeness = Likeness(bands=1, band_size=1, block_texts=3)
     registers = signatures(*shingle_bags(as_portion(texts), 5), 1)[:, 0]
-    assert Counter(registers).most_common(1)[0][1] > 20 and (registers[::2] == registers[1::2]).all()
+    assert Counter(registers).most_common(1)[0][1] > 20
+    assert (registers[::2] == registers[1::2]).all()
     found = near_duplicate_classes(documents(spark, enumerate(texts)), likeness).collect()
     assert sorted(found) == [(i, i - i % 2) for i in range(40)]
 

@@ -65,7 +65,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 def test_odd_rows_are_packed_whole(spark, ids_of):
     packed = pack_documents(documents(spark, odd_rows()), capacity=64).cache()
     rows = packed.collect()
-    expected = [(i, *piece) for i, text in odd_rows() for piece in pieces_of(ids_of(text) + [0], 64)]
+    expected = [(i, *cut) for i, text in odd_rows() for cut in pieces_of(ids_of(text) + [0], 64)]
     assert Counter((r.doc_id, r.piece, r.start, r.ids) for r in rows) == Counter(expected)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert len(sequences) == count_gapless_sequences(rows, 64)

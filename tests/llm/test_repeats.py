@@ -43,7 +43,7 @@ def assert_matches_scan(spark, rows, window=50, **options):
 
 @pytest.mark.parametrize("depth", [1, 7, 12, 50])
 def test_suffixes_are_ordered_and_grouped_by_their_first_bytes(depth):
-    data = np.random.default_rng(0).choice(np.array([0, 1, 255], np.uint8), 3000, p=[0.94, 0.03, 0.03])
+    data = np.random.default_rng(0).choice([0, 1, 255], 3000, p=[0.94, 0.03, 0.03]).astype(np.uint8)
     starts = np.arange(len(data) - depth + 1)[::-1]
     groups = sort_suffixes(data, starts, depth)
     windows = [data[at : at + depth].tobytes() for at in starts]
@@ -56,19 +56,21 @@ def test_patchwork_texts_match_the_scan(spark, like_a_cluster, window, sizes):
     draw = random.Random(window)
     patches = [prose(seed, draw.randint(1, 14)) for seed in range(40)] + ["ab" * 40, " " * 70]
     rows = [(i, "".join(draw.choices(patches, k=draw.randint(0, 9)))) for i in range(80)]
-    rows += [(i, prose(i, 8) + "a phrase that many of them have" + prose(-i, 8)) for i in range(80, 120)]
+    phrase = "a phrase that many of them have"
+    rows += [(i, prose(i, 8) + phrase + prose(-i, 8)) for i in range(80, 120)]
     assert_matches_scan(spark, rows, window, sizes=sizes)
 
 
 def test_a_window_is_exactly_fifty_bytes_within_one_document(spark):
     text = prose(1, 60).replace("é", "e")
-    rows = [(1, text[:100]), (2, text[100:200] * 2), (3, text[:49]), (4, text[50:100]), (5, text[75:125])]
+    rows = enumerate([text[:100], text[100:200] * 2, text[:49], text[50:100], text[75:125]], 1)
     spans = dict(remove_repeats(documents(spark, rows)).select("doc_id", "spans").collect())
     assert spans == {1: [], 2: [], 3: [], 4: [(0, 50)], 5: []}
 
 
 def test_odd_rows_and_an_empty_table_match_the_scan(spark):
-    assert_matches_scan(spark, [*odd_rows(), (30, prose(1, 90_000)), (21, prose(5, 20)), (31, prose(4, 25))])
+    echoes = [(30, prose(1, 90_000)), (21, prose(5, 20)), (31, prose(4, 25))]
+    assert_matches_scan(spark, odd_rows() + echoes)
     assert_matches_scan(spark, [(1, None), (2, "")])
     assert_matches_scan(spark, [])
 
@@ -79,12 +81,14 @@ def test_cut_texts_keep_whole_characters_and_emptied_ones_go(spark):
     frame = documents(spark, rows)
     kept = without_repeats(frame)
     assert kept.dtypes == frame.dtypes
-    assert dict(kept.select("doc_id", "text").collect()) == {1: rows[0][1], 2: "a©èz", 4: None, 5: " "}
+    texts = dict(kept.select("doc_id", "text").collect())
+    assert texts == {1: rows[0][1], 2: "a©èz", 4: None, 5: " "}
 
 
 def test_neither_copies_nor_a_common_phrase_fill_one_cell():
     copies = [prose(0, 12)] * 1000
-    phrases = [f"{prose(i, 9)} the very same words in all of them {prose(-i, 9)}" for i in range(1, 1001)]
+    common = "the very same words in all of them"
+    phrases = [f"{prose(i, 9)} {common} {prose(-i, 9)}" for i in range(1, 1001)]
     texts, keys = as_portion(copies + phrases), np.vstack([np.arange(2000), np.zeros(2000, int)])
     minimizers, counts = np.unique(minimizer_runs(as_portion(phrases), 50)[2], return_counts=True)
     stretches = cut_stretches(texts, keys, 50, 100, minimizers[counts > 100]).settle_copies()
@@ -94,8 +98,9 @@ def test_neither_copies_nor_a_common_phrase_fill_one_cell():
 
 def test_the_job_matches_the_scan(spark, small_dir):
     texts = dict(read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    sizes = {doc_id: len(text.encode()) for doc_id, text in texts.items()}
     expected = [
-        (i, len(texts[i].encode()), sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        (i, sizes[i], sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for i, spans, kept in scan_all_windows(texts.items())
     ]
     assert sorted(repeated_passages(spark, small_dir).collect()) == sorted(expected)

@@ -48,10 +48,11 @@ def as_sets(bags: Ragged, counts: np.ndarray) -> Ragged:
 def signatures(bags: Ragged, counts: np.ndarray, registers: int) -> np.ndarray:
     """One row of ``registers`` times per bag.
 
-    The weight axis is split into the layers (0, 1], (1, 2], (2, 4], (4, 8] and so on, each a process
-    with its width as rate. Within its layer a point descends by random halves to one whole weight.
-    A count of n thus takes log n processes instead of n. All processes advance together, and each
-    stops once it is later than every register of its bag, most of them after their first point.
+    The weight axis is split into the layers (0, 1], (1, 2], (2, 4], (4, 8] and so on, each a
+    process with its width as rate. Within its layer a point descends by random halves to one whole
+    weight. A count of n thus takes log n processes instead of n. All processes advance together,
+    and each stops once it is later than every register of its bag, most of them after their first
+    point.
     """
     depths = np.frexp(counts - 1)[1] + 1
     shingle, layer = np.repeat(np.arange(len(counts)), depths), ranges(0, depths)

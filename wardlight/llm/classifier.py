@@ -66,10 +66,10 @@ class SubwordClassifier:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: the probability of label 1, from the whole text alone.
 
-        Rows are scored one by one, whatever their ids, and nothing is shuffled. Null, empty and blank
-        texts have no features and score 0.5.
+        Rows are scored one by one, whatever their ids, and nothing is shuffled. Null, empty and
+        blank texts have no features and score 0.5.
         """
-        # The model is linear up to the softmax, so each vector is sent as its share of the log-odds.
+        # The model is linear up to the softmax, so a vector is sent as its share of the log-odds.
         log_odds = self.vectors @ (self.output[1] - self.output[0])
         shared = documents.sparkSession.sparkContext.broadcast(log_odds)
 
@@ -134,7 +134,8 @@ class _Features:
 def _subword_hashes(vocabulary: Ragged, word_hashes: np.ndarray) -> Ragged:
     """For each word, its own hash and those of its character n-grams."""
     n_characters = vocabulary.holding(~is_continuation(vocabulary.values)).sums()
-    spaced = Ragged.of_lengths(np.full((n_characters + 2).sum(), ord(" "), np.uint64), n_characters + 2)
+    spaces = np.full((n_characters + 2).sum(), ord(" "), np.uint64)
+    spaced = Ragged.of_lengths(spaces, n_characters + 2)
     points = np.frombuffer(vocabulary.values.tobytes().decode().encode("utf-32-le"), "<u4")
     spaced.values[ranges(spaced.offsets[:-1] + 1, n_characters)] = points
 
@@ -153,7 +154,8 @@ def _subword_hashes(vocabulary: Ragged, word_hashes: np.ndarray) -> Ragged:
 
 def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     """Whole labelled texts in a fixed random order, as many as both bounds allow."""
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    usable = labels.where(F.col("label").isin(0, 1))
+    known = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
     sizes = documents.select("doc_id", F.zeroifnull(F.octet_length("text")).alias("size"))
     order = ["draw", "doc_id"]
     chosen = (

@@ -35,7 +35,8 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal
     an earlier line, and ``n_repeat_words`` the words in 8-word windows that the text has twice.
     """
-    return measure_texts(documents, lambda: _count, ", ".join(f"{name} long" for name in STATISTICS))
+    columns = ", ".join(f"{name} long" for name in STATISTICS)
+    return measure_texts(documents, lambda: _count, columns)
 
 
 def host_of(url: Column | str) -> Column:
@@ -48,14 +49,15 @@ def judge_by_host(documents: DataFrame, host: Column, rules: Rules = Rules()) ->
 
     ``base_failed`` marks texts that are too short or too repetitive, and ``rule_failed`` also those
     full of symbols. A host's ``host_failure_rate`` is its share of failures, shrunk towards that of
-    all hosts by an empirical beta prior, so that a few documents condemn no host. A document is kept
-    unless it fails a base rule or its host's rate is too high.
+    all hosts by an empirical beta prior, so that a few documents condemn no host. A document is
+    kept unless it fails a base rule or its host's rate is too high.
 
     Every row counts, also with a null or repeated id. Rows with a null host have no rate and are
     judged on their own. Null and empty texts fail. Other columns are ignored.
     """
     n_words, word_chars, n_symbols, _, n_repeat_words = map(F.col, STATISTICS)
-    base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_pct * n_words)
+    is_repetitive = 100 * n_repeat_words > rules.max_repeat_pct * n_words
+    base_failed = (n_words < rules.min_words) | is_repetitive
     rule_failed = base_failed | (100 * n_symbols > rules.max_symbol_pct * word_chars)
     judged = checkpoint(
         text_statistics(documents.select("doc_id", host.alias("host"), "text"))

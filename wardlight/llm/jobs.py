@@ -40,7 +40,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.8)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = WINDOW_BYTES) -> DataFrame:
-    """Cut out of each document what an earlier one has too, and report what went and what stayed."""
+    """Cut out of each document what an earlier one has too, and report what went and stayed."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
     return remove_repeats(documents, window).select(
@@ -52,7 +52,9 @@ def repeated_passages(spark: SparkSession, data_dir: str, window: int = WINDOW_B
     )
 
 
-def best_matches(spark: SparkSession, data_dir: str, k: int = 10, query_step: int = 100) -> DataFrame:
+def best_matches(
+    spark: SparkSession, data_dir: str, k: int = 10, query_step: int = 100
+) -> DataFrame:
     """For every embedding whose id is a multiple of the step, find its best matches among all."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"))
     return top_k_search(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
@@ -80,8 +82,8 @@ def quality_scores(
     spark: SparkSession, data_dir: str, max_examples: int = Training.max_examples
 ) -> DataFrame:
     """Learn quality from the labelled documents that are not held out, and score all documents."""
-    documents = read_table(spark, data_dir, "documents")
-    model = SubwordClassifier.fit(documents, training_labels(spark, data_dir), Training(max_examples))
+    documents, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    model = SubwordClassifier.fit(documents, labels, Training(max_examples))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int").alias("predicted")
     return model.score(documents).select("doc_id", _is_held_out(), "score", predicted)
 
@@ -112,11 +114,12 @@ def token_shards(
     tokenizer: str | None = None,
     end_id: int = 2,
 ) -> DataFrame:
-    """Write all token ids as binary shards, read them back, and list what they hold per document."""
+    """Write all token ids as binary shards, read them back, and list the documents in them."""
     folder = Folder.for_job(spark, "token_shards", output)
     write_token_files(read_table(spark, data_dir, "documents"), folder, end_id, tokenizer)
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens")
-    return read_token_files(folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_files(folder).select("doc_id", "start", n_tokens, checksum)
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:

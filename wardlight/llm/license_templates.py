@@ -63,9 +63,9 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _GNU_HEADER = """
-is free software: you can redistribute it and/or modify it under the terms of the {name} as published
-by the Free Software Foundation, either version {version} of the License, or (at your option) any
-later version.
+is free software: you can redistribute it and/or modify it under the terms of the {name} as
+published by the Free Software Foundation, either version {version} of the License, or (at your
+option) any later version.
 """
 
 # Each GNU license's identifier, name and version.

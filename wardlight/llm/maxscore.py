@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.ragged import Ragged, run_offsets
-from wardlight.llm.shuffles import shuffle_partitions
+from wardlight.session import shuffle_partitions
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -38,8 +38,8 @@ def top_k_search(
     The candidates are cut into shards and the queries into blocks, so neither side has to fit in
     memory. Each block searches each shard, and the shards' lists are merged.
 
-    Ties go to the smaller id, and no query finds its own id. A term that a vector lacks weighs 0, so
-    vectors may be empty or of different lengths. Repeated candidates each take a rank, repeated
+    Ties go to the smaller id, and no query finds its own id. A term that a vector lacks weighs 0,
+    so vectors may be empty or of different lengths. Repeated candidates each take a rank, repeated
     queries are answered once, and rows with a null id are left out. Other columns are ignored.
     Weights so large that a score could overflow 64 bits are an error.
     """
@@ -89,7 +89,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> Iterator[np.ndarr
     if not len(shard) or not len(block):
         return
     shard = shard.sort_by("vec_id")
-    index = InvertedIndex(shard["vec_id"].to_numpy(), _lists(shard["terms"]), _lists(shard["weights"]))
+    postings = _lists(shard["terms"]), _lists(shard["weights"])
+    index = InvertedIndex(shard["vec_id"].to_numpy(), *postings)
     ids, variants = block["vec_id"].to_pylist(), block["variant"].to_pylist()
     vectors = zip(_lists(block["query_terms"]), _lists(block["query_weights"]))
     for query_id, variant, (terms, weights) in zip(ids, variants, vectors):
@@ -117,8 +118,9 @@ class InvertedIndex:
         """The ids and scores of the ``k`` best rows.
 
         The threshold is a score that ``k`` rows are known to reach. The terms whose bounds together
-        stay below it are non-essential: no row gets there by them alone. So only the postings of the
-        others are traversed, and the non-essential ones are probed while a row can still make it.
+        stay below it are non-essential: no row gets there by them alone. So only the postings of
+        the others are traversed, and the non-essential ones are probed while a row can still make
+        it.
         """
         lists, weights, bounds = self._by_falling_bound(terms, weights)
         still_possible = np.append(np.cumsum(bounds[::-1])[::-1], 0)

@@ -18,16 +18,17 @@ def mix_sources(
 ) -> DataFrame:
     """Add how many ``copies`` of each document the mix takes, its ``source_size`` and ``target``.
 
-    Documents have a ``doc_id``, ``source``, ``size`` in any unit and a ``quality`` weight. The sources
-    share ``budget`` times the total size by their ``weight`` in ``weights``, each up to ``max_epochs``
-    times its own size. A source first gives as many complete epochs as fit in its target. For the
-    rest, its documents are drawn without replacement in proportion to their quality (Efraimidis and
-    Spirakis, 2006) until one more would lead further from the target. Documents are never cut.
+    Documents have a ``doc_id``, ``source``, ``size`` in any unit and a ``quality`` weight. The
+    sources share ``budget`` times the total size by their ``weight`` in ``weights``, each up to
+    ``max_epochs`` times its own size. A source first gives as many complete epochs as fit in its
+    target. For the rest, its documents are drawn without replacement in proportion to their quality
+    (Efraimidis and Spirakis, 2006) until one more would lead further from the target. Documents are
+    never cut.
 
-    Null is a source like any other. A null size counts 0, an unlisted source weighs 0, and documents
-    without a positive quality are drawn last. A draw depends on the seed and the id alone, so reruns
-    agree and repeated rows are taken or left together. Columns with the three names are replaced.
-    ``documents`` is read three times.
+    Null is a source like any other. A null size counts 0, an unlisted source weighs 0, and
+    documents without a positive quality are drawn last. A draw depends on the seed and the id
+    alone, so reruns agree and repeated rows are taken or left together. Columns with the three
+    names are replaced. ``documents`` is read three times.
     """
     uniform = random_fraction("mixing", seed, "doc_id", "size")
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(1e-100))

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from wardlight.llm.bag_minhash import as_sets, band_keys, shingle_bags, signatures
 from wardlight.llm.components import connect
 from wardlight.llm.ragged import Ragged, dense_ids, offsets_of, portions, run_offsets
-from wardlight.llm.shuffles import checkpoint_and_release, join_summary, shuffle_partitions
+from wardlight.llm.shuffles import checkpoint_and_release, join_summary
 from wardlight.llm.texts import measure_texts, text_portions, valid_text
-from wardlight.session import checkpoint
+from wardlight.session import checkpoint, shuffle_partitions
 
 _SKETCHED_POINTS = 1 << 17
 
@@ -110,6 +110,10 @@ def _sketch(likeness: Likeness, texts: Ragged) -> dict:
     return {"size": bags.holding(counts).sums(), "bands": bands.to_lists()}
 
 
+def _shingle_sets(texts: Ragged, likeness: Likeness) -> Ragged:
+    return as_sets(*shingle_bags(texts, likeness.shingle_words))
+
+
 def _group_by_pivot(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` and its ``size``, once with every other text that is a ``pivot`` for it."""
     banded = sketches.select("doc_id", "size", F.explode("bands").alias("band"))
@@ -159,16 +163,17 @@ def _unsettled(
     """
 
     def list_shingles(part: Ragged) -> dict:
-        return {"shingles": as_sets(*shingle_bags(part, likeness.shingle_words)).to_lists()}
+        return {"shingles": _shingle_sets(part, likeness).to_lists()}
 
     wanted = _with_class(members.select("doc_id").distinct(), classes)
     shingles = checkpoint_and_release(
         measure_texts(wanted.join(texts, "doc_id"), lambda: list_shingles, "shingles array<long>")
         .drop("text")
     ).select("doc_id", "class_id", F.explode("shingles").alias("shingle"))
-    crossing = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("does"))
+    crosses = (F.min("class_id") < F.max("class_id")).alias("crosses")
+    crossing = shingles.groupBy("shingle").agg(crosses).where("crosses")
     shared = (
-        join_summary(shingles, crossing.where("does"), ["shingle"])
+        join_summary(shingles, crossing, ["shingle"])
         .groupBy("doc_id", "class_id")
         .agg(F.count("*").alias("shared"))
     )
@@ -196,7 +201,8 @@ def _block_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Seat the members so that any two of a group meet, unless both are of its largest class."""
     is_main, n_others = F.col("is_main"), F.col("n_others")
     groups = members.groupBy("pivot").agg(
-        _n_blocks(likeness, ~is_main).alias("n_others"), _n_blocks(likeness, is_main).alias("n_main")
+        _n_blocks(likeness, ~is_main).alias("n_others"),
+        _n_blocks(likeness, is_main).alias("n_main"),
     )
     block = F.when(is_main, n_others + _block_among("n_main")).otherwise(_block_among("n_others"))
     n_partners = F.when(is_main, n_others).otherwise(n_others + F.col("n_main"))
@@ -219,7 +225,7 @@ def _verify(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_tiles(batches):
             parts = text_portions(table["text"].combine_chunks())
-            sets = Ragged.concat([as_sets(*shingle_bags(p, likeness.shingle_words)) for _, p in parts])
+            sets = Ragged.concat([_shingle_sets(part, likeness) for _, part in parts])
             before, tiles = table["class_id"].to_numpy(), run_offsets(table["tile"].to_numpy())
             tile_rows = Ragged(np.arange(len(table)), tiles)
             after = np.concatenate([_merge(sets.take(r), before[r], likeness) for r in tile_rows])

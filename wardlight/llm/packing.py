@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.randomness import random_fraction
 from wardlight.llm.ragged import Ragged, ranges
-from wardlight.llm.shuffles import shuffle_partitions
 from wardlight.llm.texts import text_portions, valid_text
 from wardlight.llm.tokenizing import TOKENIZED_BYTES, library_encoder, share_tokenizer, with_end_id
-from wardlight.session import checkpoint, collect_bounded
+from wardlight.session import checkpoint, collect_bounded, shuffle_partitions
 from wardlight.sources.tables import small_table
 
 CAPACITY = 2048
@@ -115,19 +114,20 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         "rank", F.col("before") + F.row_number().over(in_slice) - 1
     )
     step = F.col("rank") - F.col("first_rank")
+    offset = F.col("first_offset") + step % F.col("per_sequence") * F.col("length")
     return (
         ranked.join(F.broadcast(plan), "length")
         .where((step >= 0) & (step < F.col("count")))
         .select(
             "row.*",
             F.expr("first_sequence + (rank - first_rank) div per_sequence").alias("sequence_id"),
-            (F.col("first_offset") + step % F.col("per_sequence") * F.col("length")).alias("offset"),
+            offset.alias("offset"),
         )
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its binary ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its binary ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.randomness import random_fraction
 from wardlight.llm.ragged import Ragged, merge_spans, ranges
-from wardlight.llm.shuffles import checkpoint_and_release, shuffle_partitions
+from wardlight.llm.shuffles import checkpoint_and_release
 from wardlight.llm.stretches import (
     DOC_ID,
     PARCEL_COLUMNS,
@@ -35,6 +35,7 @@ from wardlight.llm.stretches import (
 )
 from wardlight.llm.suffix_sort import sort_suffixes
 from wardlight.llm.texts import is_continuation, text_portions, unused_name, with_fields
+from wardlight.session import shuffle_partitions
 
 WINDOW_BYTES = 50
 

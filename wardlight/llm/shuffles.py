@@ -2,16 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wardlight.session import checkpoint
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session deals a shuffle out to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join rows to an aggregate of their keys, however many of them share one key.
 
@@ -22,7 +17,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
 
 
 def checkpoint_and_release(frame: DataFrame) -> DataFrame:
-    """Store a frame, and free the shuffle files behind it now rather than at some later clean-up."""
+    """Store a frame, and free the shuffle files behind it now rather than at a later clean-up."""
     stored = checkpoint(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored

@@ -68,7 +68,8 @@ def measure_texts(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # The optimiser would copy a deterministic function into each filter on its result.
-    return with_fields(documents, F.arrow_udf(measure_all, schema).asNondeterministic()(valid_text()))
+    measured = F.arrow_udf(measure_all, schema).asNondeterministic()
+    return with_fields(documents, measured(valid_text()))
 
 
 def is_blank(data: np.ndarray) -> np.ndarray:

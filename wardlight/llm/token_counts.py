@@ -94,7 +94,8 @@ class RankMerger:
         lengths = np.where(special < 0, pre_tokens.lengths, 1)
         data = pre_tokens.values[ranges(pre_tokens.offsets[:-1], lengths)]
         symbols = Ragged.of_lengths(self._of_byte[data], lengths)
-        symbols.values[symbols.offsets[:-1][special >= 0]] = self._special_ids[special[special >= 0]]
+        rows = np.flatnonzero(special >= 0)
+        symbols.values[symbols.offsets[rows]] = self._special_ids[special[rows]]
         return symbols
 
     def _ranks_at(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlight.llm.ragged import Ragged, offsets_of, portions
-from wardlight.llm.shuffles import shuffle_partitions
 from wardlight.llm.simple8b import StreamReader, StreamWriter
 from wardlight.llm.texts import text_portions, valid_text
 from wardlight.llm.tokenizing import (
@@ -32,6 +31,7 @@ from wardlight.llm.tokenizing import (
     share_tokenizer,
     with_end_id,
 )
+from wardlight.session import shuffle_partitions
 from wardlight.sources.folder import Folder
 
 MANIFEST = "manifest"
