@@ -48,5 +48,5 @@ def with_standard_headers(lines: DataFrame) -> DataFrame:
 def _respelt(header: Column) -> Column:
     plain = F.translate(header, f'{ascii_uppercase}-"', f"{ascii_lowercase}_")
     names = F.transform(F.split(plain, ","), lambda name: F.trim(name))
-    renamed = F.transform(names, lambda name: F.when(name == "change", "med_change").otherwise(name))
+    renamed = F.transform(names, lambda n: F.when(n == "change", "med_change").otherwise(n))
     return F.array_join(renamed, ",")
