@@ -5,10 +5,9 @@ import random
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.awkward_tables import HEADER, awkward_stay
-from tests.helpers import assert_same_rows, by_key, csv_line, encounter, values
+from tests.helpers import assert_same_rows, by_key, csv_line, encounter, macro_auc, values
 from wardlight import cli
 from wardlight.operators.quality import DataQualityError
 from wardlight.plans import end_to_end, features, ingestion
@@ -43,6 +42,12 @@ def test_a_stopped_run_resumes_from_its_finished_stages(spark, small_dir, folder
         raw_to_risk_scores(spark, small_dir, folder.root, stage="score", seed=1)
 
 
+def test_the_chain_ranks_held_out_patients(spark, large_dir):
+    scores = raw_to_risk_scores(spark, large_dir).toPandas()
+    assert (scores.dataset == "train").sum() >= 10_000
+    assert macro_auc(scores[scores.dataset == "test"]) >= 0.55
+
+
 def test_csv_files_become_a_data_folder_without_losing_a_value(spark, tmp_path):
     generator = random.Random(2)
     plain = {"race": "GroupA", "medical_specialty": "Urology", "readmitted": "NO", "weight": None}
@@ -59,8 +64,10 @@ def test_csv_files_become_a_data_folder_without_losing_a_value(spark, tmp_path):
     assert [stored[i].asDict() for i in range(40)] == stays
     assert features.care_context_groups(spark, data_dir).first().specialty_group == "Surgery"
     assert ingestion.decode_admission_codes(spark, data_dir).first().admission_type == "Emergency"
-    with pytest.raises(AnalysisException, match="already exists"):
-        ingestion.import_csv_files(spark, data_dir, *files)
+    again = ingestion.import_csv_files(spark, data_dir, [str(tmp_path / "two.csv")])
+    assert sum(values(again, "n")) == 10 and read_train(spark, data_dir).count() == 8
+    with pytest.raises(FileExistsError):
+        ingestion.import_csv_files(spark, str(tmp_path), *files)
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):

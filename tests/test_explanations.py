@@ -57,7 +57,7 @@ def summed_log_odds(p0: float, p1: float, p2: float) -> list[float]:
 @pytest.mark.parametrize(
     "learner, trees_walked, class_scores",
     [
-        pytest.param(Forest(trees=5, depth=5, groves=2), 5, probabilities, id="forest"),
+        pytest.param(Forest(trees=5, depth=5), 5, probabilities, id="forest"),
         pytest.param(Boosting(iterations=4, depth=5), 8, summed_log_odds, id="boosting"),
     ],
 )
@@ -86,7 +86,7 @@ def test_logistic_contributions_add_up_to_the_score_above_the_background(train):
     model = RiskModel.fit(train, Logistic())
     scored = model.predict_vectors(model.design.transform(train))
     explained = explain_logistic(scored, model, train.where("encounter_id < 100"), top=4).toPandas()
-    raw = model.members[0].transform(scored).orderBy("encounter_id").collect()
+    raw = model.classifier.transform(scored).orderBy("encounter_id").collect()
     scores = np.array([row.rawPrediction.toArray() for row in raw])
     above = (scores - scores[:100].mean(axis=0))[range(len(raw)), [row.predicted for row in raw]]
     assert explained.groupby("encounter_id").contribution.sum().to_numpy() == pytest.approx(above)
