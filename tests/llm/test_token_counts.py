@@ -24,7 +24,8 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).
 @pytest.fixture(scope="module")
 def encoders(tokenizer):
     definition = json.loads(tokenizer.to_str())
-    return library_encoder(tokenizer.to_str()), RememberingEncoder(definition, RankMerger(definition))
+    merging = RememberingEncoder(definition, RankMerger(definition))
+    return library_encoder(tokenizer.to_str()), merging
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -54,7 +55,8 @@ def test_odd_rows_are_counted_one_by_one(spark, ids_of):
     rows = count_tokens(documents(spark, odd_rows())).collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
-        assert (row.n_bytes, row.n_tokens) == (len((row.text or "").encode()), len(ids_of(row.text)))
+        assert row.n_bytes == len((row.text or "").encode())
+        assert row.n_tokens == len(ids_of(row.text))
         assert row.fields == "own"
     assert count_tokens(documents(spark, [])).collect() == []
 

@@ -17,7 +17,8 @@ from wardlight.sources.tables import read_table
 
 
 def test_words_take_as_many_numbers_as_fit():
-    words, _ = simple8b.encode(np.array([0] * 240 + [1] * 60 + [1, 2, 3, 2**15 - 1, 2**15, 5], "u8"))
+    numbers = [0] * 240 + [1] * 60 + [1, 2, 3, 2**15 - 1, 2**15, 5]
+    words, _ = simple8b.encode(np.array(numbers, np.uint64))
     assert words.tolist() == [
         0,
         2 << 60 | 2**60 - 1,

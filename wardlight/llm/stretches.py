@@ -9,7 +9,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import zstandard
 
 from wardlight.llm.ragged import GOLDEN_GAMMA, Ragged, dense_ids, ranges, run_offsets, scramble
