@@ -60,7 +60,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     document and share its class. Rows with a null id and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
-    sketches = checkpoint(
+    sketches = checkpoint_and_release(
         measure_texts(texts, lambda: partial(_sketch, likeness), "size long, bands array<long>")
         .withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
         .drop("text")

@@ -51,7 +51,7 @@ class SortSizes:
     windows_per_cell: int = 1 << 18
     cells_per_bucket: int = 32
     buckets_per_pass: int = 8192
-    load_bytes: int = 16 << 20
+    load_bytes: int = 8 << 20
     crowded_windows: int = 1 << 20
     max_crowded: int = 1 << 20
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wardlight.session import checkpoint
+from wardlight.session import SMALL_BATCHES, checkpoint, default_settings
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -17,7 +17,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
 
 
 def checkpoint_and_release(frame: DataFrame) -> DataFrame:
-    """Store a frame, and free the shuffle files behind it now rather than at a later clean-up."""
-    stored = checkpoint(frame)
+    """Store a frame of corpus-sized work, and hold no more memory and disk than that takes.
+
+    Texts reach Python in small batches, and the shuffle files behind the frame are freed now rather
+    than at some later clean-up.
+    """
+    with default_settings(frame.sparkSession, SMALL_BATCHES):
+        stored = checkpoint(frame)
     frame.rdd.cleanShuffleDependencies(blocking=True)
     return stored
