@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.randomness import random_fraction
 from wardlight.llm.ragged import Ragged, ranges
+from wardlight.llm.shuffles import checkpoint_and_release
 from wardlight.llm.texts import text_portions, valid_text
 from wardlight.llm.tokenizing import TOKENIZED_BYTES, library_encoder, share_tokenizer, with_end_id
 from wardlight.session import checkpoint, collect_bounded, shuffle_partitions
@@ -38,11 +39,9 @@ class Placement(NamedTuple):
 def pack_documents(
     documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
-    """The pieces of ``cut_documents`` with the places that ``place_pieces`` gives them.
-
-    The texts are tokenized twice, which costs less than storing all ids in between.
-    """
-    return place_pieces(cut_documents(documents, tokenizer, capacity, end_id), capacity)
+    """The pieces of ``cut_documents`` with the places that ``place_pieces`` gives them."""
+    pieces = cut_documents(documents, tokenizer, capacity, end_id)
+    return place_pieces(checkpoint_and_release(pieces), capacity)
 
 
 def cut_documents(
