@@ -26,9 +26,9 @@ def mix_sources(
     never cut.
 
     Null is a source like any other. A null size counts 0, an unlisted source weighs 0, and
-    documents without a positive quality are drawn last. A draw depends on the seed and the id
+    documents without a positive quality are drawn last. A draw depends on the seed, id and size
     alone, so reruns agree and repeated rows are taken or left together. Columns with the three
-    names are replaced. ``documents`` is read three times.
+    names are replaced. ``documents`` is read twice.
     """
     uniform = random_fraction("mixing", seed, "doc_id", "size")
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(1e-100))
@@ -38,13 +38,14 @@ def mix_sources(
         F.zeroifnull(F.col("size").cast("long")).alias("size"),
         (-F.log1p(-uniform) / quality).alias("key"),
     )
-    sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
+    keys = checkpoint(drawn.groupBy("source", "key").agg(F.sum("size").alias("size")))
+    sizes = keys.groupBy("source").agg(F.sum("size").alias("source_size"))
     shares = weights.groupBy(_source_key()).agg(F.sum("weight").alias("weight"))
     sources = checkpoint(_with_targets(sizes.join(shares, "source", "left"), budget, max_epochs))
 
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     rest = F.col("target") - epochs * F.col("source_size")
-    summed = running_totals(drawn.drop("row"), ["source"], ["key", "size"], {"end": F.col("size")})
+    summed = running_totals(keys, ["source"], ["key"], {"end": F.col("size")})
     last_keys = (
         lookup_join(summed, sources, ["source"], "key")
         .where(F.col("end") - F.col("size") / 2 < rest)
