@@ -76,7 +76,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     copy_links = sketches.join(originals, "digest").select("doc_id", "original")
 
     members = checkpoint_and_release(_group_by_pivot(distinct))
-    groups = checkpoint(members.groupBy("pivot").agg(_n_blocks(likeness).alias("n_blocks")))
+    groups = checkpoint(members.groupBy("pivot").agg(_n_fine_blocks(likeness).alias("n_blocks")))
     classes = connect(_verify(_blocks(members, groups), texts, likeness).union(copy_links))
     cut_groups = groups.where("n_blocks > 1")
     if not cut_groups.isEmpty():
@@ -137,6 +137,12 @@ def _n_blocks(likeness: Likeness, takes_part: Column | None = None) -> Column:
     return F.least(F.ceil(needed), F.count(size))
 
 
+def _n_fine_blocks(likeness: Likeness, fineness: int = 8) -> Column:
+    """Aggregate: a group that must be cut is cut finely, as its texts mostly match the pivot."""
+    needed = _n_blocks(likeness)
+    return F.when(needed > 1, F.least(needed * fineness, F.count("*"))).otherwise(1)
+
+
 def _block_among(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id"), F.col(n_blocks))
 
