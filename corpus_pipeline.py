@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages that are each stored.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return the columns of ``documents``.
+the last return the columns that they were given, further ones of any name included. Every stage
+reads whole texts of any length, takes a null text as an empty one, passes nulls in other columns
+on, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,36 +17,56 @@ from wardlight.llm.mixing import mix_sources
 from wardlight.llm.near_duplicates import without_near_duplicates
 from wardlight.llm.packing import pack_documents
 from wardlight.llm.repeats import without_repeats
+from wardlight.session import build_session
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's quality labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's quality labels, rejects.
+
+    Each row is judged by its text alone, so repeated rows and null ids need no care. A text without
+    words is not rejected, and without labels none is.
+    """
     model = SubwordClassifier.fit(docs, training_labels(spark, sf_dir))
     scored = model.score(docs.select("text", F.struct("*").alias("row")))
     return scored.where(F.col("score") >= MIN_QUALITY_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
+    """Keep the first document of each class of near duplicates.
+
+    Texts without words form one class. Of rows with one id, one stays; all with a null id do.
+    """
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated passage in its first document only."""
+    """Leave each repeated passage in its first document only, and count the characters anew.
+
+    A document that is left blank by its cuts goes, but one that was blank before stays. Rows with
+    one id take nothing from each other, and rows with a null id stay whole.
+    """
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as many rows as the mix takes copies of it."""
+    """Give each document as many rows as the mix takes copies of it.
+
+    Null is a source like any other, and a source without words gives nothing. Repeated rows are
+    taken or left together.
+    """
     sized = docs.select("doc_id", "source", *size_and_quality(), F.struct("*").alias("document"))
     mixed = mix_sources(sized, weights_in_turn(docs))
     return mixed.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the token ids of every piece, with its sequence and its offset there."""
+    """Return the token ids of every piece, with its sequence and its offset there.
+
+    Every row is packed, so each copy that the mix made gets its own places. An empty text is the
+    end id alone.
+    """
     return pack_documents(docs)
 
 
@@ -61,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="the folder to store each stage's result in")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)

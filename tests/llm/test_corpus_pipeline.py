@@ -37,13 +37,35 @@ def test_the_stages_build_on_each_other(spark, small_dir, folder, ids_of):
     assert count_gapless_sequences(pieces, 2048) <= 1.05 * packed.total() / 2048
 
 
-@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
-def test_odd_and_empty_tables_pass_all_stages(spark, tmp_path, folder, rows):
-    source, n_chars = F.when(F.col("doc_id") > 5, "a"), F.length("text").cast("long")
-    frame = documents(spark, rows).withColumns({"source": source, "n_chars": n_chars})
-    frame.write.parquet(table_path(str(tmp_path), "documents"))
+def full_rows(spark, rows):
+    """Documents with all their columns, in each of which some have a null."""
+    is_late = F.col("doc_id") > 5
+    columns = {"lang": F.when(~is_late, "en"), "source": F.when(is_late, "a")}
+    return documents(spark, rows).withColumns(columns | {"n_chars": F.length("text").cast("long")})
+
+
+@pytest.fixture
+def unlabelled_dir(spark, tmp_path):
     table(spark, [], "doc_id long, quality int").write.parquet(table_path(str(tmp_path), "labels"))
-    assert corpus_pipeline.run(spark, str(tmp_path), folder.root).isEmpty() == (not rows)
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
+def test_odd_and_empty_tables_pass_all_stages(spark, unlabelled_dir, folder, rows):
+    frame = full_rows(spark, rows)
+    frame.write.parquet(table_path(unlabelled_dir, "documents"))
+    assert corpus_pipeline.run(spark, unlabelled_dir, folder.root).isEmpty() == (not rows)
+    assert Counter(folder.read("quality_classifier").collect()) == Counter(frame.collect())
     mixed = folder.read("source_mixing")
     assert mixed.dtypes == frame.dtypes
     assert mixed.where("score != 'own' or copies != 'own' or kept != 'own'").isEmpty()
+
+
+def test_later_stages_take_the_odd_rows_that_earlier_ones_would_have_dropped(spark, unlabelled_dir):
+    frame = full_rows(spark, odd_rows())
+    given = Counter(frame.collect())
+    cut = corpus_pipeline.cut_repeated_passages(spark, frame, unlabelled_dir).collect()
+    assert [row.doc_id for row in given - Counter(cut)] == [2**63 - 1]
+    assert len(cut) == given.total() - 1
+    mixed = Counter(corpus_pipeline.mix_to_target_weights(spark, frame, unlabelled_dir).collect())
+    assert {mixed[row] / count for row, count in given.items()} == {1, 2}
