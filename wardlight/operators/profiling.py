@@ -27,20 +27,21 @@ def columns_by_type(frame: DataFrame, columns: Sequence[str]) -> dict[str, dict[
     return families
 
 
-def profile_columns(frame: DataFrame) -> DataFrame:
+def profile_columns(frame: DataFrame, text_counts: DataFrame | None = None) -> DataFrame:
     """Exact counts of filled, missing and distinct values of each column.
 
     A value is missing if it is null or the missing marker. ``n_unique`` counts null as a value;
-    ``n_categories`` doesn't, and is given for text columns only.
+    ``n_categories`` doesn't, and is given for text columns only. Those are not scanned again if
+    their ``value_counts`` are at hand as ``text_counts``.
     """
     present = F.isnotnull("value")
     parts = []
     for family, columns in columns_by_type(frame, frame.columns).items():
         missing = ~present | (F.col("value") == MISSING_MARKER) if family == "string" else ~present
+        is_counted = family == "string" and text_counts is not None
+        counts = text_counts if is_counted else value_counts(frame, columns)
         parts.append(
-            value_counts(frame, columns)
-            .groupBy("column_name")
-            .agg(
+            counts.groupBy("column_name").agg(
                 F.sum("n").alias("rows"),
                 F.sum(F.when(present, F.col("n"))).alias("non_null_count"),
                 F.sum(F.when(missing, F.col("n"))).alias("missing_count"),

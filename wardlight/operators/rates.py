@@ -14,15 +14,24 @@ from wardlight.schema import OUTCOME, OUTCOME_TAGS, OUTCOMES
 RATE_COLUMNS = tuple(f"pct_{tag}" for tag in OUTCOME_TAGS)
 
 
-def outcome_rates(
-    cohort: DataFrame, attributes: Columns, regroup: Callable[[Column], Column] | None = None
+def outcome_counts(cohort: DataFrame, attributes: Columns) -> DataFrame:
+    """The ``value_counts`` of all attributes with the rows of each outcome, from one scan."""
+    return value_counts(cohort, attributes, class_counts())
+
+
+def outcome_rates(cohort: DataFrame, attributes: Columns) -> DataFrame:
+    """Per ``attribute`` and non-null ``category``: its rows, and the percentage of each outcome."""
+    return counted_rates(outcome_counts(cohort, attributes), list(attributes))
+
+
+def counted_rates(
+    counts: DataFrame, attributes: Sequence[str], regroup: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """Per ``attribute`` and non-null ``category``: its rows, and the percentage of each outcome.
+    """The ``outcome_rates`` of some of the attributes in a table of ``outcome_counts``.
 
-    All attributes are counted in one scan. ``regroup`` maps values to broader categories after
-    that, so a costly mapping runs once per distinct value and not once per row.
+    ``regroup`` maps values to broader categories, once per distinct value and not once per row.
     """
-    counts = value_counts(cohort, attributes, class_counts())
+    counts = counts.where(F.col("column_name").isin(*attributes))
     if regroup:
         sums = [F.sum(name).alias(name) for name in ("n", *CLASS_COUNTS)]
         counts = counts.groupBy("column_name", regroup(F.col("value")).alias("value")).agg(*sums)
@@ -34,15 +43,15 @@ def outcome_rates(
     )
 
 
-def outcome_breakdown(cohort: DataFrame, category: Column) -> DataFrame:
-    """One row per occurring ``category`` and outcome, with the category's ``total`` beside it."""
+def outcome_breakdown(counts: DataFrame, category: Column) -> DataFrame:
+    """``outcome_counts`` as a row per occurring ``category`` and outcome, beside its ``total``."""
     outcomes = [
         F.struct(F.lit(outcome).alias(OUTCOME), F.col(count).alias("n"))
         for outcome, count in zip(OUTCOMES, CLASS_COUNTS)
     ]
     return (
-        cohort.groupBy(category.alias("category"))
-        .agg(F.count("*").alias("total"), *class_counts())
+        counts.groupBy(category.alias("category"))
+        .agg(F.sum("n").alias("total"), *(F.sum(name).alias(name) for name in CLASS_COUNTS))
         .select("category", F.inline(F.array(*outcomes)), "total")
         .where(F.col("n") > 0)
         .withColumn("percentage", percent(F.col("n"), F.col("total")))

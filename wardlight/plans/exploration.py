@@ -13,8 +13,8 @@ from wardlight.operators.cohort import labelled, stack, unlabelled
 from wardlight.plans import risk_tables
 from wardlight.plans.associations import count_correlations
 from wardlight.plans.data_quality import measured_columns
-from wardlight.schema import DIAGNOSIS_COLUMNS, DRUG_COLUMNS, ENCOUNTER_ID, OUTCOME
-from wardlight.session import run_together, use_all_cores
+from wardlight.schema import DIAGNOSIS_COLUMNS, DRUG_COLUMNS, ENCOUNTER_ID, OUTCOME, text_columns
+from wardlight.session import checkpoint, run_together, use_all_cores
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table, read_test, read_train
 
@@ -78,34 +78,38 @@ def explore_cohort_report(
     dictionary = read_table(spark, data_dir, "specialty_groups")
     sections = [
         partial(_store_feature_reports, folder, labelled(train), dictionary),
-        partial(_store_quality_reports, folder, train, test),
-        partial(_store_outcome_reports, folder, labelled(train), dictionary),
+        partial(_store_counted_reports, folder, labelled(train)),
+        partial(_store_scanned_reports, folder, train, test, dictionary),
     ]
     return run_together(spark, sections)[0]
 
 
-def _store_quality_reports(folder: Folder, train: DataFrame, test: DataFrame) -> None:
-    cohort = labelled(train).drop("label")
+def _store_counted_reports(folder: Folder, cohort: DataFrame) -> None:
+    """The reports that look at one column at a time share one count of all text columns."""
+    counts = checkpoint(rates.outcome_counts(cohort, text_columns(cohort)))
     stored = folder.write_all(
         {
-            "column_profile": profiling.profile_columns(cohort),
-            "gate_report": quality.gate_report(train, test),
-            "class_balance": quality.class_balance(stack(train, test)),
-            "quarantined_outcomes": unlabelled(train),
-            "diagnosis_audit": cleaning.missing_diagnoses(cohort),
+            "column_profile": profiling.profile_columns(cohort.drop("label"), counts),
+            "rates_by_demographics": rates.counted_rates(counts, risk_tables.DEMOGRAPHICS),
+            "rates_by_diagnosis": risk_tables.diagnosis_rates(counts),
+            "rates_by_a1c_result": risk_tables.a1c_rates(counts),
+            "rates_by_medication": risk_tables.medication_rates(counts),
         }
     )
     folder.write("missing_values", profiling.missing_values(stored["column_profile"]))
 
 
-def _store_outcome_reports(folder: Folder, cohort: DataFrame, dictionary: DataFrame) -> None:
+def _store_scanned_reports(
+    folder: Folder, train: DataFrame, test: DataFrame, dictionary: DataFrame
+) -> None:
+    cohort = labelled(train)
     folder.write_all(
         {
-            "rates_by_demographics": rates.outcome_rates(cohort, risk_tables.DEMOGRAPHICS),
-            "rates_by_diagnosis": risk_tables.diagnosis_rates(cohort),
+            "gate_report": quality.gate_report(train, test),
+            "class_balance": quality.class_balance(stack(train, test)),
+            "quarantined_outcomes": unlabelled(train),
+            "diagnosis_audit": cleaning.missing_diagnoses(cohort),
             "rates_by_care_context": risk_tables.care_context_rates(cohort, dictionary),
-            "rates_by_a1c_result": risk_tables.a1c_rates(cohort),
-            "rates_by_medication": risk_tables.medication_rates(cohort),
             "correlation_matrix": count_correlations(cohort),
         }
     )

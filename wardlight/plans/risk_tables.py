@@ -1,7 +1,7 @@
 """Who comes back: outcome rates by demographics, diagnosis, care context and treatment.
 
 Only encounters with a valid outcome count. The tables that the exploratory report shares are also
-offered on a labelled cohort.
+offered on a labelled cohort, or on any ``outcome_counts`` that hold their columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,10 @@ from wardlight.sources.tables import read_table, read_train
 DEMOGRAPHICS = ("race", "gender", "age")
 
 
-def diagnosis_rates(cohort: DataFrame) -> DataFrame:
+def diagnosis_rates(counts: DataFrame) -> DataFrame:
     """Outcome rates per diagnosis column and disease category; an absent outcome gives null."""
     return (
-        rates.outcome_rates(cohort, DIAGNOSIS_COLUMNS, regroup=disease_category)
+        rates.counted_rates(counts, DIAGNOSIS_COLUMNS, regroup=disease_category)
         .replace(0.0, None, subset=list(rates.RATE_COLUMNS))
         .withColumnsRenamed({"attribute": "diag_column", "category": "diagnosis_group"})
     )
@@ -39,23 +39,27 @@ def care_context_rates(cohort: DataFrame, dictionary: DataFrame) -> DataFrame:
     return rates.outcome_rates(enrichment.with_specialty_group(cohort, dictionary), attributes)
 
 
-def a1c_rates(cohort: DataFrame) -> DataFrame:
+def a1c_rates(counts: DataFrame) -> DataFrame:
     """The share of each outcome within each A1C result, with untested stays as ``Missing``."""
-    breakdown = rates.outcome_breakdown(cohort, or_else("a1cresult", "Missing"))
+    results = counts.where(F.col("column_name") == "a1cresult")
+    breakdown = rates.outcome_breakdown(results, or_else("value", "Missing"))
     return breakdown.withColumnsRenamed({"category": "a1c_result", "total": "result_total"})
 
 
-def medication_rates(cohort: DataFrame) -> DataFrame:
+def medication_rates(counts: DataFrame) -> DataFrame:
     """Outcome rates of the encounters that may take each drug, ranked by early readmission."""
-    taken = {name: medications.may_be_taken(F.trim(name)) for name in DRUG_COLUMNS}
     return (
-        rates.outcome_rates(cohort, taken)
+        rates.counted_rates(counts, DRUG_COLUMNS, lambda s: medications.may_be_taken(F.trim(s)))
         .where("category")
         .select(F.col("attribute").alias("medication"), "n", *rates.RATE_COLUMNS)
         .withColumn("risk_rank", summary_rank(F.desc("pct_lt30"), "medication"))
     )
 
 
+def _counts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return rates.outcome_counts(labelled(read_train(spark, data_dir)), columns)
+
+
 def risk_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show outcome rates by race, gender and age band."""
     return rates.outcome_rates(labelled(read_train(spark, data_dir)), DEMOGRAPHICS)
@@ -63,7 +67,7 @@ def risk_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_diagnosis_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show outcome rates by the disease category of the first, second and third diagnosis."""
-    return diagnosis_rates(labelled(read_train(spark, data_dir)))
+    return diagnosis_rates(_counts(spark, data_dir, *DIAGNOSIS_COLUMNS))
 
 
 def risk_by_care_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +78,12 @@ def risk_by_care_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_by_a1c_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the outcomes are distributed within each A1C test result."""
-    return a1c_rates(labelled(read_train(spark, data_dir)))
+    return a1c_rates(_counts(spark, data_dir, "a1cresult"))
 
 
 def risk_by_medication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the drugs by the early readmission rate of the encounters that take them."""
-    return medication_rates(labelled(read_train(spark, data_dir)))
+    return medication_rates(_counts(spark, data_dir, *DRUG_COLUMNS))
 
 
 def age_specialty_risk_extremes(
