@@ -1,5 +1,7 @@
 """The Spark session, the cluster's shared folder, and ways to run work on them safely."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -57,7 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
     Spark's checkpoints are pointed at it too. Only a local session, where all tasks share one
-    disk, falls back on a temporary folder when the setting is absent.
+    disk, falls back on a temporary folder when the setting is absent. That folder goes when the
+    program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -65,6 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="wardlight-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
