@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from wardlight.llm.ragged import Ragged, run_offsets
 from wardlight.session import shuffle_partitions
 
+# Fewer queries than this are not worth building a shard's index again.
+_FEW_QUERIES = 256
+
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """The dimensions of each ``embedding`` as ``terms``, with ``floor(scale * x)`` as ``weights``.
@@ -30,7 +33,7 @@ def top_k_search(
     candidates: DataFrame,
     k: int = 10,
     shard_postings: int = 1 << 20,
-    block_queries: int = 256,
+    block_queries: int = 1 << 14,
 ) -> DataFrame:
     """Each query's ``k`` best candidates as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -45,7 +48,12 @@ def top_k_search(
     """
     queries, candidates = _vectors(queries).distinct(), _vectors(candidates)
     n_postings = candidates.agg(F.sum(F.size("terms") + 1)).first()[0] or 0
-    n_shards, n_blocks = n_postings // shard_postings + 1, queries.count() // block_queries + 1
+    n_shards, n_queries = n_postings // shard_postings + 1, queries.count()
+    tasks = shuffle_partitions(queries.sparkSession)
+    # Every block takes a copy of all candidates, so blocks are small only while tasks would idle.
+    for_idle_tasks = min(tasks // n_shards, n_queries // _FEW_QUERIES + 1)
+    n_blocks = max(n_queries // block_queries + 1, for_idle_tasks)
+    tasks = min(tasks, 4 * n_shards * n_blocks)
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
@@ -56,7 +64,6 @@ def top_k_search(
     def tiles(vectors: DataFrame, shard: Column, block: Column):
         # A set number of tasks keeps Spark from merging tiles, which are small but slow.
         placed = vectors.withColumns({"shard": shard, "block": block})
-        tasks = min(shuffle_partitions(vectors.sparkSession), 4 * n_shards * n_blocks)
         return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
