@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training.
 
-The operators take DataFrames of documents, with a whole-number ``doc_id`` and a ``text``. A null
-text counts as an empty one throughout. ``jobs`` applies each operator to a data folder.
+The operators take DataFrames of documents, with a whole-number ``doc_id`` and a ``text``.
+Throughout, a null text counts as an empty one, a text of any length is processed whole, and an
+empty table gives an empty result. ``jobs`` applies each operator to a data folder.
 """
 
 from wardlight.session import ship_with_tasks

@@ -67,7 +67,7 @@ class SubwordClassifier:
         """Add, or replace, ``score``: the probability of label 1, from the whole text alone.
 
         Rows are scored one by one, whatever their ids, and nothing is shuffled. Null, empty and
-        blank texts have no features and score 0.5.
+        blank texts have no features and score 0.5. An empty table stays empty.
         """
         # The model is linear up to the softmax, so a vector is sent as its share of the log-odds.
         log_odds = self.vectors @ (self.output[1] - self.output[0])

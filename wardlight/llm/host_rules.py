@@ -53,7 +53,8 @@ def judge_by_host(documents: DataFrame, host: Column, rules: Rules = Rules()) ->
     kept unless it fails a base rule or its host's rate is too high.
 
     Every row counts, also with a null or repeated id. Rows with a null host have no rate and are
-    judged on their own. Null and empty texts fail. Other columns are ignored.
+    judged on their own. Null and empty texts fail, and long ones are counted whole. Other columns
+    are ignored, and an empty table gives no rows.
     """
     n_words, word_chars, n_symbols, _, n_repeat_words = map(F.col, STATISTICS)
     is_repetitive = 100 * n_repeat_words > rules.max_repeat_pct * n_words

@@ -43,8 +43,8 @@ def top_k_search(
 
     Ties go to the smaller id, and no query finds its own id. A term that a vector lacks weighs 0,
     so vectors may be empty or of different lengths. Repeated candidates each take a rank, repeated
-    queries are answered once, and rows with a null id are left out. Other columns are ignored.
-    Weights so large that a score could overflow 64 bits are an error.
+    queries are answered once, and rows with a null id are left out. Other columns are ignored, and
+    an empty side gives no rows. Weights so large that a score could overflow 64 bits are an error.
     """
     queries, candidates = _vectors(queries).distinct(), _vectors(candidates)
     n_postings = candidates.agg(F.sum(F.size("terms") + 1)).first()[0] or 0

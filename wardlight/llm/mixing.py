@@ -28,7 +28,7 @@ def mix_sources(
     Null is a source like any other. A null size counts 0, an unlisted source weighs 0, and
     documents without a positive quality are drawn last. A draw depends on the seed, id and size
     alone, so reruns agree and repeated rows are taken or left together. Columns with the three
-    names are replaced. ``documents`` is read twice.
+    names are replaced, and an empty table stays empty. ``documents`` is read twice.
     """
     uniform = random_fraction("mixing", seed, "doc_id", "size")
     quality = F.greatest(F.nanvl(F.col("quality").cast("double"), F.lit(0.0)), F.lit(1e-100))

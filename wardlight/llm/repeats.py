@@ -68,9 +68,9 @@ def remove_repeats(
     has too. Strings are judged on the input and never cross documents. With ``whole_characters``,
     a character that is covered only in part stays, so that ``kept`` is UTF-8.
 
-    Null, empty and short texts lose nothing. Rows with equal ids take nothing from each other, and
-    a row with a null id takes no part. Other columns stay, but those with the two names are
-    replaced. ``documents`` is read four times.
+    Null, empty and short texts lose nothing, long ones are searched whole, and an empty table stays
+    empty. Rows with equal ids take nothing from each other, and a row with a null id takes no part.
+    Other columns stay, but those with the two names are replaced. ``documents`` is read four times.
     """
     doc_id, data = F.col("doc_id").cast("long"), F.col("text").cast("binary")
     n_bytes, most_rows = (
