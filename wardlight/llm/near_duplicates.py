@@ -57,7 +57,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     Two texts are linked if the similarity of their bags of word shingles is at least the threshold;
     every link is verified on the bags. Words compare exactly. A text shorter than a shingle is one
     shingle, so null, empty and blank texts form one class. Rows with equal ids are versions of one
-    document and share its class. Rows with a null id and other columns are ignored.
+    document and share its class. Rows with a null id and other columns are ignored, long texts are
+    compared whole, and an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text()).dropna(subset="doc_id")
     sketches = checkpoint_and_release(
@@ -77,6 +78,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 
     members = checkpoint_and_release(_group_by_pivot(distinct))
     groups = checkpoint(members.groupBy("pivot").agg(_n_fine_blocks(likeness).alias("n_blocks")))
+    compared = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
+    texts = checkpoint_and_release(texts.join(compared, "doc_id", "semi"))
     classes = connect(_verify(_blocks(members, groups), texts, likeness).union(copy_links))
     cut_groups = groups.where("n_blocks > 1")
     if not cut_groups.isEmpty():
