@@ -1,7 +1,7 @@
 """Batched tokenizing gives what the library gives for each whole text."""
 
-import json
 import os
+import uuid
 
 import pytest
 from hypothesis import given, settings
@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, values
 from tests.llm.corpus import ODD_TEXTS, as_portion, documents, odd_rows, prose
 from wardlight.llm import tokenizing
 from wardlight.llm.jobs import token_counts
-from wardlight.llm.token_counts import RankMerger, count_tokens
-from wardlight.llm.tokenizing import RememberingEncoder, library_encoder
+from wardlight.llm.token_counts import count_tokens, merging_encoder
+from wardlight.llm.tokenizing import library_encoder, shared_encoder
 from wardlight.sources.tables import read_table
 
 FRAGMENTS = [*" \n\t  'sdmtaé1!=", "re", "ll", "ve", "  ", "the", "<|endoftext|>", "<|"]
@@ -23,9 +23,7 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).
 
 @pytest.fixture(scope="module")
 def encoders(tokenizer):
-    definition = json.loads(tokenizer.to_str())
-    merging = RememberingEncoder(definition, RankMerger(definition))
-    return library_encoder(tokenizer.to_str()), merging
+    return library_encoder(tokenizer.to_str()), merging_encoder(tokenizer.to_str())
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -42,6 +40,16 @@ def test_an_encoder_that_forgets_what_it_has_seen_stays_right(encoders, ids_of,
             assert encode(as_portion([text]))[0].tolist() == ids_of(text)
 
 
+def test_a_worker_builds_a_shared_encoder_once_for_all_its_tasks(spark):
+    def build(_: str):
+        built = f"{os.getpid()} {uuid.uuid4()}"
+        return lambda _: built
+
+    encode = shared_encoder(spark, "{}", build)
+    builds = set(values(spark.range(100, numPartitions=100), F.udf(lambda row: encode(row))("id")))
+    assert len(builds) == len({built.split()[0] for built in builds}) < 100
+
+
 def test_other_kinds_of_tokenizer_are_encoded_but_not_counted(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     other = Tokenizer.from_file(path)

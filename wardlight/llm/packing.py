@@ -18,7 +18,13 @@ from wardlight.functions.randomness import random_fraction
 from wardlight.llm.ragged import Ragged, ranges
 from wardlight.llm.shuffles import checkpoint_and_release
 from wardlight.llm.texts import text_portions, valid_text
-from wardlight.llm.tokenizing import TOKENIZED_BYTES, library_encoder, share_tokenizer, with_end_id
+from wardlight.llm.tokenizing import (
+    TOKENIZED_BYTES,
+    library_encoder,
+    read_tokenizer,
+    shared_encoder,
+    with_end_id,
+)
 from wardlight.session import checkpoint, collect_bounded, shuffle_partitions
 from wardlight.sources.tables import small_table
 
@@ -51,14 +57,13 @@ def cut_documents(
 
     A document is its token ids and ``end_id``, so a null or empty text is one piece of one id. Only
     a document above ``capacity`` is cut, into full pieces after a first one that may be shorter.
-    Every row is a document, also with a null or repeated id. Other columns are ignored.
+    Every row is a document, also with a null or repeated id. Other columns are ignored, and an
+    empty table gives no pieces.
     """
-    shared = share_tokenizer(documents.sparkSession, tokenizer)
+    encode = shared_encoder(documents.sparkSession, read_tokenizer(tokenizer), library_encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in batches:
-            encode = encode or library_encoder(shared.value)
             for rows, texts in text_portions(batch["text"], TOKENIZED_BYTES):
                 yield _pieces(batch["doc_id"][rows], with_end_id(encode(texts), end_id), capacity)
 

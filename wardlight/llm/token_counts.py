@@ -9,13 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardlight.llm.ragged import Ragged, ranges, run_offsets
-from wardlight.llm.texts import Measure, measure_texts
+from wardlight.llm.texts import measure_texts
 from wardlight.llm.tokenizing import (
     ID_TYPE,
     TOKENIZED_BYTES,
+    Encoder,
     RememberingEncoder,
     is_byte_level_bpe,
-    share_tokenizer,
+    read_tokenizer,
+    shared_encoder,
 )
 
 _NO_MERGE = np.iinfo(np.uint32).max
@@ -26,18 +28,24 @@ def count_tokens(documents: DataFrame, tokenizer: str | None = None) -> DataFram
 
     The counts are those of the ``tokenizers`` library without added tokens: the string of a special
     token counts as that one token. Rows are counted one by one, whatever their ids, and nothing is
-    shuffled. Null and empty texts count 0. Columns with the two names are replaced.
+    shuffled. Null and empty texts count 0. Columns with the two names are replaced, and an empty
+    table stays empty.
     """
-    shared = share_tokenizer(documents.sparkSession, tokenizer)
-    if not is_byte_level_bpe(json.loads(shared.value)):
+    tokenizer_json = read_tokenizer(tokenizer)
+    if not is_byte_level_bpe(json.loads(tokenizer_json)):
         raise ValueError("Tokens can be counted only for a plain byte-level BPE tokenizer.")
+    encode = shared_encoder(documents.sparkSession, tokenizer_json, merging_encoder)
 
-    def prepare() -> Measure:
-        definition = json.loads(shared.value)
-        encode = RememberingEncoder(definition, RankMerger(definition))
-        return lambda texts: {"n_bytes": texts.lengths, "n_tokens": encode(texts).lengths}
+    def count(texts: Ragged) -> dict:
+        return {"n_bytes": texts.lengths, "n_tokens": encode(texts).lengths}
 
-    return measure_texts(documents, prepare, "n_bytes long, n_tokens long", TOKENIZED_BYTES)
+    return measure_texts(documents, lambda: count, "n_bytes long, n_tokens long", TOKENIZED_BYTES)
+
+
+def merging_encoder(tokenizer_json: str) -> Encoder:
+    """Encodes texts with a ``RankMerger`` in place of the library's own merging."""
+    definition = json.loads(tokenizer_json)
+    return RememberingEncoder(definition, RankMerger(definition))
 
 
 def _byte_alphabet() -> list[str]:

@@ -9,7 +9,7 @@ the ``manifest`` table, which Spark commits, so what a lost executor leaves behi
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
@@ -27,8 +27,10 @@ from wardlight.llm.texts import text_portions, valid_text
 from wardlight.llm.tokenizing import (
     ID_TYPE,
     TOKENIZED_BYTES,
+    Encoder,
     library_encoder,
-    share_tokenizer,
+    read_tokenizer,
+    shared_encoder,
     with_end_id,
 )
 from wardlight.session import shuffle_partitions
@@ -48,7 +50,8 @@ def write_token_files(
     with equal ids follow the order of their texts. Other columns are ignored, and an empty table
     gives an empty manifest. The folder must be one that PyArrow can open on every executor.
     """
-    shared, root = share_tokenizer(documents.sparkSession, tokenizer), folder.uri()
+    encode = shared_encoder(documents.sparkSession, read_tokenizer(tokenizer), library_encoder)
+    root = folder.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
@@ -56,7 +59,6 @@ def write_token_files(
             name = f"shard-{shard:06}-{uuid.uuid4().hex}.s8b"
             store, path = _locate(root, name)
             store.create_dir(posixpath.dirname(path))
-            encode = library_encoder(shared.value)
             with store.open_output_stream(path) as file:
                 sizes = _write_shard(file, chain([first], batches), encode, end_id)
             yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **sizes}])
@@ -104,10 +106,7 @@ def read_shard(file: BinaryIO, start: int = 0) -> Iterator[pa.RecordBatch]:
 
 
 def _write_shard(
-    file: BinaryIO,
-    batches: Iterable[pa.RecordBatch],
-    encode: Callable[[Ragged], Ragged],
-    end_id: int,
+    file: BinaryIO, batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int
 ) -> dict[str, int]:
     stream, lengths, doc_ids = StreamWriter(file), [], []
     for batch in batches:

@@ -1,7 +1,7 @@
 """Byte-level BPE tokenizers, applied to a portion of texts at a time.
 
 Such a tokenizer cuts a text into pre-tokens, roughly words with their leading space, and encodes
-each on its own. Most pre-tokens recur, so a task encodes only those that it has not met before.
+each on its own. Most pre-tokens recur, so a worker encodes only those that it has not met before.
 """
 
 import json
@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -25,21 +24,43 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids travel as binary values, four little-endian bytes to an id.
 ID_TYPE = np.dtype("<u4")
 
-TOKENIZED_BYTES = 4 << 20
-REMEMBERED_BYTES = 8 << 20
+TOKENIZED_BYTES = 2 << 20
+REMEMBERED_BYTES = 4 << 20
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 # What follows the apostrophe in the English contractions that form a pre-token of their own.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+# Turns rows of bytes into rows of token ids.
+Encoder = Callable[[Ragged], Ragged]
 
-def share_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the executors; by default that in ``$TOKENIZER_DIR``."""
+
+def read_tokenizer(path: str | None) -> str:
+    """The text of a ``tokenizers`` JSON file; by default of that in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError("Name a tokenizer file, or set TOKENIZER_DIR.")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return file.read_text(encoding="utf-8")
+
+
+def shared_encoder(
+    spark: SparkSession, tokenizer_json: str, build: Callable[[str], Encoder]
+) -> Encoder:
+    """An encoder for tasks, which a Python worker builds once and keeps with its broadcast value.
+
+    The library holds on to megabytes for every tokenizer ever built, so one per task would in time
+    fill an executor.
+    """
+    shared = spark.sparkContext.broadcast({"json": tokenizer_json})
+
+    def encode(texts: Ragged) -> Ragged:
+        kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = build(kept["json"])
+        return kept["encoder"](texts)
+
+    return encode
 
 
 def is_byte_level_bpe(definition: dict) -> bool:
@@ -111,7 +132,7 @@ class PreTokenizer:
 class RememberingEncoder:
     """Encodes texts, and passes only the pre-tokens that are new to it on to ``encode_new``."""
 
-    def __init__(self, definition: dict, encode_new: Callable[[Ragged], Ragged]):
+    def __init__(self, definition: dict, encode_new: Encoder):
         self._split, self._encode_new = PreTokenizer(definition), encode_new
         self._forget()
 
@@ -131,7 +152,7 @@ class RememberingEncoder:
         return Ragged(ids.values, ids.offsets[np.searchsorted(pre_tokens.offsets, texts.offsets)])
 
 
-def library_encoder(tokenizer_json: str) -> Callable[[Ragged], Ragged]:
+def library_encoder(tokenizer_json: str) -> Encoder:
     """Encodes texts with the ``tokenizers`` library: no added tokens, truncation or padding."""
     tokenizer, definition = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)
     tokenizer.no_truncation()
@@ -151,6 +172,8 @@ def library_encoder(tokenizer_json: str) -> Callable[[Ragged], Ragged]:
     if not is_byte_level_bpe(definition):
         return encode_texts
 
+    # The library gets pre-tokens, which it need not try to split again.
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     sizes = {number: len(token) for token, number in definition["model"]["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
     token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
