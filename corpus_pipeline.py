@@ -17,7 +17,7 @@ from wardlight.llm.mixing import mix_sources
 from wardlight.llm.near_duplicates import without_near_duplicates
 from wardlight.llm.packing import pack_documents
 from wardlight.llm.repeats import without_repeats
-from wardlight.session import build_session
+from wardlight.session import SMALL_BATCHES, build_session
 from wardlight.sources.folder import Folder
 from wardlight.sources.tables import read_table
 
@@ -28,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Each row is judged by its text alone, so repeated rows and null ids need no care. A text without
     words is not rejected, and without labels none is.
     """
+    _use_small_batches(spark)
     model = SubwordClassifier.fit(docs, training_labels(spark, sf_dir))
     scored = model.score(docs.select("text", F.struct("*").alias("row")))
     return scored.where(F.col("score") >= MIN_QUALITY_SCORE).select("row.*")
@@ -47,6 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that is left blank by its cuts goes, but one that was blank before stays. Rows with
     one id take nothing from each other, and rows with a null id stay whole.
     """
+    _use_small_batches(spark)
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -70,6 +72,15 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """For a stage whose texts reach Python only when the caller writes its result.
+
+    The setting must outlast the call for that. A session's own choice stands.
+    """
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 STAGES = [
     ("quality_classifier", keep_good_documents),
     ("minhash_near_dedup", drop_near_duplicates),

@@ -34,7 +34,13 @@ from wardlight.llm.stretches import (
     minimizer_runs,
 )
 from wardlight.llm.suffix_sort import sort_suffixes
-from wardlight.llm.texts import is_continuation, text_portions, unused_name, with_fields
+from wardlight.llm.texts import (
+    is_continuation,
+    release_memory,
+    text_portions,
+    unused_name,
+    with_fields,
+)
 from wardlight.session import shuffle_partitions
 
 WINDOW_BYTES = 50
@@ -142,7 +148,10 @@ def _repeated_spans(texts: DataFrame, n_bytes: int, window: int, sizes: SortSize
         )
 
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, cell in Stretches.concat(list(_unpack(batches))).by_bucket(1):
+        release_memory()
+        bucket = Stretches.concat(list(_unpack(batches)))
+        release_memory()
+        for _, cell in bucket.by_bucket(1):
             yield _sort_cell(cell.settle_copies(), window)
 
     return (
@@ -200,6 +209,7 @@ def _deal(parts: Iterable[Stretches], cells_per_bucket: int, sizes: SortSizes) -
             load.append(part)
             n_bytes += part.nbytes
         load = Stretches.concat(load)
+        release_memory()
         load = load.settle_copies()
         yield pa.RecordBatch.from_pylist(list(load.to_parcels(cells_per_bucket)))
 

@@ -24,8 +24,13 @@ def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[tuple[
     """Runs of whole texts of about ``size`` bytes, each with the rows that it came from."""
     for rows in portions(Ragged.of_binary(texts).offsets, size):
         yield rows, Ragged.of_binary(texts[rows])
-    # A worker outlives its task, and Arrow's pool would keep what NumPy needs for the next one.
-    pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed, which a long-lived worker would otherwise keep."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def valid_text() -> Column:
