@@ -37,7 +37,7 @@ def test_features_are_words_their_character_ngrams_and_pairs():
     features = _Features(as_portion(["a", "éèe", "a a a", None]), 1 << 20)
     assert [len(buckets) for buckets, _ in features.bags()] == [3, 8, 4, 0]
     values = np.random.default_rng(0).normal(size=1 << 20)
-    by_bags = [values[buckets] @ shares for buckets, shares in features.bags()]
+    by_bags = [values[buckets] @ (counts / counts.sum()) for buckets, counts in features.bags()]
     assert features.means(values) == pytest.approx(by_bags, abs=1e-6)
 
 

@@ -13,6 +13,7 @@ from wardlight.llm.texts import (
     Measure,
     is_continuation,
     measure_texts,
+    release_memory,
     split_words,
     text_portions,
     valid_text,
@@ -58,10 +59,9 @@ class SubwordClassifier:
         Other labels and null ids are ignored, and several labels for one id count as their mean.
         Without examples, every text scores 0.5.
         """
-        examples = _sample(documents, labels, training)
-        parts = text_portions(examples["text"].combine_chunks())
-        bags = [bag for _, texts in parts for bag in _Features(texts, training.buckets).bags()]
-        return cls(*_descend(bags, examples["label"].to_numpy(), training))
+        model = cls(*_descend(_sample(documents, labels, training), training))
+        release_memory()
+        return model
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: the probability of label 1, from the whole text alone.
@@ -115,12 +115,12 @@ class _Features:
         self._pairs = self._words.holding(bucket(hashes - previous))
 
     def bags(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Each text's distinct buckets, and their shares of its features."""
+        """Each text's distinct buckets, and how many of its features fall into each."""
         bags = []
         for words, pairs in zip(self._words, self._pairs):
             features = np.concatenate([self._subwords.take(words).values, pairs]).astype(np.int32)
             distinct, counts = np.unique(features, return_counts=True)
-            bags.append((distinct, (counts / len(features)).astype(np.float32)))
+            bags.append((distinct, counts.astype(np.min_scalar_type(counts.max(initial=0)))))
         return bags
 
     def means(self, values: np.ndarray) -> np.ndarray:
@@ -173,9 +173,11 @@ def _sample(documents: DataFrame, labels: DataFrame, training: Training) -> pa.T
     return texts.toArrow().sort_by([(name, "ascending") for name in (*order, "text")])
 
 
-def _descend(bags: list, labels: np.ndarray, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _descend(examples: pa.Table, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, a text per step, at a falling rate."""
-    random = np.random.default_rng(training.seed)
+    parts = text_portions(examples["text"].combine_chunks())
+    bags = [bag for _, texts in parts for bag in _Features(texts, training.buckets).bags()]
+    labels, random = examples["label"].to_numpy(), np.random.default_rng(training.seed)
     vectors = np.zeros((training.buckets, training.dimensions), np.float32)
     output = random.normal(0, 1, (2, training.dimensions)).astype(np.float32)
     targets = np.column_stack([1 - labels, labels]).astype(np.float32)
@@ -183,7 +185,8 @@ def _descend(bags: list, labels: np.ndarray, training: Training) -> tuple[np.nda
         if step % len(bags) == 0:
             order = random.permutation(len(bags))
         example = order[step % len(bags)]
-        buckets, shares = bags[example]
+        buckets, counts = bags[example]
+        shares = (counts / counts.sum()).astype(np.float32)
         own = vectors.take(buckets, axis=0)
         hidden = shares @ own
         logits = output @ hidden
