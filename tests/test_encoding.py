@@ -41,6 +41,13 @@ def test_a_dense_table_refuses_names_that_still_clash(spark):
         OneHotEncoding.fit(train).transform_dense(train)
 
 
+def test_the_flat_matrix_gives_clashing_categories_a_column_each(spark, tmp_path):
+    train = [encounter(i, race=race) for i, race in enumerate(["a!", "a?", "a_1"])]
+    matrix = feature_tables.dense_feature_matrix(spark, write_sets(tmp_path, train))
+    races = [name for name in matrix.columns if name.startswith("race_")]
+    assert sorted(matrix.select(*races).collect()) == [(0, 0, 1), (0, 1, 0), (1, 0, 0)]
+
+
 def test_the_dense_matrix_holds_what_the_sparse_tables_do(spark, awkward_dir):
     key = ("dataset", "encounter_id")
     dense = by_key(feature_tables.dense_feature_matrix(spark, awkward_dir, max_categories=2), *key)
