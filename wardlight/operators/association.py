@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardlight.functions.arithmetic import add_up, all_present, flag, ratio_or_zero
 from wardlight.functions.outcome import CLASS_COUNTS, class_counts
-from wardlight.functions.statistics import chi_square_tail, continuity_corrected, pearson
+from wardlight.functions.statistics import chi_square_tail, continuity_corrected
 from wardlight.operators.counting import (
     Columns,
     for_every_column,
@@ -182,10 +182,51 @@ def pearson_matrix(frame: DataFrame, columns: Columns) -> DataFrame:
     Each pair uses the ``n`` rows where neither is null, and is null if either is constant there.
     """
     values = frame.select(*(v.cast("double").alias(name) for name, v in named(columns).items()))
-    pairs = combinations_with_replacement(values.columns, 2)
-    measured = values.agg(F.array(*(F.struct(*pearson(a, b)) for a, b in pairs)).alias("pairs"))
-    by_pair = measured.select(F.posexplode("pairs").alias("pair", "of_pair"))
-    return _symmetric_matrix(by_pair.select("pair", "of_pair.*"), values.columns)
+    chunks = checkpoint(_pair_moments(values))
+    # Measured from one chunk's mean, large values lose no digits and a constant is exactly 0.
+    origins = chunks.groupBy("pair").agg(
+        *(F.max_by(f"mean_{side}", "n").alias(f"origin_{side}") for side in "ab")
+    )
+
+    def scatter(x: str, y: str) -> Column:
+        n = F.col("n")
+        dx, dy = (F.col(f"mean_{side}") - F.col(f"origin_{side}") for side in (x, y))
+        return F.sum(F.col(x + y) + n * dx * dy) - F.sum(n * dx) * F.sum(n * dy) / F.sum(n)
+
+    correlation = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
+    by_pair = (
+        chunks.join(F.broadcast(origins), "pair")
+        .groupBy("pair")
+        .agg(F.sum("n").alias("n"), correlation.alias("correlation"))
+    )
+    return _symmetric_matrix(by_pair, values.columns)
+
+
+def _pair_moments(numbers: DataFrame) -> DataFrame:
+    """Per chunk of rows and ``pair`` of columns: ``n``, both means and the centred product sums.
+
+    Nine columns would take some 500 running values in one aggregate, too many for Spark to compile.
+    """
+
+    def centred(values: np.ndarray) -> tuple[float, np.ndarray]:
+        shifted = values - values[0]
+        return values[0] + shifted.mean(), shifted - shifted.mean()
+
+    def measure(chunk: pa.Table) -> Iterator[dict]:
+        columns = [(column.to_numpy(), column.is_valid().to_numpy()) for column in chunk.columns]
+        for pair, ((a, has_a), (b, has_b)) in enumerate(combinations_with_replacement(columns, 2)):
+            if (has_both := has_a & has_b).any():
+                (mean_a, a), (mean_b, b) = centred(a[has_both]), centred(b[has_both])
+                products = {"aa": a @ a, "ab": a @ b, "bb": b @ b}
+                yield {"pair": pair, "n": len(a), "mean_a": mean_a, "mean_b": mean_b, **products}
+
+    def measure_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_COUNT)):
+            if moments := list(measure(pa.Table.from_batches(chunk))):
+                yield pa.RecordBatch.from_pylist(moments)
+
+    schema = "pair long, n long, mean_a double, mean_b double, aa double, ab double, bb double"
+    return numbers.mapInArrow(measure_chunks, schema)
 
 
 def class_correlations(cohort: DataFrame) -> DataFrame:
