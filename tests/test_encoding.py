@@ -90,3 +90,13 @@ def test_train_gives_up_one_row_so_that_it_knows_the_fallback(spark):
     expected = wards(spark, [*"aaabb", "ward_Other", "c"])
     assert_same_rows(support.donate_fallback_rows(mapped, report, rules), expected)
     assert values(support.apply_support(test, fitted, rules), "ward") == ["a", "ward_Other"]
+
+
+def test_categories_that_differ_only_in_case_are_stored_in_a_column_each(spark, tmp_path, folder):
+    train = [encounter(i, race=race) for i, race in enumerate(["GroupA", "groupa", "GroupB"])]
+    data_dir = write_sets(tmp_path / "data", train, [encounter(9, race="GROUPA")])
+    matrix = feature_tables.dense_feature_matrix(spark, data_dir, folder.root)
+    races = [name for name in matrix.columns if name.startswith("race_")]
+    cells = {row[0]: row[1:] for row in matrix.select("encounter_id", *races).collect()}
+    assert cells == {0: (1, 0, 0), 2: (0, 1, 0), 1: (0, 0, 1), 9: (0, 0, 0)}
+    assert races[1] == "race_GroupB"
