@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardlight.functions.lookups import first_match
 from wardlight.functions.randomness import random_fraction, random_index
 from wardlight.operators.cohort import features_only
+from wardlight.operators.joins import shuffled
 from wardlight.operators.neighbours import nearest_rows
 from wardlight.operators.ordering import with_position
 from wardlight.operators.scaling import fill_with_means, fit_scales
@@ -66,12 +67,13 @@ def synthetic_rows(
         for k, size in short.items()
     )
     neighbour_id = F.col("neighbour_ids")[random_index(neighbours, "neighbour", seed, *key)]
+    ends = points.select("id", "point").toDF("neighbour_id", "end")
     start, end, gap = F.col("point"), F.col("end"), F.col("gap")
     between = F.array(*(start[i] + gap * (end[i] - start[i]) for i in range(len(columns))))
     return (
-        draws.join(members.join(nearest, "id"), ["label", "member_no"])
+        draws.join(shuffled(members.join(shuffled(nearest), "id")), ["label", "member_no"])
         .withColumns({"neighbour_id": neighbour_id, "gap": random_fraction("gap", seed, *key)})
-        .join(points.select("id", "point").toDF("neighbour_id", "end"), "neighbour_id")
+        .join(shuffled(ends), "neighbour_id")
         .select(*key, F.col("id").alias("base_id"), "neighbour_id", gap, between.alias("point"))
     )
 

@@ -21,6 +21,15 @@ def _estimated_bytes(frame: DataFrame) -> Column:
     return F.zeroifnull(F.sum(row_bytes))
 
 
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data, so that neither side of its join is broadcast.
+
+    Spark sizes a few columns of a wide, well compressed table at a small part of what they take in
+    memory. Left to itself, it gathers millions of such rows on the driver.
+    """
+    return frame.hint("merge")
+
+
 def salted_join(
     frame: DataFrame,
     lookup: DataFrame,
