@@ -1,7 +1,10 @@
 """Oversampling never gathers a table of encounters on the driver, however small it looks."""
 
 from tests.helpers import encounter, physical_plan, write_sets
+from wardlight.models.feature_sets import readable_features
+from wardlight.operators import balancing
 from wardlight.plans import sampling
+from wardlight.sources.tables import read_train
 
 
 def uneven_stays() -> list[dict]:
@@ -13,3 +16,11 @@ def test_synthetic_rows_meet_their_neighbours_without_a_broadcast(spark, tmp_pat
     made = sampling.oversample_minority_classes(spark, write_sets(tmp_path, uneven_stays()))
     assert len(made.collect()) == 20
     assert "Broadcast" not in physical_plan(made)
+
+
+def test_an_oversampled_training_table_is_made_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(balancing, "checkpoint", lambda frame: frame)
+    train = readable_features(read_train(spark, write_sets(tmp_path, uneven_stays())))
+    filled = balancing.oversampled(train)
+    assert len(filled.collect()) == 60
+    assert "Broadcast" not in physical_plan(filled)

@@ -92,5 +92,5 @@ def oversampled(train: DataFrame, neighbours: int = 5, seed: int = 42) -> DataFr
     )
     inherited = filled.drop("label", *numbers)
     if inherited.columns != [ENCOUNTER_ID]:
-        made = made.join(inherited, ENCOUNTER_ID)
+        made = made.join(shuffled(inherited), ENCOUNTER_ID)
     return filled.unionByName(checkpoint(made))
