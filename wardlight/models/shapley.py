@@ -4,9 +4,13 @@ These are the path-dependent values of Lundberg et al. (2020): a feature that is
 both branches of its splits in proportion to the training weight. A leaf's sum over all coalitions
 is the integral from 0 to 1 of a polynomial with one factor per feature on its path (Owen, 1972),
 which Gauss-Legendre quadrature gives exactly. Each task explains its own rows, a block at a time.
+
+Neighbouring leaves ask about the same few splits. Their joint contributions are tabulated for every
+way of answering those, so that a row takes one lookup for the whole group.
 """
 
 from collections.abc import Callable, Iterator
+from math import ceil, isfinite
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlight.functions.lookups import name_at
+from wardlight.models.batches import gathered
 from wardlight.models.risk_model import RiskModel
 from wardlight.models.tree_paths import leaf_paths
 from wardlight.session import ship_with_tasks
@@ -27,8 +32,16 @@ ship_with_tasks(__name__)
 BLOCK_LEAVES = 32
 BLOCK_ROWS = 512
 
+# A group's table covers this many splits, and is made once for this many cells of the vectors.
+TABLE_SPLITS = 11
+BATCH_CELLS = 4_000_000
+LOOKUP_ROWS = 16_384
+
 Paths = dict[str, np.ndarray]
 
+# Leaves, and the feature and cut of every split that they ask about.
+Group = tuple[list[int], list[tuple[int, float]]]
+
 
 def explain_trees(
     scored: DataFrame, model: RiskModel, stored_in: Folder, top: int = 10
@@ -39,9 +52,12 @@ def explain_trees(
     ``leaf_paths``, less the score's weighted mean in training.
     """
     paths = scored.sparkSession.sparkContext.broadcast(leaf_paths(model, stored_in))
+    rows = ceil(BATCH_CELLS / len(model.design.features()))
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_strongest(batch, paths.value, top) for batch in batches)
+        for batch in gathered(batches, rows):
+            explained = _strongest(batch, paths.value, top)
+            yield from gathered([explained], LOOKUP_ROWS)
 
     added = StructType.fromDDL("driver_rank int, feature int, contribution double")
     return (
@@ -67,6 +83,58 @@ def _strongest(rows: pa.RecordBatch, paths: Paths, top: int) -> pa.RecordBatch:
 
 def _shapley_values(paths: Paths, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """By row and feature, the contribution to the score of that row's class."""
+    if len(features) < 2**TABLE_SPLITS:
+        return _leaf_by_leaf(paths, features, classes)
+    columns, classes = features.T.copy(), classes.astype(np.uint16)
+    values, is_left_over = np.zeros_like(columns), np.ones(paths["value"].shape[1], bool)
+    for leaves, splits in _leaf_groups(paths):
+        is_left_over[leaves] = False
+        tables = _group_tables({name: array[:, leaves] for name, array in paths.items()}, splits)
+        for start in range(0, len(features), LOOKUP_ROWS):
+            rows = slice(start, start + LOOKUP_ROWS)
+            entry = classes[rows].copy()
+            for feature, cut in reversed(splits):
+                entry += entry
+                entry += columns[feature, rows] > cut
+            entry = entry.astype(np.intp)
+            for feature, table in tables.items():
+                values[feature, rows] += table.take(entry)
+    too_long = {name: array[:, is_left_over] for name, array in paths.items()}
+    return values.T + _leaf_by_leaf(too_long, features, classes)
+
+
+def _leaf_groups(paths: Paths) -> Iterator[Group]:
+    """Runs of leaves that fit one table; a leaf that alone has too many splits is in none."""
+    leaves, splits = [], set()
+    by_leaf = zip(*(paths[name].T.tolist() for name in ("feature", "low", "high")))
+    for leaf, (features, lows, highs) in enumerate(by_leaf):
+        own = {(feature, cut) for feature, cut in zip(features * 2, lows + highs) if isfinite(cut)}
+        if len(own) > TABLE_SPLITS:
+            continue
+        if len(splits | own) > TABLE_SPLITS:
+            yield leaves, sorted(splits)
+            leaves, splits = [], set()
+        leaves.append(leaf)
+        splits |= own
+    if leaves:
+        yield leaves, sorted(splits)
+
+
+def _group_tables(path: Paths, splits: list[tuple[int, float]]) -> dict[int, np.ndarray]:
+    """Per feature, its contribution by class and pattern; bit i says that cut i is exceeded."""
+    above, below = np.zeros((2, *path["feature"].shape, 1), np.uint16)
+    for bit, (feature, cut) in enumerate(splits):
+        above[(path["feature"] == feature) & (path["low"] == cut)] = 1 << bit
+        below[(path["feature"] == feature) & (path["high"] == cut)] = 1 << bit
+    patterns = np.arange(2 ** len(splits), dtype=np.uint16)
+    passes = (patterns & above == above) & (patterns & below == 0)
+    credits = _credit_lookup(path["share"][:, :, None], len(patterns))(passes)
+    places = {feature: np.nonzero(path["feature"] == feature) for feature, _ in splits}
+    return {f: (path["value"][:, at[1]] @ credits[at]).ravel() for f, at in places.items()}
+
+
+def _leaf_by_leaf(paths: Paths, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The same values without tables, for few rows or long paths."""
     values = np.zeros_like(features)
     blocks = [slice(start, start + BLOCK_ROWS) for start in range(0, len(features), BLOCK_ROWS)]
     by_feature = [features[rows].T.copy() for rows in blocks]
